@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A message time on the wire: whole epoch seconds, optionally a dot and one to six decimals.
-EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?$"
+EPOCH_TEXT = r"^[0-9]+(\.[0-9]{1,6})?\z"
 
 # Runs of white space as Python's str.split() sees them: ASCII white space, the Unicode space
 # separators (no-break space included) and the control separators 0x1C-0x1F and 0x85.
@@ -28,7 +28,7 @@ def msg_id_from_epoch(text: Column) -> Column:
         F.concat(
             F.regexp_extract(text, r"^([0-9]+)", 1),
             F.lit("."),
-            F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 6, "0"),
+            F.rpad(F.regexp_extract(text, r"\.([0-9]+)\z", 1), 6, "0"),
         ),
     )
 

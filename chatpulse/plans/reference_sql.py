@@ -1,3 +1,215 @@
-"""DuckDB SQL that states what some jobs return, used to cross-check them over the same tables."""
+"""DuckDB SQL stating what the feed-based jobs return, over the raw tables registered as views.
 
-REFERENCE_SQL: dict[str, str] = {}
+These statements are an independent second reading of the same rules (DuckDB's JSON functions
+and RE2 patterns instead of Spark's parser), used by the tests to cross-check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+_KEYS = "timestamp|channel_name|service_id|team_domain|user_name|text|token|user_id|Content-Type|team_id|channel_id"
+
+# Unicode white space as Python's str.split() sees it.
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
+def _dump(key: str) -> str:
+    pattern = r"(?s)(?:^\{ headers:\{|, )" + key + r"=(.*?)(?:, (?:" + _KEYS + r")=|\} body:)"
+    return f"nullif(regexp_extract(value, '{pattern}', 1), '')"
+
+
+def _pairs(key: str) -> str:
+    pattern = r'(?s)(?:^|,)"' + key + r'=(.*?)"(?:,"|$)'
+    return f"nullif(regexp_extract(value, '{pattern}', 1), '')"
+
+
+_RAW_TS = r'"timestamp"\s*:\s*(?:"([^"\\]*)"|(-?[0-9][0-9.eE+\-]*))'
+
+_FIELDS = ["channel_name", "service_id", "team_domain", "user_name", "text", "user_id", "team_id", "channel_id"]
+
+
+def _pick(field: str) -> str:
+    return (
+        f"CASE form WHEN 'json' THEN json_extract_string(value, '$.{field}') "
+        f"WHEN 'envelope' THEN json_extract_string(value, '$.headers.{field}') "
+        f"WHEN 'dump' THEN {_dump(field)} WHEN 'pairs' THEN {_pairs(field)} END AS {field}"
+    )
+
+
+# Every feed record classified and parsed, with its reject reason (null when accepted).
+CHECKED_RECORDS_CTE = f"""
+formed AS (
+  SELECT "partition", "offset", arrival_ts, value,
+    CASE
+      WHEN value IS NULL OR value = '' THEN 'none'
+      WHEN starts_with(value, '{{ headers:{{') THEN 'dump'
+      WHEN regexp_matches(value, '^"[A-Za-z_][A-Za-z0-9_\\-]*=') THEN 'pairs'
+      WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+           AND coalesce(json_type(value, '$.headers') = 'OBJECT', false) THEN 'envelope'
+      WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN 'json'
+      ELSE 'none' END AS form
+  FROM feed_records
+),
+parsed AS (
+  SELECT "partition", "offset", arrival_ts, value, form,
+    CASE WHEN form IN ('json', 'envelope') THEN coalesce(
+           nullif(regexp_extract(value, '{_RAW_TS}', 1), ''),
+           nullif(regexp_extract(value, '{_RAW_TS}', 2), ''))
+         WHEN form = 'dump' THEN {_dump('timestamp')}
+         WHEN form = 'pairs' THEN {_pairs('timestamp')} END AS raw_ts,
+    {", ".join(_pick(f) for f in _FIELDS)},
+    CASE WHEN form = 'json' THEN json_transform(json_extract(value, '$.reactions'),
+         '[{{"name":"VARCHAR","count":"INTEGER"}}]') END AS reactions,
+    CASE WHEN form = 'json' THEN json_transform(json_extract(value, '$.files'),
+         '[{{"name":"VARCHAR","kind":"VARCHAR"}}]') END AS files
+  FROM formed
+),
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(raw_ts, '[0-9]+(\\.[0-9]{{1,6}})?')
+         THEN regexp_extract(raw_ts, '^([0-9]+)', 1) || '.'
+              || rpad(regexp_extract(raw_ts, '\\.([0-9]+)$', 1), 6, '0') END AS msg_id
+  FROM parsed
+),
+checked AS (
+  SELECT *,
+    make_timestamp(try_cast(replace(msg_id, '.', '') AS BIGINT)) AS ts,
+    CAST(make_timestamp(try_cast(replace(msg_id, '.', '') AS BIGINT)) AS DATE) AS day,
+    CASE WHEN form = 'none' THEN 'unparsable'
+         WHEN msg_id IS NULL THEN 'bad_timestamp'
+         WHEN user_name IS NULL OR user_name = '' THEN 'no_user'
+         WHEN channel_id IS NULL OR channel_id = '' THEN 'no_channel' END AS reason
+  FROM timed
+)"""
+
+# One row per (channel_id, msg_id): the accepted record first in arrival order.
+MESSAGES_CTE = (
+    CHECKED_RECORDS_CTE
+    + """,
+messages AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_id, msg_id
+                                 ORDER BY arrival_ts, "partition", "offset") AS rn
+    FROM checked WHERE reason IS NULL) WHERE rn = 1
+)"""
+)
+
+# The lexicon: one score per term, the later counting line winning.
+LEXICON_CTE = f"""
+lexicon_parts AS (
+  SELECT line_no, string_split(line, chr(9)) AS parts FROM lexicon_lines
+),
+lexicon AS (
+  SELECT term, arg_max(score, line_no) AS score FROM (
+    SELECT line_no, parts[1] AS term,
+      CAST(regexp_replace(parts[2], '^{_WS}+|{_WS}+$', '', 'g') AS INTEGER) AS score
+    FROM lexicon_parts
+    WHERE len(parts) = 2 AND parts[1] <> ''
+      AND regexp_full_match(regexp_replace(parts[2], '^{_WS}+|{_WS}+$', '', 'g'), '[+-]?[0-9]+'))
+  GROUP BY term
+)"""
+
+# Each message with its score under the scorer's word rule.
+SCORED_CTE = (
+    MESSAGES_CTE
+    + ","
+    + LEXICON_CTE
+    + f""",
+tokens AS (
+  SELECT channel_id, msg_id, unnest(string_split_regex(coalesce(text, ''), '{_WS}+')) AS token
+  FROM messages
+),
+token_scores AS (
+  SELECT t.channel_id, t.msg_id, l.score
+  FROM tokens t JOIN lexicon l
+    ON l.term = lower(regexp_replace(t.token, '[^A-Za-z]', '', 'g'))
+  WHERE t.token <> ''
+),
+scored AS (
+  SELECT m.*, CAST(coalesce(s.score, 0) AS BIGINT) AS score
+  FROM messages m LEFT JOIN (
+    SELECT channel_id, msg_id, sum(score) AS score FROM token_scores GROUP BY ALL) s
+  USING (channel_id, msg_id)
+)"""
+)
+
+
+FEED_MESSAGES_SQL = f"""WITH {MESSAGES_CTE}
+SELECT channel_id, msg_id, ts, day, team_id, team_domain, TRY_CAST(service_id AS BIGINT) AS service_id,
+       channel_name, user_id, user_name, text, reactions, files
+FROM messages"""
+
+FEED_REJECTS_SQL = f"""WITH {CHECKED_RECORDS_CTE}
+SELECT "partition", "offset", value, reason FROM checked WHERE reason IS NOT NULL"""
+
+SENTIMENT_SCORE_SQL = f"""WITH {SCORED_CTE}
+SELECT channel_id, msg_id, day, user_name, score FROM scored"""
+
+DAILY_KPIS_SQL = f"""WITH {SCORED_CTE}
+SELECT team_id, day, count(*) AS total_msgs, count(DISTINCT user_name) AS unique_users,
+       CAST(sum(score) AS BIGINT) AS total_sentiment, max(ts) AS latest_ts
+FROM scored GROUP BY team_id, day"""
+
+DAILY_SENTIMENT_SQL = f"""WITH {SCORED_CTE}
+SELECT team_id, day, CAST(sum(score) AS BIGINT) AS total_sentiment,
+       sum(score) / count(*) AS mean_sentiment
+FROM scored GROUP BY team_id, day"""
+
+USER_SENTIMENT_SQL = f"""WITH {SCORED_CTE}
+SELECT team_id, user_name, count(*) AS messages, CAST(sum(score) AS BIGINT) AS total_sentiment,
+       sum(score) / count(*) AS mean_sentiment
+FROM scored GROUP BY team_id, user_name"""
+
+
+def _bucket_sql(select: str, group: str = "") -> str:
+    return f"""WITH {MESSAGES_CTE},
+bucketed AS (
+  SELECT *, make_timestamp(CAST(floor(epoch_us(ts) / 15000000) AS BIGINT) * 15000000) AS window_start
+  FROM messages
+)
+SELECT window_start, window_start + INTERVAL 15 SECOND AS window_end, {select}
+FROM bucketed GROUP BY window_start{group}"""
+
+
+MESSAGE_COUNT_SQL = _bucket_sql("count(*) AS messages")
+MESSAGES_PER_USER_SQL = _bucket_sql("user_name, count(*) AS messages", ", user_name")
+ACTIVE_USERS_SQL = _bucket_sql("count(DISTINCT user_name) AS users")
+LATEST_MESSAGE_TIME_SQL = _bucket_sql("max(ts) AS latest_ts, CAST(max(ts) AS DATE) AS latest_day")
+
+TEAM_HOURLY_ACTIVITY_SQL = f"""WITH {MESSAGES_CTE}
+SELECT team_id, date_trunc('hour', ts) AS hour_start, count(*) AS messages,
+       count(DISTINCT user_name) AS users, max(ts) AS latest_ts
+FROM messages GROUP BY ALL"""
+
+REACTION_COUNTS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT channel_id, msg_id,
+  CAST(coalesce(list_sum(list_transform(reactions, lambda r: coalesce(r.count, 0))), 0) AS BIGINT) AS reactions_total,
+  CAST(coalesce(len(list_distinct(list_filter(list_transform(reactions, lambda r: r.name), lambda n: n IS NOT NULL))), 0) AS INTEGER) AS reaction_kinds
+FROM messages"""
+
+ARRIVAL_LATENESS_SQL = f"""WITH {MESSAGES_CTE},
+lags AS (SELECT day, (epoch_us(arrival_ts) - epoch_us(ts)) / 1e6 AS lag FROM messages)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE lag > 600) AS late_10m,
+       count(*) FILTER (WHERE lag > 3600) AS late_1h, count(*) FILTER (WHERE lag < 0) AS early,
+       max(lag) AS max_lag_s
+FROM lags GROUP BY day"""
+
+LEXICON_LOAD_SQL = f"""WITH {LEXICON_CTE}
+SELECT term, score FROM lexicon"""
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "feed_messages": FEED_MESSAGES_SQL,
+    "feed_rejects": FEED_REJECTS_SQL,
+    "sentiment_score": SENTIMENT_SCORE_SQL,
+    "daily_kpis": DAILY_KPIS_SQL,
+    "daily_sentiment": DAILY_SENTIMENT_SQL,
+    "user_sentiment": USER_SENTIMENT_SQL,
+    "message_count": MESSAGE_COUNT_SQL,
+    "messages_per_user": MESSAGES_PER_USER_SQL,
+    "active_users": ACTIVE_USERS_SQL,
+    "latest_message_time": LATEST_MESSAGE_TIME_SQL,
+    "team_hourly_activity": TEAM_HOURLY_ACTIVITY_SQL,
+    "reaction_counts": REACTION_COUNTS_SQL,
+    "arrival_lateness": ARRIVAL_LATENESS_SQL,
+    "lexicon_load": LEXICON_LOAD_SQL,
+}
