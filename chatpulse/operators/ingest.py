@@ -99,35 +99,30 @@ MESSAGE_COLUMNS = [
 ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
 
 
-def _dump_field(value: Column, key: str) -> Column:
-    """Value of KEY in a header dump: after 'KEY=' up to the next ', KNOWN=' or '} body:'."""
-    pattern = (
-        r"(?s)(?:^\{ headers:\{|, )"
-        + key.replace("-", r"\-")
-        + r"=(.*?)(?=, (?:"
-        + _KEY_ALTERNATION
-        + r")=|\} body:)"
-    )
-    return F.nullif(F.regexp_extract(value, pattern, 1), F.lit(""))
-
-
-def _pairs_field(value: Column, key: str) -> Column:
-    """Value of KEY in quoted pairs: the item '"KEY=value"'."""
-    pattern = r'(?s)(?:^|,)"' + key.replace("-", r"\-") + r'=(.*?)"(?=,"|$)'
-    return F.nullif(F.regexp_extract(value, pattern, 1), F.lit(""))
+# One "KEY=value" item of a header dump: the value runs to the next ", KNOWN_KEY=" or to the
+# "} body:" that closes the headers, so it may hold commas and "=".
+_DUMP_ITEM = (
+    r"(?s)(?:^\{ headers:\{|, )((?:" + _KEY_ALTERNATION + r")=.*?)(?=, (?:"
+    + _KEY_ALTERNATION
+    + r")=|\} body:)"
+)
+# One quoted pair item: "KEY=value" followed by a comma and the next quote, or the end.
+_PAIRS_ITEM = r'(?s)(?:^|,)"([A-Za-z_][A-Za-z0-9_\-]*=.*?)"(?=,"|$)'
+_JSON_WS = " \t\n\r"
 
 
 def classify(value: Column, parsed: Column) -> Column:
     """Wire form of a value: json, envelope, dump, pairs or none."""
+    trimmed = F.btrim(value, F.lit(_JSON_WS))
     is_json_object = (
-        value.rlike(r"^\s*\{")
-        & value.rlike(r"\}\s*$")
-        & parsed["_corrupt_record"].isNull()
+        trimmed.startswith("{") & trimmed.endswith("}") & parsed["_corrupt_record"].isNull()
     )
     return (
         F.when(value.isNull() | (value == ""), F.lit("none"))
         .when(value.startswith("{ headers:{"), F.lit("dump"))
-        .when(value.rlike(r'^"[A-Za-z_][A-Za-z0-9_\-]*='), F.lit("pairs"))
+        .when(
+            value.startswith('"') & value.rlike(r'^"[A-Za-z_][A-Za-z0-9_\-]*='), F.lit("pairs")
+        )
         .when(is_json_object & parsed["headers"].startswith("{"), F.lit("envelope"))
         .when(is_json_object, F.lit("json"))
         .otherwise(F.lit("none"))
@@ -139,39 +134,59 @@ def parse_records(feed: DataFrame) -> DataFrame:
 
     Columns: partition, offset, topic, arrival_ts, value, form, raw_ts, msg_id, ts, day, the
     MESSAGE_FIELDS as text (service_id as long), reactions, files.
+
+    Each value is scanned a fixed number of times: JSON-looking values are parsed once with an
+    all-text schema; dump and pair values are cut into KEY=value items by one pattern scan, and
+    every field is then the first item with its key.
     """
     value = F.col("value")
+    looks_json = F.btrim(value, F.lit(_JSON_WS)).startswith("{") & ~value.startswith("{ headers:{")
     staged = feed.select(
         "partition",
         "offset",
         "topic",
         "arrival_ts",
         "value",
-        F.from_json(value, _JSON_SCHEMA, {"mode": "PERMISSIVE"}).alias("_j"),
-    ).withColumn("form", classify(value, F.col("_j")))
-    form = F.col("form")
+        F.when(looks_json, F.from_json(value, _JSON_SCHEMA, {"mode": "PERMISSIVE"})).alias("_j"),
+    )
     j = F.col("_j")
     staged = staged.withColumn(
-        "_h", F.when(form == "envelope", F.from_json(j["headers"], _HEADERS_SCHEMA))
+        "form",
+        F.when(j.isNull() & looks_json, F.lit("none")).otherwise(classify(value, j)),
+    )
+    form = F.col("form")
+    items = (
+        F.when(form == "dump", F.regexp_extract_all(value, F.lit(_DUMP_ITEM), 1))
+        .when(form == "pairs", F.regexp_extract_all(value, F.lit(_PAIRS_ITEM), 1))
+    )
+    staged = staged.select(
+        "*",
+        F.when(form == "envelope", F.from_json(j["headers"], _HEADERS_SCHEMA)).alias("_h"),
+        items.alias("_items"),
+    ).select(
+        "*",
+        F.transform("_items", lambda it: F.substring_index(it, "=", 1)).alias("_keys"),
+        F.transform("_items", lambda it: F.substr(it, F.instr(it, "=") + 1)).alias("_vals"),
     )
     hdr = F.col("_h")
 
+    def item(field: str) -> Column:
+        pos = F.array_position(F.col("_keys"), F.lit(field))
+        return F.nullif(F.when(pos > 0, F.element_at(F.col("_vals"), pos.cast("int"))), F.lit(""))
+
     def pick(field: str) -> Column:
         return (
             F.when(form == "json", j[field])
             .when(form == "envelope", hdr[field])
-            .when(form == "dump", _dump_field(value, field))
-            .when(form == "pairs", _pairs_field(value, field))
+            .when(form.isin("dump", "pairs"), item(field))
         )
 
     json_ts = F.coalesce(
         F.nullif(F.regexp_extract(value, _RAW_JSON_TS, 1), F.lit("")),
         F.nullif(F.regexp_extract(value, _RAW_JSON_TS, 2), F.lit("")),
     )
-    raw_ts = (
-        F.when(form.isin("json", "envelope"), json_ts)
-        .when(form == "dump", _dump_field(value, "timestamp"))
-        .when(form == "pairs", _pairs_field(value, "timestamp"))
+    raw_ts = F.when(form.isin("json", "envelope"), json_ts).when(
+        form.isin("dump", "pairs"), item("timestamp")
     )
     cols = {f: pick(f) for f in MESSAGE_FIELDS}
     cols["service_id"] = cols["service_id"].try_cast("bigint")

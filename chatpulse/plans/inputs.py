@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import activity, ingest, sentiment
 from chatpulse.session import use_utc
-from chatpulse.sources.tables import read_table
+from chatpulse.sources.tables import read_table, spread_narrow_input
+
+
+# Inputs whose rows each carry heavy per-row work (JSON parsing, tokenising).
+_HEAVY = {"feed_records", "history_pages", "landing_lines"}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread_narrow_input(df) if name in _HEAVY else df
 
 
 def messages(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) -> DataFrame:
