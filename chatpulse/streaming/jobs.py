@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from chatpulse.functions.columns import utc_day
 from chatpulse.operators import activity, cells, ingest, landing, sentiment
 from chatpulse.session import run_folder, use_utc
 from chatpulse.sources.store import detach, read_or_empty, save_learned, write_day_partitions
@@ -63,7 +62,10 @@ def _final_watermark(progress: list[dict]) -> str | None:
     return max(marks) if marks else None
 
 
-def _source_folder(tables_dir: str) -> tuple[str, str]:
+def _source_folder(tables_dir: str, feed_folder: str | None = None) -> tuple[str, str | None]:
+    """Where the feed lands: a folder of feed files, or the feed table inside a tables folder."""
+    if feed_folder:
+        return feed_folder, None
     return tables_dir.rstrip("/"), FEED_GLOB
 
 
@@ -129,6 +131,9 @@ def windowed_activity(
     open_rows = shape(batch)
     if watermark is not None:
         open_rows = open_rows.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
+    # A window already written as closed is never written again (also after a restart).
+    keys = ["window_start", *group]
+    open_rows = open_rows.join(closed.select(*keys), keys, "left_anti")
     open_rows.write.mode("overwrite").parquet(work + "/open")
     return closed.unionByName(spark.read.parquet(work + "/open"))
 
@@ -146,10 +151,11 @@ def _tumbling_aggs() -> list[Column]:
 
 
 def stream_activity(
-    spark: SparkSession, tables_dir: str, every: str = "15 seconds", work: str | None = None
+    spark: SparkSession, tables_dir: str, every: str = "15 seconds", work: str | None = None,
+    feed_folder: str | None = None
 ) -> DataFrame:
     """Tumbling-window messages, distinct users and latest time over the live feed."""
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark,
         folder,
@@ -164,13 +170,14 @@ def stream_activity(
 
 
 def activity_stream_job(
-    spark: SparkSession, tables_dir: str, every: str = "15 seconds", work: str | None = None
+    spark: SparkSession, tables_dir: str, every: str = "15 seconds", work: str | None = None,
+    feed_folder: str | None = None
 ) -> DataFrame:
     """Live activity job: quarantine rejects, publish per-window counts, users and latest time."""
     work = work or run_folder(spark, "activity_stream_job")
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     _quarantine_rejects(spark, folder, glob, work)
-    return stream_activity(spark, tables_dir, every, work + "/windows")
+    return stream_activity(spark, tables_dir, every, work + "/windows", feed_folder)
 
 
 def _quarantine_rejects(spark: SparkSession, folder: str, glob: str, work: str) -> None:
@@ -191,8 +198,9 @@ def sliding_message_count(
     length: str = "20 seconds",
     slide: str = "10 seconds",
     work: str | None = None,
+    feed_folder: str | None = None,
 ) -> DataFrame:
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark, folder, glob, work or run_folder(spark, "sliding_message_count"),
         length, slide, [], _count,
@@ -206,8 +214,9 @@ def sliding_user_counts(
     length: str = "20 seconds",
     slide: str = "10 seconds",
     work: str | None = None,
+    feed_folder: str | None = None,
 ) -> DataFrame:
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark, folder, glob, work or run_folder(spark, "sliding_user_counts"),
         length, slide, ["user_name"], _count,
@@ -221,8 +230,9 @@ def sliding_active_users(
     length: str = "20 seconds",
     slide: str = "10 seconds",
     work: str | None = None,
+    feed_folder: str | None = None,
 ) -> DataFrame:
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark, folder, glob, work or run_folder(spark, "sliding_active_users"),
         length, slide, [],
@@ -237,8 +247,9 @@ def sliding_latest_time(
     length: str = "20 seconds",
     slide: str = "10 seconds",
     work: str | None = None,
+    feed_folder: str | None = None,
 ) -> DataFrame:
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark, folder, glob, work or run_folder(spark, "sliding_latest_time"),
         length, slide, [],
@@ -248,10 +259,11 @@ def sliding_latest_time(
 
 
 def stream_active_users_approx(
-    spark: SparkSession, tables_dir: str, every: str = "1 hour", work: str | None = None
+    spark: SparkSession, tables_dir: str, every: str = "1 hour", work: str | None = None,
+    feed_folder: str | None = None
 ) -> DataFrame:
     """Approximate distinct users per window with HyperLogLog++ state (a few KB per window)."""
-    folder, glob = _source_folder(tables_dir)
+    folder, glob = _source_folder(tables_dir, feed_folder)
     return windowed_activity(
         spark, folder, glob, work or run_folder(spark, "stream_active_users_approx"),
         every, None, [],
@@ -343,8 +355,10 @@ def _scored_table(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/scored", schema)
 
 
-def _feed_query(spark: SparkSession, tables_dir: str, root: str, on_batch) -> None:
-    folder, glob = _source_folder(tables_dir)
+def _feed_query(
+    spark: SparkSession, tables_dir: str, root: str, on_batch, feed_folder: str | None = None
+) -> None:
+    folder, glob = _source_folder(tables_dir, feed_folder)
     query = (
         feed_stream(spark, folder, glob)
         .writeStream.foreachBatch(on_batch)
@@ -361,18 +375,24 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lex
 
 
-def sentiment_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def sentiment_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None,
+    feed_folder: str | None = None) -> DataFrame:
     """Live sentiment job: validate, quarantine rejects, score each new message, keep the table."""
     use_utc(spark)
     root = work or run_folder(spark, "sentiment_stream_job")
     lex = _lexicon(spark, tables_dir)
     _feed_query(
-        spark, tables_dir, root, lambda df, bid: store_new_messages(spark, df, bid, lex, root)
+        spark,
+        tables_dir,
+        root,
+        lambda df, bid: store_new_messages(spark, df, bid, lex, root),
+        feed_folder,
     )
     return _scored_table(spark, root).select(*SCORED_COLUMNS)
 
 
-def daily_kpi_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def daily_kpi_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None,
+    feed_folder: str | None = None) -> DataFrame:
     """Keep the stored daily metrics current: after each batch the days it touched are
     recomputed from the scored-message table and replaced, in table and in cell layout."""
     use_utc(spark)
@@ -392,14 +412,15 @@ def daily_kpi_stream_job(spark: SparkSession, tables_dir: str, work: str | None
         )
         write_day_partitions(as_cells, root + "/daily_cells")
 
-    _feed_query(spark, tables_dir, root, on_batch)
+    _feed_query(spark, tables_dir, root, on_batch, feed_folder)
     return read_or_empty(
         spark, root + "/daily", activity.daily_kpis(_scored_table(spark, root)).schema
     ).select("team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts")
 
 
 def learned_lexicon_stream_job(
-    spark: SparkSession, tables_dir: str, work: str | None = None
+    spark: SparkSession, tables_dir: str, work: str | None = None,
+    feed_folder: str | None = None
 ) -> DataFrame:
     """Running learned totals per unknown term across batches and restarts.
 
@@ -422,7 +443,7 @@ def learned_lexicon_stream_job(
             f"{root}/learned_batches/batch_id={batch_id}"
         )
 
-    _feed_query(spark, tables_dir, root, on_batch)
+    _feed_query(spark, tables_dir, root, on_batch, feed_folder)
     start = read_table(spark, tables_dir, "learned_state")
     parts = read_or_empty(
         spark,
