@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chatpulse.sources.tables import LEARNED_SCHEMA
@@ -84,13 +85,26 @@ def write_history_tsv(history: DataFrame, path: str) -> None:
     )
 
 
+# What the reader returns for a quoted empty field; turned back into an empty string.
+_EMPTY_MARK = "\u0000"
+
+
 def read_history_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read back history TSV with the fixed schema; quoted fields may span lines."""
-    return (
+    """Read back history TSV with the fixed schema; quoted fields may span lines.
+
+    A bare empty field is null and a quoted empty field is an empty string, as written.
+    """
+    raw = (
         spark.read.schema(HISTORY_TSV_SCHEMA)
         .options(**_TSV_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+            for c in raw.columns
+        ]
+    )
