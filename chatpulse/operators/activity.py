@@ -165,17 +165,17 @@ def monthly_messages(messages: DataFrame, n: int = 9) -> DataFrame:
 
 
 def weekly_active_users(messages: DataFrame) -> DataFrame:
-    """Per team and week: true distinct users, and the sum of daily distinct users."""
-    week = F.trunc("day", "week")
-    distinct_week = messages.groupBy("team_id", week.alias("week_start")).agg(
-        F.count_distinct("user_name").alias("distinct_users")
-    )
-    per_day = messages.groupBy("team_id", "day").agg(F.count_distinct("user_name").alias("_u"))
-    user_days = per_day.groupBy("team_id", F.trunc("day", "week").alias("week_start")).agg(
-        F.sum("_u").cast("bigint").alias("user_days")
-    )
-    return join_keys_null_safe(distinct_week, user_days, ["team_id", "week_start"]).select(
-        "team_id", "week_start", "distinct_users", "user_days"
+    """Per team and week: true distinct users, and the sum of daily distinct users.
+
+    Both come from the distinct (team, week, day, user) set in one pass: the user-days of a week
+    are its distinct (day, user) pairs.
+    """
+    pairs = messages.select(
+        "team_id", F.trunc("day", "week").alias("week_start"), "day", "user_name"
+    ).distinct()
+    return pairs.groupBy("team_id", "week_start").agg(
+        F.count_distinct("user_name").alias("distinct_users"),
+        F.count(F.lit(1)).alias("user_days"),
     )
 
 

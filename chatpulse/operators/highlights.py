@@ -7,7 +7,7 @@ answer within the horizon is found without one task holding a whole channel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
@@ -29,25 +29,32 @@ def interval_micros(duration: str) -> int:
     return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
-def reaction_counts(messages: DataFrame) -> DataFrame:
-    """Total reactions (a null count is 0) and number of distinct reaction names per message."""
-    reactions = F.coalesce(F.col("reactions"), F.array())
-    total = F.aggregate(
-        reactions,
+def _reaction_total(reactions: Column) -> Column:
+    """Sum of reaction counts (a null count is 0); 0 when there are no reactions."""
+    return F.aggregate(
+        F.coalesce(reactions, F.array().cast("array<struct<name:string,count:int>>")),
         F.lit(0).cast("bigint"),
         lambda acc, r: acc + F.coalesce(r["count"], F.lit(0)).cast("bigint"),
     )
+
+
+def reaction_counts(messages: DataFrame) -> DataFrame:
+    """Total reactions (a null count is 0) and number of distinct reaction names per message."""
+    reactions = F.coalesce(F.col("reactions"), F.array().cast("array<struct<name:string,count:int>>"))
     names = F.filter(F.transform(reactions, lambda r: r["name"]), lambda n: n.isNotNull())
     return messages.select(
         "channel_id",
         "msg_id",
-        total.alias("reactions_total"),
+        _reaction_total(F.col("reactions")).alias("reactions_total"),
         F.size(F.array_distinct(names)).cast("int").alias("reaction_kinds"),
     )
 
 
 def time_to_response(
-    messages: DataFrame, horizon: str = "24 hours", bucket: str | None = None
+    messages: DataFrame,
+    horizon: str = "24 hours",
+    bucket: str | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Seconds until the next message in the channel from a different user, within a horizon.
 
@@ -60,25 +67,37 @@ def time_to_response(
     The work is split per (channel, time bucket); the bucket defaults to the horizon.  A bucket
     also holds copies of the messages of the following buckets the horizon can reach, so answers
     across a bucket edge are found; only the bucket's own messages are output.  A hot channel is
-    thereby spread over as many tasks as it has buckets.
+    thereby spread over as many tasks as it has buckets.  `carry` names message columns to keep
+    in the output (they travel with a message's own row only, not with its copies).
     """
+    carry = [c for c in (carry or []) if c not in ("channel_id", "msg_id")]
     h = interval_micros(horizon)
     b = interval_micros(bucket) if bucket else h
     reach = -(-h // b)
     base = messages.select(
-        "channel_id", "msg_id", "user_name", F.unix_micros("ts").alias("_us")
+        "channel_id",
+        "msg_id",
+        F.col("user_name").alias("_user"),
+        F.unix_micros("ts").alias("_us"),
+        *carry,
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
-    copies = base.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(reach)))).withColumn(
-        "_part", F.col("_bucket") - F.col("_offset")
+    copies = base.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(reach)))).select(
+        "channel_id",
+        "msg_id",
+        "_user",
+        "_us",
+        "_offset",
+        (F.col("_bucket") - F.col("_offset")).alias("_part"),
+        *[F.when(F.col("_offset") == 0, F.col(c)).alias(c) for c in carry],
     )
     # Newest first: the previous message in time is the next row, later messages precede.
     newest_first = Window.partitionBy("channel_id", "_part").orderBy(
         F.desc("_us"), F.desc("msg_id")
     )
-    earlier_user = F.lead("user_name").over(newest_first)
-    is_start = earlier_user.isNull() | (earlier_user != F.col("user_name"))
+    earlier_user = F.lead("_user").over(newest_first)
+    is_start = earlier_user.isNull() | (earlier_user != F.col("_user"))
     marked = copies.withColumn(
-        "_start", F.when(is_start, F.struct(F.col("_us").alias("us"), F.col("user_name").alias("user")))
+        "_start", F.when(is_start, F.struct(F.col("_us").alias("us"), F.col("_user").alias("user")))
     )
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     answered = marked.withColumn("_next", F.last("_start", ignorenulls=True).over(later)).where(
@@ -91,16 +110,13 @@ def time_to_response(
         "msg_id",
         F.when(within, wait_us / F.lit(float(MICROS))).alias("response_s"),
         F.when(within, F.col("_next.user")).alias("responder"),
+        *carry,
     )
 
 
-def response_time_quantiles(
-    responses: DataFrame, messages: DataFrame, accuracy: int = 10000
-) -> DataFrame:
+def response_time_quantiles(messages: DataFrame, accuracy: int = 10000, horizon: str = "24 hours") -> DataFrame:
     """Approximate median and 90th percentile of response time per channel and Monday week."""
-    timed = responses.where(F.col("response_s").isNotNull()).join(
-        messages.select("channel_id", "msg_id", "day"), ["channel_id", "msg_id"]
-    )
+    timed = time_to_response(messages, horizon, carry=["day"]).where(F.col("response_s").isNotNull())
     q = F.percentile_approx("response_s", [0.5, 0.9], accuracy)
     return (
         timed.groupBy("channel_id", F.trunc("day", "week").alias("week_start"))
@@ -115,47 +131,50 @@ def response_time_quantiles(
     )
 
 
-def channel_response_summary(responses: DataFrame, messages: DataFrame) -> DataFrame:
+def channel_response_summary(messages: DataFrame, horizon: str = "24 hours", quick_s: float = 300.0) -> DataFrame:
     """Per channel and day: messages, answered, answered within five minutes, mean wait."""
-    joined = messages.select("channel_id", "msg_id", "day").join(
-        responses, ["channel_id", "msg_id"], "left"
-    )
-    return joined.groupBy("channel_id", "day").agg(
+    timed = time_to_response(messages, horizon, carry=["day"])
+    return timed.groupBy("channel_id", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("response_s").alias("answered"),
-        F.count(F.when(F.col("response_s") <= 300, 1)).alias("quick"),
+        F.count(F.when(F.col("response_s") <= quick_s, 1)).alias("quick"),
         F.avg("response_s").alias("mean_response_s"),
     )
 
 
 def important_messages(
     messages: DataFrame,
-    emoji_scores: DataFrame,
-    responses: DataFrame,
+    lexicon: DataFrame,
     k: int = 5,
     quick_s: float = 300.0,
+    horizon: str = "24 hours",
 ) -> DataFrame:
-    """Top k messages per channel and day by 2*reactions + |score| + 3 if answered quickly.
+    """Top k messages per channel and day by 2*reactions + |emoji score| + 3 if answered quickly.
 
-    Ties go to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
+    One pass over the messages: the emoji score and reaction total are computed per row, the
+    response time carries them along, and the ranking keeps k rows per channel and day.  Ties go
+    to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
     partition before the final window, so a busy channel-day never ships more than k rows.
     """
+    from chatpulse.operators.sentiment import score_messages
+
     keys = ["channel_id", "msg_id"]
-    base = (
-        messages.select(*keys, "day", "ts", "user_name", "reactions")
-        .join(emoji_scores.select(*keys, "score"), keys)
-        .join(responses.select(*keys, "response_s"), keys)
+    base = score_messages(
+        messages.select(*keys, "day", "ts", "user_name", "reactions", "text"), lexicon, emoji=True
+    )
+    base = base.select(
+        *keys, "day", "ts", "user_name", "score", _reaction_total(F.col("reactions")).alias("_reactions")
     )
-    base = base.join(reaction_counts(base), keys)
+    timed = time_to_response(base, horizon, carry=["day", "ts", "user_name", "score", "_reactions"])
     importance = (
-        F.lit(2) * F.col("reactions_total")
+        F.lit(2) * F.col("_reactions")
         + F.abs(F.col("score"))
         + F.when(F.col("response_s") <= quick_s, F.lit(3)).otherwise(F.lit(0))
     )
     w = Window.partitionBy("channel_id", "day").orderBy(
         F.desc("importance"), F.asc("ts"), F.asc("msg_id")
     )
-    ranked = base.withColumn("importance", importance.cast("bigint")).withColumn(
+    ranked = timed.withColumn("importance", importance.cast("bigint")).withColumn(
         "rank", F.row_number().over(w)
     )
     return ranked.where(F.col("rank") <= k).select(

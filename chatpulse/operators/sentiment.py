@@ -1,9 +1,9 @@
 """Lexicon sentiment: load the lexicon, score messages, find unknown words and learn their scores.
 
 Scoring explodes each message into its tokens, looks every token up in the lexicon with a
-broadcast hash join (the lexicon has a fixed, checked size), and sums per message.  Messages
-arrive hash-partitioned on (channel_id, msg_id) from de-duplication, so the per-message sum and
-the join back to the messages run without another shuffle.
+broadcast hash join (the lexicon has a fixed, checked size), and sums per message with a window
+over the message key.  Messages arrive hash-partitioned on (channel_id, msg_id) from
+de-duplication, so scoring adds no shuffle and reads each message once.
 """
 
 from __future__ import annotations
@@ -73,39 +73,62 @@ def _shortcode_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def message_scores(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
-    """(channel_id, msg_id, score) for every message; no hits, null or empty text give 0.
+def _token_scores(messages: DataFrame, lexicon: DataFrame, emoji: bool, keep: list[str]) -> DataFrame:
+    """One row per token (a row with a null token for a message without any), with its score.
 
-    emoji=False follows the scorer as written: tokens are split on white space, stripped to
-    A-Z/a-z and lower-cased, so shortcodes read as words.  emoji=True first makes each
-    :shortcode: its own token and looks it up whole, falling back to the word rule.
-    Only the key travels with each token, so a long text is never copied per token.
+    Columns: `keep`, _pos (null for a message without tokens), token, _score (null on a miss).
     """
     text = F.col("text")
     if emoji:
         # Shortcodes become tokens of their own: pad each match with spaces before splitting.
         text = F.regexp_replace(text, SHORTCODE, " $0 ")
-    keys = ["channel_id", "msg_id"]
-    exploded = messages.select(*keys, F.explode_outer(split_words(text)).alias("token"))
-    exploded = exploded.withColumn("_wkey", word_key(F.col("token")))
+    exploded = messages.select(
+        *keep, F.posexplode_outer(split_words(text)).alias("_pos", "token")
+    ).withColumn("_wkey", word_key(F.col("token")))
     scored = exploded.join(_word_lexicon(lexicon), "_wkey", "left")
     token_score = F.col("_wscore")
     if emoji:
-        scored = scored.join(
-            _shortcode_lexicon(lexicon), F.col("token") == F.col("_skey"), "left"
-        )
+        scored = scored.join(_shortcode_lexicon(lexicon), F.col("token") == F.col("_skey"), "left")
         token_score = F.coalesce(F.col("_sscore"), F.col("_wscore"))
-    return scored.groupBy(*keys).agg(
-        F.coalesce(F.sum(token_score), F.lit(0)).cast("bigint").alias("score")
+    return scored.withColumn("_score", token_score)
+
+
+def message_scores(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
+    """(channel_id, msg_id, score) for every message; no hits, null or empty text give 0.
+
+    emoji=False follows the scorer as written: tokens are split on white space, stripped to
+    A-Z/a-z and lower-cased, so shortcodes read as words.  emoji=True first makes each
+    :shortcode: its own token and looks it up whole, falling back to the word rule.
+    """
+    return score_messages(messages.select("channel_id", "msg_id", "text"), lexicon, emoji).select(
+        "channel_id", "msg_id", "score"
     )
 
 
 def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
-    """Messages with a `score` column (see message_scores).
+    """Messages with a `score` column (see message_scores), in one pass over the messages.
 
-    Both sides stay hash-partitioned on (channel_id, msg_id), so the join back adds no shuffle.
+    Each message is exploded into its tokens; the message's other columns ride along, with the
+    text kept on the first token row only, so a long text is never copied per token.  The
+    per-message sum is a window over (channel_id, msg_id); messages arrive hash-partitioned on
+    that key from de-duplication, so neither the sum nor the lexicon lookup (a broadcast join)
+    adds a shuffle, and the messages are read once.
     """
-    return messages.join(message_scores(messages, lexicon, emoji), ["channel_id", "msg_id"])
+    others = [c for c in messages.columns if c != "text"]
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    rows = _token_scores(messages, lexicon, emoji, messages.columns).select(
+        *others,
+        F.when(first, F.col("text")).alias("text"),
+        "_pos",
+        "_score",
+    )
+    per_message = Window.partitionBy("channel_id", "msg_id")
+    total = F.coalesce(F.sum("_score").over(per_message), F.lit(0)).cast("bigint")
+    return (
+        rows.withColumn("score", total)
+        .where(first)
+        .select(*messages.columns, "score")
+    )
 
 
 def unknown_terms(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -194,9 +217,15 @@ def user_sentiment(scored: DataFrame, channels: list[str] | None = None) -> Data
 
 
 def lexicon_coverage(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per UTC day: tokens, tokens the scorer matches, tokens unknown_terms lists, coverage."""
-    toks = tokens(messages, "day").select(
+    """Per UTC day: tokens, tokens the scorer matches, tokens unknown_terms lists, coverage.
+
+    One pass: a day whose messages hold no tokens still appears, with zero tokens.
+    """
+    toks = messages.select(
+        "day", F.explode_outer(split_words(F.col("text"))).alias("token")
+    ).select(
         "day",
+        "token",
         word_key(F.col("token")).alias("_wkey"),
         ascii_lower(F.col("token")).alias("_lower"),
     )
@@ -207,18 +236,10 @@ def lexicon_coverage(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     hits = hits.join(terms, "_lower", "left")
     per_day = hits.groupBy("day").agg(
-        F.count(F.lit(1)).alias("tokens"),
+        F.count("token").alias("tokens"),
         F.count("_wscore").alias("matched"),
-        F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown"),
-    )
-    days = messages.select("day").distinct()
-    out = days.join(per_day, "day", "left").select(
-        "day",
-        F.coalesce("tokens", F.lit(0)).alias("tokens"),
-        F.coalesce("matched", F.lit(0)).alias("matched"),
-        F.coalesce("unknown", F.lit(0)).alias("unknown"),
+        F.count(F.when(F.col("token").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown"),
     )
-    return out.withColumn(
-        "coverage",
-        F.when(F.col("tokens") > 0, F.col("matched") / F.col("tokens")),
+    return per_day.withColumn(
+        "coverage", F.when(F.col("tokens") > 0, F.col("matched") / F.col("tokens"))
     )

@@ -17,19 +17,15 @@ def time_to_response(spark: SparkSession, tables_dir: str, horizon: str = "24 ho
 
 
 def response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = messages(spark, tables_dir)
-    return highlights.response_time_quantiles(highlights.time_to_response(m), m)
+    return highlights.response_time_quantiles(messages(spark, tables_dir))
 
 
 def channel_response_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = messages(spark, tables_dir)
-    return highlights.channel_response_summary(highlights.time_to_response(m), m)
+    return highlights.channel_response_summary(messages(spark, tables_dir))
 
 
 def important_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    m = messages(spark, tables_dir)
-    emoji_scores = sentiment.message_scores(m, lexicon(spark, tables_dir), emoji=True)
-    return highlights.important_messages(m, emoji_scores, highlights.time_to_response(m), k)
+    return highlights.important_messages(messages(spark, tables_dir), lexicon(spark, tables_dir), k)
 
 
 def message_timeline(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-31") -> DataFrame:

@@ -62,8 +62,7 @@ def test_reactions_ranking_timeline_and_artefacts(spark):
     assert rc[epoch(0)] == (3, 2) and rc[epoch(60)] == (0, 0)
 
     lex = sentiment.lexicon_load(lexicon_lines(spark))
-    emoji = sentiment.message_scores(msgs, lex, emoji=True)
-    top = highlights.important_messages(msgs, emoji, highlights.time_to_response(msgs), k=2).collect()
+    top = highlights.important_messages(msgs, lex, k=2).collect()
     day1 = sorted((r for r in top if r["day"].day == 1), key=lambda r: r["rank"])
     assert [r["msg_id"] for r in day1] == [epoch(0), epoch(60)]
     assert day1[0]["importance"] == 2 * 3 + 3 + 3
