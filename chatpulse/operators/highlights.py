@@ -1,8 +1,8 @@
 """Important messages and shared artefacts: reactions, response times, rankings, timelines, clusters.
 
-Response time is a forward as-of match inside a channel.  A busy channel is split into time
-buckets as long as the horizon; each bucket also sees the following bucket's messages, so every
-answer within the horizon is found without one task holding a whole channel.
+Response time is a forward as-of match inside a channel.  A busy channel is split into short
+time buckets; answers that cross a bucket edge come from a small per-bucket summary, so no task
+holds a whole channel and no message is copied.  Timeline positions are counted the same way.
 """
 
 from __future__ import annotations
@@ -53,27 +53,27 @@ def reaction_counts(messages: DataFrame) -> DataFrame:
 def time_to_response(
     messages: DataFrame,
     horizon: str = "24 hours",
-    bucket: str | None = None,
+    bucket: str = "15 minutes",
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Seconds until the next message in the channel from a different user, within a horizon.
 
-    Messages are ordered by (ts, msg_id) within a channel.  The answer to a message is the first
-    later message whose user_name differs, which is the start of the next run of messages by one
-    user.  Run starts are marked by comparing with the previous message, and each message picks
-    up the nearest later run start with `last(..., ignorenulls)` over a frame that only grows,
-    so the work per bucket is one sort and a linear scan.
-
-    The work is split per (channel, time bucket); the bucket defaults to the horizon.  A bucket
-    also holds copies of the messages of the following buckets the horizon can reach, so answers
-    across a bucket edge are found; only the bucket's own messages are output.  A hot channel is
-    thereby spread over as many tasks as it has buckets.  `carry` names message columns to keep
-    in the output (they travel with a message's own row only, not with its copies).
+    Messages are ordered by (ts, msg_id) within a channel.  A message "starts a run" when its
+    user differs from the previous message's; the answer to a message is the first run start
+    after it.  The work is split into (channel, time bucket) groups, so a busy channel spreads
+    over as many tasks as it has buckets, and nothing is copied between groups:
+
+    1. Inside each bucket, newest first, every message picks up the nearest later run start of
+       its own bucket (`last(..., ignorenulls)` over a frame that only grows).
+    2. Only the bucket's last run has no answer inside it.  Its answer is the first run start
+       after the bucket, found on a per-bucket summary (first and last user, first change of
+       user) with one small window per channel: one row per non-empty bucket.
+
+    `carry` names message columns to keep in the output.
     """
     carry = [c for c in (carry or []) if c not in ("channel_id", "msg_id")]
     h = interval_micros(horizon)
-    b = interval_micros(bucket) if bucket else h
-    reach = -(-h // b)
+    b = interval_micros(bucket)
     base = messages.select(
         "channel_id",
         "msg_id",
@@ -81,35 +81,51 @@ def time_to_response(
         F.unix_micros("ts").alias("_us"),
         *carry,
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
-    copies = base.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(reach)))).select(
-        "channel_id",
-        "msg_id",
-        "_user",
-        "_us",
-        "_offset",
-        (F.col("_bucket") - F.col("_offset")).alias("_part"),
-        *[F.when(F.col("_offset") == 0, F.col(c)).alias(c) for c in carry],
-    )
-    # Newest first: the previous message in time is the next row, later messages precede.
-    newest_first = Window.partitionBy("channel_id", "_part").orderBy(
+
+    newest_first = Window.partitionBy("channel_id", "_bucket").orderBy(
         F.desc("_us"), F.desc("msg_id")
     )
     earlier_user = F.lead("_user").over(newest_first)
-    is_start = earlier_user.isNull() | (earlier_user != F.col("_user"))
-    marked = copies.withColumn(
-        "_start", F.when(is_start, F.struct(F.col("_us").alias("us"), F.col("_user").alias("user")))
+    point = F.struct(F.col("_us").alias("us"), F.col("_user").alias("user"))
+    marked = base.withColumn("_earlier", earlier_user).withColumn(
+        "_change",
+        F.when(F.col("_earlier").isNotNull() & (F.col("_earlier") != F.col("_user")), point),
     )
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    answered = marked.withColumn("_next", F.last("_start", ignorenulls=True).over(later)).where(
-        F.col("_offset") == 0
+    local = marked.withColumn("_local", F.last("_change", ignorenulls=True).over(later))
+
+    # Per bucket: its first message, its last user and its first change of user.
+    order = F.struct("_us", "msg_id")
+    summary = local.groupBy("channel_id", "_bucket").agg(
+        F.min_by(point, order).alias("_first"),
+        F.max_by(F.col("_user"), order).alias("_last_user"),
+        F.min_by(F.col("_change"), F.when(F.col("_change").isNotNull(), order)).alias("_first_change"),
+    )
+    by_channel = Window.partitionBy("channel_id").orderBy("_bucket")
+    prev_last = F.lag("_last_user").over(by_channel)
+    starts = summary.withColumn(
+        "_start",
+        F.when(
+            prev_last.isNull() | (prev_last != F.col("_first.user")), F.col("_first")
+        ).otherwise(F.col("_first_change")),
+    )
+    after = Window.partitionBy("channel_id").orderBy(F.desc("_bucket")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    onward = starts.select(
+        "channel_id",
+        "_bucket",
+        F.last("_start", ignorenulls=True).over(after).alias("_after"),
     )
-    wait_us = F.col("_next.us") - F.col("_us")
+    joined = local.join(onward, ["channel_id", "_bucket"], "left")
+    nxt = F.coalesce(F.col("_local"), F.col("_after"))
+    wait_us = nxt["us"] - F.col("_us")
     within = wait_us <= F.lit(h)
-    return answered.select(
+    return joined.select(
         "channel_id",
         "msg_id",
         F.when(within, wait_us / F.lit(float(MICROS))).alias("response_s"),
-        F.when(within, F.col("_next.user")).alias("responder"),
+        F.when(within, nxt["user"]).alias("responder"),
         *carry,
     )
 
@@ -204,18 +220,45 @@ def message_timeline(scored: DataFrame, as_of: str = "2024-03-31") -> DataFrame:
         .when(F.col("score") < 0, F.lit("down"))
         .otherwise(F.lit("up"))
     )
-    w = Window.partitionBy("channel_id", "day").orderBy("ts", "msg_id")
-    return kept.select(
+    labelled = kept.select(
         "channel_id",
         "msg_id",
         "day",
-        F.row_number().over(w).cast("int").alias("seq"),
+        "ts",
         F.date_format("ts", "HH:mm").alias("hhmm"),
         label.alias("day_label"),
         badge.alias("badge"),
         "user_name",
         "score",
     )
+    return with_position_in_day(labelled).select(
+        "channel_id", "msg_id", "day", "seq", "hhmm", "day_label", "badge", "user_name", "score"
+    )
+
+
+def with_position_in_day(rows: DataFrame, sub_bucket: str = "10 minutes") -> DataFrame:
+    """Add `seq`: the position (from 1) of each row in its (channel_id, day) by (ts, msg_id).
+
+    Counted in two levels so a busy channel-day is not one task: the position inside a short
+    time bucket, plus the number of the day's rows in earlier buckets of the same channel (a
+    running sum over a per-bucket count table with one row per non-empty bucket).
+    """
+    b = interval_micros(sub_bucket)
+    keyed = rows.withColumn("_sub", F.floor(F.unix_micros("ts") / F.lit(b)).cast("bigint"))
+    inner = Window.partitionBy("channel_id", "day", "_sub").orderBy("ts", "msg_id")
+    local = keyed.withColumn("_local", F.row_number().over(inner))
+    counts = keyed.groupBy("channel_id", "day", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("channel_id", "day").orderBy("_sub").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        "channel_id", "day", "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    return (
+        local.join(offsets, ["channel_id", "day", "_sub"])
+        .withColumn("seq", (F.col("_local") + F.col("_before")).cast("int"))
+        .drop("_sub", "_local", "_before")
+    )
 
 
 # A link: http:// or https:// up to white space, ">" or "|".

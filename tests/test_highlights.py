@@ -24,14 +24,17 @@ def _brute_force(rows, horizon_s):
     return out
 
 
-@pytest.mark.parametrize("bucket", [None, "7 minutes", "1 hour"])
-def test_time_to_response_matches_brute_force(spark, bucket):
+@pytest.mark.parametrize(
+    "bucket, stickiness", [("15 minutes", 0.0), ("7 minutes", 0.0), ("1 hour", 0.8), ("3 days", 0.0), ("2 minutes", 0.9)]
+)
+def test_time_to_response_matches_brute_force(spark, bucket, stickiness):
     rnd = random.Random(5)
-    rows, values, t = [], [], 0.0
+    rows, values, t, user = [], [], 0.0, "a"
     for i in range(300):
         t += rnd.choice([1, 30, 200, 900, 4000]) + rnd.random()
         ch = rnd.choice(["C1", "C1", "C1", "C2"])
-        user = rnd.choice(["a", "a", "b", "c"])
+        # Long runs by one user make answers cross several buckets.
+        user = user if rnd.random() < stickiness else rnd.choice(["a", "a", "b", "c"])
         ts = epoch(t)
         values.append(flat(ts, user, "x", channel=ch))
         rows.append((ch, ts, float(ts) - float(epoch(0)), user))
@@ -84,3 +87,21 @@ def test_clusters_assign_each_message_once(spark):
     out = highlights.message_clusters(msgs, k=3).collect()
     assert len(out) == len(texts)
     assert all(0 <= r["cluster"] < 3 for r in out)
+
+
+def test_position_in_day_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(9)
+    values, t = [], 0.0
+    for i in range(400):
+        t += rnd.choice([1, 20, 300, 5000]) + rnd.random()
+        values.append(flat(epoch(t), "a", "x", channel=rnd.choice(["C1", "C1", "C2"])))
+    msgs = ingest.feed_messages(feed(spark, values)).select("channel_id", "msg_id", "day", "ts")
+    got = highlights.with_position_in_day(msgs, "1 minute")
+    want = msgs.withColumn(
+        "seq", F.row_number().over(Window.partitionBy("channel_id", "day").orderBy("ts", "msg_id"))
+    )
+    key = lambda df: sorted(map(tuple, df.select("channel_id", "msg_id", "seq").collect()))
+    assert key(got) == key(want)
