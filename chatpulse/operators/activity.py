@@ -136,21 +136,29 @@ def team_hourly_activity(messages: DataFrame) -> DataFrame:
 def _last_periods(
     messages: DataFrame, unit: str, n: int, step: Column, out_col: str
 ) -> DataFrame:
-    """Message totals per team over the n periods ending with the team's latest period."""
-    start = F.trunc("day", unit)
-    per_period = messages.groupBy("team_id", start.alias(out_col)).agg(
-        F.count(F.lit(1)).alias("total_msgs")
+    """Message totals per team over the n periods ending with the team's latest period.
+
+    One pass: totals per (team, period) are gathered per team (one entry per period with
+    messages) and laid out on the n periods, zeros where a period has none.
+    """
+    per_period = messages.groupBy("team_id", F.trunc("day", unit).alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_team = per_period.groupBy("team_id").agg(
+        F.max("_p").alias("_last"), F.collect_list(F.struct("_p", "_n")).alias("_totals")
     )
-    last = per_period.groupBy("team_id").agg(F.max(out_col).alias("_last"))
     if unit == "week":
         first = F.date_sub("_last", 7 * (n - 1))
     else:
         first = F.add_months("_last", -(n - 1))
-    frame = last.select(
-        "team_id", F.explode(F.sequence(first, F.col("_last"), step)).alias(out_col)
-    )
-    return join_keys_null_safe(frame, per_period, ["team_id", out_col], "left").select(
-        "team_id", out_col, F.coalesce("total_msgs", F.lit(0)).alias("total_msgs")
+    frame = per_team.select(
+        "team_id", "_totals", F.explode(F.sequence(first, F.col("_last"), step)).alias(out_col)
+    )
+    hit = F.filter("_totals", lambda t: t["_p"] == F.col(out_col))
+    return frame.select(
+        "team_id",
+        out_col,
+        F.coalesce(F.try_element_at(hit, F.lit(1))["_n"], F.lit(0)).cast("bigint").alias("total_msgs"),
     )
 
 

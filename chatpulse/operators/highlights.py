@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatpulse.sources.store import detach
+
 MICROS = 1_000_000
 
 _UNIT_MICROS = {
@@ -81,6 +83,10 @@ def time_to_response(
         F.unix_micros("ts").alias("_us"),
         *carry,
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
+    # The bucketed rows feed two branches (the rows and their per-bucket summary).  A reliable
+    # checkpoint in the shared checkpoint folder materialises them once, so the messages are
+    # not parsed and shuffled twice, and a lost executor does not recompute the whole lineage.
+    base = detach(base)
 
     newest_first = Window.partitionBy("channel_id", "_bucket").orderBy(
         F.desc("_us"), F.desc("msg_id")
@@ -244,7 +250,8 @@ def with_position_in_day(rows: DataFrame, sub_bucket: str = "10 minutes") -> Dat
     running sum over a per-bucket count table with one row per non-empty bucket).
     """
     b = interval_micros(sub_bucket)
-    keyed = rows.withColumn("_sub", F.floor(F.unix_micros("ts") / F.lit(b)).cast("bigint"))
+    # Materialised once (reliable checkpoint): it feeds both the rows and the bucket counts.
+    keyed = detach(rows.withColumn("_sub", F.floor(F.unix_micros("ts") / F.lit(b)).cast("bigint")))
     inner = Window.partitionBy("channel_id", "day", "_sub").orderBy("ts", "msg_id")
     local = keyed.withColumn("_local", F.row_number().over(inner))
     counts = keyed.groupBy("channel_id", "day", "_sub").agg(F.count(F.lit(1)).alias("_n"))

@@ -52,6 +52,8 @@ def work_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     app_id = sc.applicationId
     if app_id not in _LOCAL_ROOTS:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chatpulse.session import work_root
 from chatpulse.sources.tables import LEARNED_SCHEMA
 
 
@@ -35,7 +36,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def detach(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the checkpoint folder so a later write may replace its sources."""
+    """Materialise `df` with a reliable checkpoint in the shared checkpoint folder.
+
+    Cuts the lineage: a later write may replace the sources, several branches may read the rows
+    without recomputing them, and a lost executor does not recompute the whole lineage.
+    """
+    work_root(df.sparkSession)  # makes sure a checkpoint folder is set
     return df.checkpoint(eager=True)
 
 
