@@ -14,6 +14,7 @@ from chatpulse.sources.store import (
     detach,
     read_history_tsv,
     read_or_empty,
+    register_table,
     write_day_partitions,
     write_history_tsv,
 )
@@ -61,11 +62,21 @@ def merge_into_archive(spark: SparkSession, rows: DataFrame, archive: str) -> No
     write_day_partitions(detach(merged), archive)
 
 
-def message_archive_job(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
-    """Day-partitioned archive of feed and history messages, one row per message; rerunnable."""
+def message_archive_job(
+    spark: SparkSession,
+    tables_dir: str,
+    archive: str | None = None,
+    table_name: str | None = None,
+) -> DataFrame:
+    """Day-partitioned archive of feed and history messages, one row per message; rerunnable.
+
+    With `table_name` the archive is also registered for SQL (partitions discovered).
+    """
     archive = archive or run_folder(spark, "archive") + "/messages"
     rows = history.archive_rows(messages(spark, tables_dir), history_named_messages(spark, tables_dir))
     merge_into_archive(spark, rows, archive)
+    if table_name:
+        return register_table(spark, table_name, archive).select(*ARCHIVE_COLUMNS)
     return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
 
 

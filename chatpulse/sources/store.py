@@ -114,3 +114,13 @@ def read_history_tsv(spark: SparkSession, path: str) -> DataFrame:
             for c in raw.columns
         ]
     )
+
+
+def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = True) -> DataFrame:
+    """Expose a stored Parquet table to SQL under `name` (an external table of the session
+    catalog), with its day partitions discovered."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

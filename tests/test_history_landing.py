@@ -61,3 +61,37 @@ def test_landed_objects(spark):
     msgs = landing.first_landed(landing.landed_messages(landing.landed_objects(lines))).collect()
     assert sorted((r["channel_name"], r["msg_id"], r["text"]) for r in msgs) == [
         ("c", "1704067201.500000", "hi"), ("c", "1704067202.000000", None), ("d", "1704067205.000000", '{"nested":1}')]
+
+
+def test_archive_is_sql_queryable_and_rerunnable(spark, data_dir, workdir):
+    from chatpulse.plans import history_jobs
+
+    sf = data_dir + "/sf0.001"
+    first = history_jobs.message_archive_job(spark, sf, workdir + "/archive", "chat_archive_test").count()
+    again = history_jobs.message_archive_job(spark, sf, workdir + "/archive", "chat_archive_test")
+    assert again.count() == first
+    n = spark.sql("SELECT count(*) AS n FROM chat_archive_test WHERE source IN ('feed', 'history')").first()["n"]
+    assert n == first
+    keys = again.groupBy("channel_id", "msg_id").count().where("count > 1").count()
+    assert keys == 0
+
+
+def test_text_stream_reads_landed_lines(spark, workdir):
+    from chatpulse.streaming.sources import text_stream
+
+    import os
+
+    os.makedirs(workdir + "/drop")
+    with open(workdir + "/drop/a.txt", "w") as f:
+        f.write('{"ts": "1704067201", "user": "a"}\n\nplain line\n')
+    q = (
+        text_stream(spark, workdir + "/drop")
+        .writeStream.format("memory")
+        .queryName("landed_text_test")
+        .option("checkpointLocation", workdir + "/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    lines = [r["value"] for r in spark.sql("SELECT value FROM landed_text_test").collect()]
+    assert sorted(lines) == sorted(['{"ts": "1704067201", "user": "a"}', "", "plain line"])
