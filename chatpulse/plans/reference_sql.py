@@ -197,6 +197,250 @@ LEXICON_LOAD_SQL = f"""WITH {LEXICON_CTE}
 SELECT term, score FROM lexicon"""
 
 
+
+
+INGEST_JSON_SQL = f"""WITH {CHECKED_RECORDS_CTE}
+SELECT "partition", "offset", msg_id, ts, team_id, team_domain, TRY_CAST(service_id AS BIGINT) AS service_id,
+       channel_id, channel_name, user_id, user_name, text
+FROM checked WHERE form = 'json'"""
+
+INGEST_ENVELOPE_SQL = f"""WITH {CHECKED_RECORDS_CTE}
+SELECT "partition", "offset", msg_id, ts, team_id, channel_id, channel_name, user_id, user_name, text
+FROM checked WHERE form = 'envelope'"""
+
+INGEST_KEY_VALUE_SQL = f"""WITH {CHECKED_RECORDS_CTE}
+SELECT "partition", "offset", form, msg_id, ts, channel_id, channel_name, team_id, user_id, user_name, text
+FROM checked WHERE form IN ('dump', 'pairs')"""
+
+INGEST_QUALITY_REPORT_SQL = f"""WITH {CHECKED_RECORDS_CTE},
+ranked AS (
+  SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
+      PARTITION BY reason IS NULL, CASE WHEN reason IS NULL THEN channel_id END,
+                   CASE WHEN reason IS NULL THEN msg_id END,
+                   CASE WHEN reason IS NOT NULL THEN "partition" END,
+                   CASE WHEN reason IS NOT NULL THEN "offset" END
+      ORDER BY arrival_ts, "partition", "offset") END AS rn
+  FROM checked
+)
+SELECT CAST(arrival_ts AS DATE) AS arrival_day, form, count(*) AS records,
+       count(*) - count(*) FILTER (WHERE reason IS NOT NULL) - count(*) FILTER (WHERE rn > 1) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE rn > 1) AS repeats
+FROM ranked GROUP BY ALL"""
+
+MESSAGE_DAY_KEY_SQL = f"""WITH {MESSAGES_CTE}
+SELECT channel_id, msg_id, day, strftime(day, '%Y-%m-%d') AS day_key FROM messages"""
+
+CHANNEL_DAILY_KPIS_SQL = f"""WITH {SCORED_CTE}
+SELECT team_id, channel_id, channel_name, day, count(*) AS total_msgs,
+       count(DISTINCT user_name) AS unique_users, CAST(sum(score) AS BIGINT) AS total_sentiment,
+       max(ts) AS latest_ts
+FROM scored GROUP BY team_id, channel_id, channel_name, day"""
+
+WEEKLY_ACTIVE_USERS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT team_id, CAST(date_trunc('week', day) AS DATE) AS week_start,
+       count(DISTINCT user_name) AS distinct_users,
+       count(DISTINCT (day, user_name)) AS user_days
+FROM messages GROUP BY ALL"""
+
+ACTIVITY_METRICS_UNION_SQL = f"""WITH {MESSAGES_CTE},
+b AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / 15000000) AS BIGINT) * 15000000) AS window_start,
+         count(*) AS messages, count(DISTINCT user_name) AS users, epoch_us(max(ts)) AS latest
+  FROM messages GROUP BY 1
+)
+SELECT window_start, 'messages' AS metric, CAST(messages AS BIGINT) AS value FROM b
+UNION ALL SELECT window_start, 'users', CAST(users AS BIGINT) FROM b
+UNION ALL SELECT window_start, 'latest', CAST(latest AS BIGINT) FROM b"""
+
+_TOKENS_CTE = f"""
+toks AS (
+  SELECT channel_id, msg_id, day, score, list_filter(string_split_regex(coalesce(text, ''), '{_WS}+'), lambda t: t <> '') AS parts
+  FROM scored
+),
+positioned AS (
+  SELECT channel_id, msg_id, day, score, CAST(generate_subscripts(parts, 1) AS INTEGER) AS position, unnest(parts) AS token
+  FROM toks
+)"""
+
+UNKNOWN_TERMS_SQL = f"""WITH {SCORED_CTE}, {_TOKENS_CTE}
+SELECT channel_id, msg_id, position, translate(token, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term, score
+FROM positioned
+WHERE translate(token, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') NOT IN (SELECT term FROM lexicon)"""
+
+LEARN_LEXICON_SQL = f"""WITH u AS ({UNKNOWN_TERMS_SQL})
+SELECT term, CAST(sum(score) AS BIGINT) AS score_sum, count(*) AS occurrences,
+       sum(score) / count(*) AS mean_score
+FROM u GROUP BY term"""
+
+MERGE_LEARNED_LEXICON_SQL = f"""WITH l AS ({LEARN_LEXICON_SQL}),
+both_sides AS (
+  SELECT term, score_sum, occurrences FROM learned_state
+  UNION ALL SELECT term, score_sum, occurrences FROM l
+)
+SELECT term, CAST(sum(score_sum) AS BIGINT) AS score_sum, CAST(sum(occurrences) AS BIGINT) AS occurrences,
+       sum(score_sum) / sum(occurrences) AS mean_score
+FROM both_sides GROUP BY term"""
+
+LEXICON_COVERAGE_SQL = f"""WITH {SCORED_CTE}, {_TOKENS_CTE},
+days AS (SELECT DISTINCT day FROM scored),
+per_day AS (
+  SELECT day, count(*) AS tokens,
+    count(*) FILTER (WHERE lower(regexp_replace(token, '[^A-Za-z]', '', 'g')) IN (SELECT term FROM lexicon)) AS matched,
+    count(*) FILTER (WHERE translate(token, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') NOT IN (SELECT term FROM lexicon)) AS unknown
+  FROM positioned GROUP BY day
+)
+SELECT d.day, coalesce(tokens, 0) AS tokens, coalesce(matched, 0) AS matched, coalesce(unknown, 0) AS unknown,
+       CASE WHEN coalesce(tokens, 0) > 0 THEN matched / tokens END AS coverage
+FROM days d LEFT JOIN per_day p USING (day)"""
+
+_DAILY_CTE = f"""{SCORED_CTE},
+daily AS (
+  SELECT team_id, day, count(*) AS total_msgs, count(DISTINCT user_name) AS unique_users,
+         CAST(sum(score) AS BIGINT) AS total_sentiment, max(ts) AS latest_ts
+  FROM scored GROUP BY team_id, day
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY day DESC) AS k,
+         lag(total_msgs) OVER (PARTITION BY team_id ORDER BY day) AS prev_msgs,
+         lag(unique_users, 7) OVER (PARTITION BY team_id ORDER BY day) AS users_week_before,
+         count(*) OVER (PARTITION BY team_id) AS n
+  FROM daily
+)"""
+
+DAY_OVER_DAY_SQL = f"""WITH {_DAILY_CTE},
+p AS (SELECT team_id, day, total_msgs,
+        round(CASE WHEN prev_msgs <> 0 THEN (total_msgs - prev_msgs) * 100.0 / prev_msgs END, 1) AS pct_change
+      FROM ranked)
+SELECT team_id, day, total_msgs, pct_change,
+       CASE WHEN pct_change > 0 THEN 'up' WHEN pct_change < 0 THEN 'down' WHEN pct_change = 0 THEN 'flat' END AS direction
+FROM p"""
+
+LATEST_DAY_SUMMARY_SQL = f"""WITH {_DAILY_CTE}
+SELECT team_id, day, unique_users, total_msgs, strftime(latest_ts, '%d %b %Y, %-H:%M:%S') AS latest_text
+FROM ranked WHERE k = 1"""
+
+WEEK_VS_WEEK_SERIES_SQL = f"""WITH {_DAILY_CTE}
+SELECT team_id, CAST(least(n, 7) + 1 - k AS INTEGER) AS position, day, unique_users, users_week_before,
+       strftime(day, '%a') AS weekday
+FROM ranked WHERE k <= 7"""
+
+WEEK_OVER_WEEK_USERS_SQL = f"""WITH {_DAILY_CTE},
+w AS (
+  SELECT team_id, CAST(sum(unique_users) FILTER (WHERE k <= 7) AS BIGINT) AS this_week,
+         CAST(sum(unique_users) FILTER (WHERE k > 7 AND k <= 14) AS BIGINT) AS last_week
+  FROM ranked GROUP BY team_id
+),
+c AS (SELECT *, CAST(round(CASE WHEN last_week <> 0 THEN (this_week - last_week) * 100.0 / last_week END) AS BIGINT) AS change_pct FROM w)
+SELECT team_id, this_week, last_week, change_pct,
+       CASE WHEN change_pct IS NULL THEN NULL WHEN change_pct > 0 THEN 'up' ELSE 'down' END AS arrow
+FROM c"""
+
+SENTIMENT_MTD_AVG_SQL = f"""WITH {_DAILY_CTE}
+SELECT team_id, day,
+  sum(total_sentiment) OVER (PARTITION BY team_id, date_trunc('month', day) ORDER BY day ROWS UNBOUNDED PRECEDING)
+  / sum(total_msgs) OVER (PARTITION BY team_id, date_trunc('month', day) ORDER BY day ROWS UNBOUNDED PRECEDING) AS mtd_avg
+FROM daily"""
+
+SENTIMENT_WTD_AVG_SQL = f"""WITH {_DAILY_CTE}
+SELECT team_id, day,
+  sum(total_sentiment) OVER (PARTITION BY team_id, date_trunc('week', day) ORDER BY day ROWS UNBOUNDED PRECEDING)
+  / sum(total_msgs) OVER (PARTITION BY team_id, date_trunc('week', day) ORDER BY day ROWS UNBOUNDED PRECEDING) AS wtd_avg
+FROM daily"""
+
+LAST_N_DAYS_SQL = f"""WITH {_DAILY_CTE},
+slots AS (SELECT DISTINCT team_id, unnest(range(1, 8)) AS position FROM daily)
+SELECT s.team_id, CAST(s.position AS INTEGER) AS position, r.day, CAST(coalesce(r.total_msgs, 0) AS BIGINT) AS total_msgs
+FROM slots s LEFT JOIN ranked r ON r.team_id IS NOT DISTINCT FROM s.team_id AND r.k = 8 - s.position"""
+
+SENTIMENT_TREND_SQL = f"""WITH {_DAILY_CTE},
+m AS (SELECT team_id, day, total_sentiment / total_msgs AS mean, k FROM ranked),
+d AS (SELECT *, lag(mean) OVER (PARTITION BY team_id ORDER BY day) AS prev FROM m)
+SELECT team_id, day, mean,
+       CASE WHEN prev IS NULL THEN NULL WHEN mean > prev THEN 'up' WHEN mean < prev THEN 'down' ELSE 'flat' END AS direction
+FROM d WHERE k <= 10"""
+
+_PERIODS = """
+per AS (SELECT team_id, CAST(date_trunc('{unit}', day) AS DATE) AS p, count(*) AS n FROM messages GROUP BY ALL),
+last AS (SELECT team_id, max(p) AS last_p FROM per GROUP BY team_id),
+frame AS (
+  SELECT team_id, CAST(unnest(generate_series(last_p - INTERVAL {span}, last_p, INTERVAL {step})) AS DATE) AS p
+  FROM last
+)
+SELECT f.team_id, f.p AS {col}, CAST(coalesce(per.n, 0) AS BIGINT) AS total_msgs
+FROM frame f LEFT JOIN per ON per.team_id IS NOT DISTINCT FROM f.team_id AND per.p = f.p"""
+
+WEEKLY_MESSAGES_SQL = f"WITH {MESSAGES_CTE}," + _PERIODS.format(unit="week", span="56 DAY", step="7 DAY", col="week_start")
+MONTHLY_MESSAGES_SQL = f"WITH {MESSAGES_CTE}," + _PERIODS.format(unit="month", span="8 MONTH", step="1 MONTH", col="month_start")
+
+TIME_TO_RESPONSE_SQL = f"""WITH {MESSAGES_CTE},
+o AS (
+  SELECT channel_id, msg_id, ts, user_name,
+         lag(user_name) OVER (PARTITION BY channel_id ORDER BY ts, msg_id) AS prev_user
+  FROM messages
+),
+s AS (
+  SELECT *, CASE WHEN prev_user IS NULL OR prev_user <> user_name THEN ts END AS start_ts,
+            CASE WHEN prev_user IS NULL OR prev_user <> user_name THEN user_name END AS start_user
+  FROM o
+),
+n AS (
+  SELECT channel_id, msg_id, ts,
+    first_value(start_ts IGNORE NULLS) OVER w AS next_ts,
+    first_value(start_user IGNORE NULLS) OVER w AS next_user
+  FROM s
+  WINDOW w AS (PARTITION BY channel_id ORDER BY ts, msg_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT channel_id, msg_id,
+  CASE WHEN epoch_us(next_ts) - epoch_us(ts) <= 86400000000 THEN (epoch_us(next_ts) - epoch_us(ts)) / 1e6 END AS response_s,
+  CASE WHEN epoch_us(next_ts) - epoch_us(ts) <= 86400000000 THEN next_user END AS responder
+FROM n"""
+
+CHANNEL_RESPONSE_SUMMARY_SQL = f"""WITH r AS ({TIME_TO_RESPONSE_SQL}),
+m AS ({FEED_MESSAGES_SQL})
+SELECT m.channel_id, m.day, count(*) AS messages, count(r.response_s) AS answered,
+       count(*) FILTER (WHERE r.response_s <= 300) AS quick, avg(r.response_s) AS mean_response_s
+FROM m JOIN r USING (channel_id, msg_id) GROUP BY m.channel_id, m.day"""
+
+ARTEFACT_GALLERY_SQL = f"""WITH {MESSAGES_CTE},
+items AS (
+  SELECT channel_id, msg_id, ts, user_name,
+    list_concat(
+      coalesce(list_transform(files, lambda f: {{'kind': f.kind, 'name': f.name}}), []),
+      list_transform(regexp_extract_all(coalesce(text, ''), 'https?://[^\\s\\p{{Z}}\\x{{0B}}\\x{{1C}}-\\x{{1F}}\\x{{85}}>|]+'),
+                     lambda u: {{'kind': 'link', 'name': u}})) AS arts
+  FROM messages
+)
+SELECT channel_id, msg_id, CAST(generate_subscripts(arts, 1) AS INTEGER) AS ordinal, ts, user_name,
+       unnest(arts).kind AS kind, unnest(arts).name AS name
+FROM items"""
+
+
+SCORED_MESSAGES_SQL = f"""WITH {SCORED_CTE}
+SELECT channel_id, msg_id, ts, day, team_id, user_name, text, score FROM scored"""
+
+
+def _windows_sql(length_s: int, slide_s: int, select: str, group: str = "") -> str:
+    """Sliding (or, with length == slide, tumbling) event-time windows over all messages."""
+    copies = length_s // slide_s
+    return f"""WITH {MESSAGES_CTE},
+w AS (
+  SELECT *, make_timestamp((CAST(floor(epoch_us(ts) / {slide_s * 1_000_000}) AS BIGINT) - k)
+                           * {slide_s * 1_000_000}) AS window_start
+  FROM messages, range(0, {copies}) t(k)
+)
+SELECT window_start, window_start + INTERVAL {length_s} SECOND AS window_end, {select}
+FROM w GROUP BY window_start{group}"""
+
+
+STREAM_ACTIVITY_SQL = _windows_sql(
+    15, 15, "count(*) AS messages, count(DISTINCT user_name) AS users, max(ts) AS latest_ts"
+)
+SLIDING_MESSAGE_COUNT_SQL = _windows_sql(20, 10, "count(*) AS messages")
+SLIDING_USER_COUNTS_SQL = _windows_sql(20, 10, "user_name, count(*) AS messages", ", user_name")
+SLIDING_ACTIVE_USERS_SQL = _windows_sql(20, 10, "count(DISTINCT user_name) AS users")
+SLIDING_LATEST_TIME_SQL = _windows_sql(20, 10, "max(ts) AS latest_ts")
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -212,4 +456,39 @@ REFERENCE_SQL: dict[str, str] = {
     "reaction_counts": REACTION_COUNTS_SQL,
     "arrival_lateness": ARRIVAL_LATENESS_SQL,
     "lexicon_load": LEXICON_LOAD_SQL,
+    "ingest_json": INGEST_JSON_SQL,
+    "ingest_envelope": INGEST_ENVELOPE_SQL,
+    "ingest_key_value": INGEST_KEY_VALUE_SQL,
+    "ingest_quality_report": INGEST_QUALITY_REPORT_SQL,
+    "message_day_key": MESSAGE_DAY_KEY_SQL,
+    "channel_daily_kpis": CHANNEL_DAILY_KPIS_SQL,
+    "weekly_active_users": WEEKLY_ACTIVE_USERS_SQL,
+    "activity_metrics_union": ACTIVITY_METRICS_UNION_SQL,
+    "unknown_terms": UNKNOWN_TERMS_SQL,
+    "learn_lexicon": LEARN_LEXICON_SQL,
+    "merge_learned_lexicon": MERGE_LEARNED_LEXICON_SQL,
+    "lexicon_coverage": LEXICON_COVERAGE_SQL,
+    "day_over_day": DAY_OVER_DAY_SQL,
+    "latest_day_summary": LATEST_DAY_SUMMARY_SQL,
+    "week_vs_week_series": WEEK_VS_WEEK_SERIES_SQL,
+    "week_over_week_users": WEEK_OVER_WEEK_USERS_SQL,
+    "sentiment_mtd_avg": SENTIMENT_MTD_AVG_SQL,
+    "sentiment_wtd_avg": SENTIMENT_WTD_AVG_SQL,
+    "last_n_days": LAST_N_DAYS_SQL,
+    "sentiment_trend": SENTIMENT_TREND_SQL,
+    "weekly_messages": WEEKLY_MESSAGES_SQL,
+    "monthly_messages": MONTHLY_MESSAGES_SQL,
+    "time_to_response": TIME_TO_RESPONSE_SQL,
+    "channel_response_summary": CHANNEL_RESPONSE_SUMMARY_SQL,
+    "artefact_gallery": ARTEFACT_GALLERY_SQL,
+    # The streams replay the whole table: every message is on time for its windows.
+    "sentiment_stream_job": SCORED_MESSAGES_SQL,
+    "daily_kpi_stream_job": DAILY_KPIS_SQL,
+    "learned_lexicon_stream_job": MERGE_LEARNED_LEXICON_SQL,
+    "stream_activity": STREAM_ACTIVITY_SQL,
+    "activity_stream_job": STREAM_ACTIVITY_SQL,
+    "sliding_message_count": SLIDING_MESSAGE_COUNT_SQL,
+    "sliding_user_counts": SLIDING_USER_COUNTS_SQL,
+    "sliding_active_users": SLIDING_ACTIVE_USERS_SQL,
+    "sliding_latest_time": SLIDING_LATEST_TIME_SQL,
 }
