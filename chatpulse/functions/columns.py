@@ -86,8 +86,9 @@ def parse_kpi_time(text: Column) -> Column:
 
 
 def parse_int_text(text: Column) -> Column:
-    """A stored number: white space trimmed, read as an integer, else null."""
-    return strip_ws(text).try_cast("bigint")
+    """A stored number: white space trimmed, read as an integer (optional sign), else null."""
+    trimmed = strip_ws(text)
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
 
 
 def b64(text: Column) -> Column:

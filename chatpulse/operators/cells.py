@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -57,7 +56,7 @@ _CELLSET_SCHEMA = StructType(
                                 StructType(
                                     [
                                         StructField("column", StringType()),
-                                        StructField("timestamp", LongType()),
+                                        StructField("timestamp", StringType()),
                                         StructField("$", StringType()),
                                     ]
                                 )
@@ -260,7 +259,9 @@ def cellset_import(docs: DataFrame, body_col: str = "body") -> DataFrame:
     decoded = cells.select(
         unb64_text(F.col("k")).alias("row_key"),
         unb64_text(F.col("c.column")).alias("_column"),
-        F.col("c.timestamp").alias("version"),
+        F.when(F.col("c.timestamp").rlike(r"^-?[0-9]+$"), F.col("c.timestamp").try_cast("bigint")).alias(
+            "version"
+        ),
         unb64_text(F.col("c.$")).alias("value"),
     ).where(
         F.col("row_key").isNotNull() & F.col("_column").isNotNull() & F.col("value").isNotNull()

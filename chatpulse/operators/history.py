@@ -8,54 +8,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from chatpulse.functions.columns import msg_id_from_epoch, ts_from_msg_id, utc_day
 from chatpulse.functions.joins import broadcast_if_small
 
 MEMBERS_BROADCAST_ROWS = 1_000_000
 
+# Leaves are read as text so that one odd value (a quoted count, a numeric flag) never makes a
+# whole page unreadable; reactions are parsed on their own.
 _PAGE_SCHEMA = StructType(
     [
-        StructField("ok", BooleanType()),
+        StructField("ok", StringType()),
         StructField(
             "messages",
             ArrayType(
                 StructType(
                     [
-                        StructField("type", StringType()),
-                        StructField("subtype", StringType()),
-                        StructField("user", StringType()),
-                        StructField("username", StringType()),
-                        StructField("bot_id", StringType()),
-                        StructField("text", StringType()),
-                        StructField("ts", StringType()),
-                        StructField(
-                            "reactions",
-                            ArrayType(
-                                StructType(
-                                    [
-                                        StructField("name", StringType()),
-                                        StructField("count", IntegerType()),
-                                    ]
-                                )
-                            ),
-                        ),
+                        StructField(name, StringType())
+                        for name in ("type", "subtype", "user", "username", "bot_id", "text", "ts", "reactions")
                     ]
                 )
             ),
         ),
-        StructField("has_more", BooleanType()),
+        StructField("has_more", StringType()),
         StructField("_corrupt_record", StringType()),
     ]
 )
+_REACTIONS = ArrayType(
+    StructType([StructField("name", StringType()), StructField("count", StringType())])
+)
 
 HISTORY_COLUMNS = ["channel_id", "ts", "type", "subtype", "user", "bot_name", "text", "reactions_total"]
 
@@ -80,9 +62,12 @@ def history_messages(pages: DataFrame) -> DataFrame:
         F.col("m.username").alias("bot_name"),
         F.col("m.text").alias("text"),
         F.aggregate(
-            F.coalesce(F.col("m.reactions"), F.array().cast("array<struct<name:string,count:int>>")),
+            F.coalesce(
+                F.from_json(F.col("m.reactions"), _REACTIONS),
+                F.array().cast("array<struct<name:string,count:string>>"),
+            ),
             F.lit(0).cast("bigint"),
-            lambda acc, r: acc + F.coalesce(r["count"], F.lit(0)).cast("bigint"),
+            lambda acc, r: acc + F.coalesce(r["count"].try_cast("bigint"), F.lit(0)),
         ).alias("reactions_total"),
     )
     w = Window.partitionBy("channel_id", "ts").orderBy(F.desc("fetched_at"), F.desc("page_id"))
