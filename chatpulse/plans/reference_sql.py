@@ -441,6 +441,278 @@ SLIDING_USER_COUNTS_SQL = _windows_sql(20, 10, "user_name, count(*) AS messages"
 SLIDING_ACTIVE_USERS_SQL = _windows_sql(20, 10, "count(DISTINCT user_name) AS users")
 SLIDING_LATEST_TIME_SQL = _windows_sql(20, 10, "max(ts) AS latest_ts")
 
+
+_SHORTCODE = r":[a-z0-9_+\-]+:"
+
+# Each message with its score when shortcodes are looked up whole (falling back to the word rule).
+EMOJI_SCORED_CTE = (
+    MESSAGES_CTE
+    + ","
+    + LEXICON_CTE
+    + f""",
+etoks AS (
+  SELECT channel_id, msg_id,
+    unnest(string_split_regex(regexp_replace(coalesce(text, ''), '{_SHORTCODE}', ' \\0 ', 'g'), '{_WS}+')) AS token
+  FROM messages
+),
+escores AS (
+  SELECT e.channel_id, e.msg_id, coalesce(sc.score, w.score) AS score
+  FROM etoks e
+  LEFT JOIN lexicon sc ON sc.term = e.token AND regexp_full_match(e.token, '{_SHORTCODE}')
+  LEFT JOIN lexicon w ON w.term = lower(regexp_replace(e.token, '[^A-Za-z]', '', 'g'))
+  WHERE e.token <> ''
+),
+emoji_scored AS (
+  SELECT m.*, CAST(coalesce(s.score, 0) AS BIGINT) AS score
+  FROM messages m LEFT JOIN (
+    SELECT channel_id, msg_id, sum(score) AS score FROM escores GROUP BY ALL) s
+  USING (channel_id, msg_id)
+)"""
+)
+
+SENTIMENT_SCORE_EMOJI_SQL = f"""WITH {EMOJI_SCORED_CTE}
+SELECT channel_id, msg_id, score FROM emoji_scored"""
+
+IMPORTANT_MESSAGES_SQL = f"""WITH r AS ({TIME_TO_RESPONSE_SQL}),
+{EMOJI_SCORED_CTE},
+imp AS (
+  SELECT e.channel_id, e.day, e.msg_id, e.user_name, e.ts,
+    CAST(2 * coalesce(list_sum(list_transform(e.reactions, lambda x: coalesce(x.count, 0))), 0)
+         + abs(e.score) + CASE WHEN r.response_s <= 300 THEN 3 ELSE 0 END AS BIGINT) AS importance
+  FROM emoji_scored e JOIN r USING (channel_id, msg_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, day ORDER BY importance DESC, ts, msg_id) AS rank
+  FROM imp
+)
+SELECT channel_id, day, CAST(rank AS INTEGER) AS rank, msg_id, user_name, importance
+FROM ranked WHERE rank <= 5"""
+
+MESSAGE_TIMELINE_SQL = f"""WITH {EMOJI_SCORED_CTE}
+SELECT channel_id, msg_id, day,
+  CAST(row_number() OVER (PARTITION BY channel_id, day ORDER BY ts, msg_id) AS INTEGER) AS seq,
+  strftime(ts, '%H:%M') AS hhmm,
+  CASE WHEN day = DATE '2024-03-31' THEN 'Today'
+       WHEN day = DATE '2024-03-30' THEN 'Yesterday'
+       ELSE strftime(day, '%Y-%m-%d') END AS day_label,
+  CASE WHEN coalesce(ends_with(regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g'), 'has joined the channel'), false) THEN 'info'
+       WHEN score < 0 THEN 'down' ELSE 'up' END AS badge,
+  user_name, score
+FROM emoji_scored WHERE day <= DATE '2024-03-31'"""
+
+HISTORY_CTE = """
+hpages AS (
+  SELECT page_id, channel_id, fetched_at, payload FROM history_pages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.messages') = 'ARRAY'
+),
+hmsgs AS (
+  SELECT page_id, channel_id, fetched_at, unnest(json_extract(payload, '$.messages[*]')) AS m FROM hpages
+),
+hflat AS (
+  SELECT page_id, fetched_at, channel_id,
+    json_extract_string(m, '$.ts') AS ts, json_extract_string(m, '$.type') AS type,
+    json_extract_string(m, '$.subtype') AS subtype, json_extract_string(m, '$.user') AS "user",
+    json_extract_string(m, '$.username') AS bot_name, json_extract_string(m, '$.text') AS text,
+    CAST(coalesce(list_sum(list_transform(json_extract_string(m, '$.reactions[*].count'),
+                                          lambda x: TRY_CAST(x AS BIGINT))), 0) AS BIGINT) AS reactions_total
+  FROM hmsgs
+),
+history AS (
+  SELECT * EXCLUDE (rn, page_id, fetched_at) FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_id, ts ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM hflat) WHERE rn = 1
+),
+named AS (
+  SELECT h.channel_id,
+    CASE WHEN regexp_full_match(h.ts, '[0-9]+(\\.[0-9]{1,6})?')
+         THEN regexp_extract(h.ts, '^([0-9]+)', 1) || '.' || rpad(regexp_extract(h.ts, '\\.([0-9]+)$', 1), 6, '0') END AS msg_id,
+    h."user" AS user_id, coalesce(mb.user_name, h.bot_name, h."user") AS user_name,
+    (h."user" IS NULL AND h.bot_name IS NOT NULL) OR coalesce(mb.is_bot, false) AS is_bot,
+    h.text
+  FROM history h LEFT JOIN members mb ON mb.user_id = h."user"
+),
+named_ts AS (
+  SELECT *, make_timestamp(try_cast(replace(msg_id, '.', '') AS BIGINT)) AS ts_utc FROM named
+)"""
+
+HISTORY_MESSAGES_SQL = f"""WITH {HISTORY_CTE}
+SELECT channel_id, ts, type, subtype, "user", bot_name, text, reactions_total FROM history"""
+
+HISTORY_NAMED_MESSAGES_SQL = f"""WITH {HISTORY_CTE}
+SELECT channel_id, msg_id, ts_utc, user_id, user_name, is_bot, text FROM named_ts"""
+
+HISTORY_FEED_RECONCILE_SQL = f"""WITH {HISTORY_CTE}, {MESSAGES_CTE},
+h AS (SELECT DISTINCT channel_id, msg_id FROM named_ts WHERE msg_id IS NOT NULL),
+span AS (SELECT channel_id, min(ts_utc) AS lo, max(ts_utc) AS hi FROM named_ts WHERE msg_id IS NOT NULL GROUP BY channel_id),
+f AS (SELECT m.channel_id, m.msg_id FROM messages m JOIN span s USING (channel_id) WHERE m.ts BETWEEN s.lo AND s.hi)
+SELECT coalesce(h.channel_id, f.channel_id) AS channel_id, coalesce(h.msg_id, f.msg_id) AS msg_id,
+       CASE WHEN f.msg_id IS NULL THEN 'history_only' ELSE 'feed_only' END AS side
+FROM h FULL OUTER JOIN f ON h.channel_id = f.channel_id AND h.msg_id = f.msg_id
+WHERE h.msg_id IS NULL OR f.msg_id IS NULL"""
+
+HISTORY_BACKFILL_JOB_SQL = f"""WITH {HISTORY_CTE}, {MESSAGES_CTE}
+SELECT n.channel_id, n.msg_id, n.ts_utc AS ts, n.user_id, n.user_name, n.text
+FROM named_ts n WHERE n.msg_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.channel_id = n.channel_id AND m.msg_id = n.msg_id)"""
+
+MESSAGE_ARCHIVE_JOB_SQL = f"""WITH {HISTORY_CTE}, {MESSAGES_CTE},
+rows AS (
+  SELECT channel_id, msg_id, ts, day, team_id, user_id, user_name, text, 'feed' AS source, 0 AS pri FROM messages
+  UNION ALL
+  SELECT channel_id, msg_id, ts_utc, CAST(ts_utc AS DATE), NULL, user_id, user_name, text, 'history', 1
+  FROM named_ts WHERE msg_id IS NOT NULL
+)
+SELECT channel_id, msg_id, ts, day, team_id, user_id, user_name, text, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, msg_id ORDER BY pri) AS rn FROM rows) WHERE rn = 1"""
+
+CELL_SCAN_CTE = """
+scan_lines AS (SELECT row_key, unnest(string_split(cells, chr(10))) AS line FROM kpi_scan),
+scan_ok AS (
+  SELECT row_key, line FROM scan_lines
+  WHERE regexp_matches(line, '\\S') AND json_valid(line) AND json_type(line) = 'OBJECT'
+),
+scan_cells AS (
+  SELECT row_key, json_extract_string(line, '$.columnFamily') AS family,
+         json_extract_string(line, '$.qualifier') AS qualifier,
+         json_extract_string(line, '$.timestamp') AS ts_text, json_extract_string(line, '$.value') AS value
+  FROM scan_ok
+),
+cells AS (
+  SELECT row_key, family, qualifier, TRY_CAST(ts_text AS BIGINT) AS version, max(value) AS value
+  FROM scan_cells WHERE regexp_full_match(ts_text, '-?[0-9]+') AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+)"""
+
+CELL_SCAN_SQL = f"""WITH {CELL_SCAN_CTE}
+SELECT row_key, family, qualifier, version, value FROM cells"""
+
+
+def _to_daily(cells_relation: str) -> str:
+    return f"""
+keyed AS (
+  SELECT regexp_extract(row_key, '^(.*)/([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})$', ['t', 'y', 'm', 'd']) AS p,
+         regexp_matches(row_key, '/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AS padded,
+         row_key, qualifier, version, value
+  FROM {cells_relation} WHERE family = 'tsa' AND regexp_matches(row_key, '^(.*)/([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})$')
+),
+dated AS (
+  SELECT p.t AS team_id, TRY_CAST(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) AS day,
+         qualifier, version, padded, value
+  FROM keyed
+),
+newest AS (
+  SELECT team_id, day, qualifier, arg_max(value, (version, padded, value)) AS value
+  FROM dated WHERE day IS NOT NULL GROUP BY ALL
+),
+wide AS (
+  SELECT team_id, day,
+    max(value) FILTER (WHERE qualifier = 'totalMsgs') AS m,
+    max(value) FILTER (WHERE qualifier = 'uniqueUsers') AS u,
+    max(value) FILTER (WHERE qualifier = 'totalSentiment') AS s,
+    max(value) FILTER (WHERE qualifier = 'latestTimestamp') AS t
+  FROM newest GROUP BY ALL
+),
+parsed AS (
+  SELECT team_id, day,
+    CASE WHEN regexp_full_match(regexp_replace(m, '^{_WS}+|{_WS}+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(m, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) END AS total_msgs,
+    CASE WHEN regexp_full_match(regexp_replace(u, '^{_WS}+|{_WS}+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(u, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) END AS unique_users,
+    CASE WHEN regexp_full_match(regexp_replace(s, '^{_WS}+|{_WS}+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(s, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) END AS total_sentiment,
+    CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{3}}Z')
+         THEN try_strptime(regexp_replace(t, '^(.{{19}}):([0-9]{{3}})Z$', '\\1.\\2'), '%Y-%m-%dT%H:%M:%S.%g') END AS latest_ts
+  FROM wide
+)"""
+
+
+CELLS_TO_DAILY_SQL = f"""WITH {CELL_SCAN_CTE}, {_to_daily("cells")}
+SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM parsed"""
+
+_B64 = "regexp_full_match({x}, '[A-Za-z0-9+/]*={{0,2}}') AND length({x}) % 4 = 0"
+
+CELLSET_IMPORT_CTE = f"""
+cs_docs AS (SELECT body FROM cellset_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+cs_rows AS (SELECT unnest(json_extract(body, '$.Row[*]')) AS r FROM cs_docs),
+cs_cells AS (SELECT json_extract_string(r, '$.key') AS k, unnest(json_extract(r, '$.Cell[*]')) AS c FROM cs_rows),
+cs_raw AS (
+  SELECT k, json_extract_string(c, '$.column') AS col, json_extract_string(c, '$.timestamp') AS ts_text,
+         json_extract_string(c, '$."$"') AS v
+  FROM cs_cells
+),
+cs_dec AS (
+  SELECT CASE WHEN {_B64.format(x="k")} THEN TRY(decode(from_base64(k))) END AS row_key,
+         CASE WHEN {_B64.format(x="col")} THEN TRY(decode(from_base64(col))) END AS column_text,
+         CASE WHEN regexp_full_match(ts_text, '-?[0-9]+') THEN TRY_CAST(ts_text AS BIGINT) END AS version,
+         CASE WHEN {_B64.format(x="v")} THEN TRY(decode(from_base64(v))) END AS value
+  FROM cs_raw
+),
+imported AS (
+  SELECT DISTINCT row_key,
+    CASE WHEN strpos(column_text, ':') > 0 THEN split_part(column_text, ':', 1) END AS family,
+    CASE WHEN strpos(column_text, ':') > 0 THEN substr(column_text, strpos(column_text, ':') + 1) ELSE column_text END AS qualifier,
+    version, value
+  FROM cs_dec WHERE row_key IS NOT NULL AND column_text IS NOT NULL AND value IS NOT NULL
+)"""
+
+CELLSET_IMPORT_SQL = f"""WITH {CELLSET_IMPORT_CTE}
+SELECT row_key, family, qualifier, version, value FROM imported"""
+
+CELLSET_DAILY_SQL = f"""WITH {CELLSET_IMPORT_CTE}, {_to_daily("imported")}
+SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM parsed"""
+
+LANDING_CTE = """
+lparsed AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN json_valid('[' || line || ']') AND json_type('[' || line || ']') = 'ARRAY'
+              AND len(json_extract('[' || line || ']', '$[*]')) = json_array_length('[' || line || ']')
+         THEN json_extract('[' || line || ']', '$[*]') END AS objs
+  FROM landing_lines
+),
+lobjs AS (
+  SELECT file_name, line_no, CAST(generate_subscripts(objs, 1) AS INTEGER) AS position, unnest(objs) AS obj
+  FROM lparsed WHERE objs IS NOT NULL AND list_bool_and(list_transform(objs, lambda o: json_type(o) = 'OBJECT'))
+)"""
+
+EXTRACT_JSON_FIELD_SQL = f"""WITH {LANDING_CTE}
+SELECT file_name, line_no, position,
+  CASE WHEN json_type(obj, '$.text') = 'VARCHAR' THEN json_extract_string(obj, '$.text')
+       WHEN json_type(obj, '$.text') = 'NULL' THEN NULL
+       ELSE CAST(json_extract(obj, '$.text') AS VARCHAR) END AS value
+FROM lobjs WHERE json_exists(obj, '$.text')"""
+
+RECORD_MATCH_COUNTS_SQL = f"""WITH {LANDING_CTE},
+per_file AS (SELECT file_name, count(*) AS lines FROM landing_lines GROUP BY file_name),
+objs AS (SELECT file_name, count(*) AS objects, count(*) FILTER (WHERE json_exists(obj, '$.text')) AS matches
+         FROM lobjs GROUP BY file_name)
+SELECT p.file_name, p.lines, CAST(coalesce(o.objects, 0) AS BIGINT) AS objects,
+       CAST(coalesce(o.matches, 0) AS BIGINT) AS matches
+FROM per_file p LEFT JOIN objs o USING (file_name)"""
+
+LANDING_FOLDER_STREAM_SQL = f"""WITH {LANDING_CTE},
+typed AS (
+  SELECT file_name, line_no, position, json_extract_string(obj, '$.channel') AS channel_name,
+    json_extract_string(obj, '$.ts') AS raw_ts, json_extract_string(obj, '$.user') AS user_name,
+    json_extract_string(obj, '$.text') AS text
+  FROM lobjs
+),
+ided AS (
+  SELECT *, CASE WHEN regexp_full_match(raw_ts, '[0-9]+(\\.[0-9]{{1,6}})?')
+         THEN regexp_extract(raw_ts, '^([0-9]+)', 1) || '.' || rpad(regexp_extract(raw_ts, '\\.([0-9]+)$', 1), 6, '0') END AS msg_id
+  FROM typed
+),
+ok AS (
+  SELECT *, make_timestamp(try_cast(replace(msg_id, '.', '') AS BIGINT)) AS ts FROM ided
+  WHERE msg_id IS NOT NULL AND user_name IS NOT NULL AND user_name <> ''
+)
+SELECT channel_name, msg_id, ts, CAST(ts AS DATE) AS day, user_name, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_name, msg_id ORDER BY file_name, line_no, position) AS rn FROM ok
+) WHERE rn = 1"""
+
+LEARNED_LEXICON_STORE_SQL = f"""WITH m AS ({MERGE_LEARNED_LEXICON_SQL})
+SELECT term, score_sum, occurrences FROM m"""
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -481,6 +753,23 @@ REFERENCE_SQL: dict[str, str] = {
     "time_to_response": TIME_TO_RESPONSE_SQL,
     "channel_response_summary": CHANNEL_RESPONSE_SUMMARY_SQL,
     "artefact_gallery": ARTEFACT_GALLERY_SQL,
+    "sentiment_score_emoji": SENTIMENT_SCORE_EMOJI_SQL,
+    "important_messages": IMPORTANT_MESSAGES_SQL,
+    "message_timeline": MESSAGE_TIMELINE_SQL,
+    "history_messages": HISTORY_MESSAGES_SQL,
+    "history_named_messages": HISTORY_NAMED_MESSAGES_SQL,
+    "history_feed_reconcile": HISTORY_FEED_RECONCILE_SQL,
+    "history_backfill_job": HISTORY_BACKFILL_JOB_SQL,
+    "message_archive_job": MESSAGE_ARCHIVE_JOB_SQL,
+    "cell_scan": CELL_SCAN_SQL,
+    "cells_to_daily": CELLS_TO_DAILY_SQL,
+    "cellset_import": CELLSET_IMPORT_SQL,
+    "cellset_daily": CELLSET_DAILY_SQL,
+    "extract_json_field": EXTRACT_JSON_FIELD_SQL,
+    "record_match_counts": RECORD_MATCH_COUNTS_SQL,
+    "landing_folder_stream": LANDING_FOLDER_STREAM_SQL,
+    "learned_lexicon_store": LEARNED_LEXICON_STORE_SQL,
+    "daily_kpi_merge": DAILY_KPIS_SQL,
     # The streams replay the whole table: every message is on time for its windows.
     "sentiment_stream_job": SCORED_MESSAGES_SQL,
     "daily_kpi_stream_job": DAILY_KPIS_SQL,
