@@ -613,7 +613,7 @@ wide AS (
     max(value) FILTER (WHERE qualifier = 'latestTimestamp') AS t
   FROM newest GROUP BY ALL
 ),
-parsed AS (
+stored_daily AS (
   SELECT team_id, day,
     CASE WHEN regexp_full_match(regexp_replace(m, '^{_WS}+|{_WS}+$', '', 'g'), '[+-]?[0-9]+')
          THEN TRY_CAST(regexp_replace(m, '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) END AS total_msgs,
@@ -628,7 +628,7 @@ parsed AS (
 
 
 CELLS_TO_DAILY_SQL = f"""WITH {CELL_SCAN_CTE}, {_to_daily("cells")}
-SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM parsed"""
+SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM stored_daily"""
 
 _B64 = "regexp_full_match({x}, '[A-Za-z0-9+/]*={{0,2}}') AND length({x}) % 4 = 0"
 
@@ -660,7 +660,7 @@ CELLSET_IMPORT_SQL = f"""WITH {CELLSET_IMPORT_CTE}
 SELECT row_key, family, qualifier, version, value FROM imported"""
 
 CELLSET_DAILY_SQL = f"""WITH {CELLSET_IMPORT_CTE}, {_to_daily("imported")}
-SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM parsed"""
+SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM stored_daily"""
 
 LANDING_CTE = """
 lparsed AS (
@@ -713,6 +713,84 @@ SELECT channel_name, msg_id, ts, CAST(ts AS DATE) AS day, user_name, text FROM (
 LEARNED_LEXICON_STORE_SQL = f"""WITH m AS ({MERGE_LEARNED_LEXICON_SQL})
 SELECT term, score_sum, occurrences FROM m"""
 
+
+UPSERT_CTE = f"""{CELL_SCAN_CTE},
+puts AS (
+  SELECT put_id, row_key, split_part("column", ':', 1) AS family,
+         substr("column", strpos("column", ':') + 1) AS qualifier, version, value
+  FROM kpi_puts WHERE strpos("column", ':') > 0
+),
+both_cells AS (
+  SELECT row_key, family, qualifier, version, value, 0 AS is_put, CAST(NULL AS BIGINT) AS put_id FROM cells
+  UNION ALL SELECT row_key, family, qualifier, version, value, 1, put_id FROM puts
+),
+upserted AS (
+  SELECT row_key, family, qualifier, version, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                                 ORDER BY version DESC, is_put DESC, put_id DESC NULLS LAST) AS rn
+    FROM both_cells) WHERE rn = 1
+)"""
+
+CELL_UPSERT_SQL = f"""WITH {UPSERT_CTE}
+SELECT row_key, family, qualifier, version, value FROM upserted"""
+
+KPI_STORE_SYNC_JOB_SQL = f"""WITH {UPSERT_CTE}, {_to_daily("upserted")}
+SELECT team_id, day, total_msgs, unique_users, total_sentiment, latest_ts FROM stored_daily"""
+
+DAILY_KPI_RECONCILE_SQL = f"""WITH {CELL_SCAN_CTE}, {_to_daily("cells")}, {SCORED_CTE},
+computed AS (
+  SELECT team_id, day, count(*) AS total_msgs, count(DISTINCT user_name) AS unique_users,
+         CAST(sum(score) AS BIGINT) AS total_sentiment
+  FROM scored GROUP BY team_id, day
+),
+pairs AS (
+  SELECT coalesce(s.team_id, c.team_id) AS team_id, coalesce(s.day, c.day) AS day,
+         s.day IS NOT NULL AS has_s, c.day IS NOT NULL AS has_c,
+         s.total_msgs AS s_m, c.total_msgs AS c_m, s.unique_users AS s_u, c.unique_users AS c_u,
+         s.total_sentiment AS s_s, c.total_sentiment AS c_s
+  FROM stored_daily s FULL OUTER JOIN computed c
+    ON s.team_id IS NOT DISTINCT FROM c.team_id AND s.day = c.day
+),
+long AS (
+  SELECT team_id, day, has_s, has_c, 'total_msgs' AS metric, s_m AS stored, c_m AS computed FROM pairs
+  UNION ALL SELECT team_id, day, has_s, has_c, 'unique_users', s_u, c_u FROM pairs
+  UNION ALL SELECT team_id, day, has_s, has_c, 'total_sentiment', s_s, c_s FROM pairs
+)
+SELECT team_id, day, metric, stored, computed FROM long
+WHERE NOT has_s OR NOT has_c OR stored IS DISTINCT FROM computed"""
+
+DASHBOARD_REPORT_JOB_SQL = f"""WITH {CELLSET_IMPORT_CTE}, {_to_daily("imported")},
+series AS (SELECT * FROM stored_daily WHERE total_msgs IS NOT NULL AND unique_users IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY day DESC) AS k,
+         lag(total_msgs) OVER (PARTITION BY team_id ORDER BY day) AS prev_msgs
+  FROM series
+),
+w AS (
+  SELECT team_id, CAST(sum(unique_users) FILTER (WHERE k <= 7) AS BIGINT) AS this_week,
+         CAST(sum(unique_users) FILTER (WHERE k > 7 AND k <= 14) AS BIGINT) AS last_week
+  FROM r GROUP BY team_id
+),
+wc AS (SELECT *, CAST(round(CASE WHEN last_week <> 0 THEN (this_week - last_week) * 100.0 / last_week END) AS BIGINT) AS change_pct FROM w)
+SELECT r.team_id, r.day, r.total_msgs, r.unique_users, strftime(r.latest_ts, '%d %b %Y, %-H:%M:%S') AS latest_text,
+       round(CASE WHEN r.prev_msgs <> 0 THEN (r.total_msgs - r.prev_msgs) * 100.0 / r.prev_msgs END, 1) AS dod_pct,
+       wc.this_week, wc.last_week, wc.change_pct,
+       CASE WHEN wc.change_pct IS NULL THEN NULL WHEN wc.change_pct > 0 THEN 'up' ELSE 'down' END AS arrow
+FROM r LEFT JOIN wc ON r.team_id IS NOT DISTINCT FROM wc.team_id WHERE r.k = 1"""
+
+LEARNED_TERM_CANDIDATES_SQL = f"""WITH m AS ({MERGE_LEARNED_LEXICON_SQL}),
+kept AS (SELECT * FROM m WHERE occurrences >= 5),
+pos AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, occurrences DESC, term) AS rank FROM kept),
+neg AS (SELECT *, row_number() OVER (ORDER BY mean_score ASC, occurrences DESC, term) AS rank FROM kept)
+SELECT 'positive' AS side, CAST(rank AS INTEGER) AS rank, term, mean_score, occurrences FROM pos WHERE rank <= 50
+UNION ALL
+SELECT 'negative', CAST(rank AS INTEGER), term, mean_score, occurrences FROM neg WHERE rank <= 50"""
+
+SCORED_MESSAGE_SINK_SQL = f"""WITH {SCORED_CTE}
+SELECT channel_id || '/' || msg_id AS row_key, 'sa' AS family, 'message' AS qualifier, coalesce(text, '') AS value FROM scored
+UNION ALL SELECT channel_id || '/' || msg_id, 'sa', 'user', user_name FROM scored
+UNION ALL SELECT channel_id || '/' || msg_id, 'sa', 'score', CAST(score AS VARCHAR) FROM scored"""
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -770,6 +848,12 @@ REFERENCE_SQL: dict[str, str] = {
     "landing_folder_stream": LANDING_FOLDER_STREAM_SQL,
     "learned_lexicon_store": LEARNED_LEXICON_STORE_SQL,
     "daily_kpi_merge": DAILY_KPIS_SQL,
+    "cell_upsert": CELL_UPSERT_SQL,
+    "kpi_store_sync_job": KPI_STORE_SYNC_JOB_SQL,
+    "daily_kpi_reconcile": DAILY_KPI_RECONCILE_SQL,
+    "dashboard_report_job": DASHBOARD_REPORT_JOB_SQL,
+    "learned_term_candidates": LEARNED_TERM_CANDIDATES_SQL,
+    "scored_message_sink": SCORED_MESSAGE_SINK_SQL,
     # The streams replay the whole table: every message is on time for its windows.
     "sentiment_stream_job": SCORED_MESSAGES_SQL,
     "daily_kpi_stream_job": DAILY_KPIS_SQL,
