@@ -227,3 +227,18 @@ def daily_kpi_merge(
             F.greatest("latest_ts", "_t").alias("latest_ts"),
     )
     return merged
+
+
+def channel_heatmap(messages: DataFrame) -> DataFrame:
+    """Messages and distinct users per channel, UTC weekday (1 = Monday) and UTC hour.
+
+    The activity monitor's busiest-times view; one aggregate, combined map-side.
+    """
+    return messages.groupBy(
+        "channel_id",
+        ((F.dayofweek("day") + 5) % 7 + 1).cast("int").alias("weekday"),
+        F.hour("ts").cast("int").alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("user_name").alias("users"),
+    )

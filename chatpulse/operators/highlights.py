@@ -325,3 +325,25 @@ def message_clusters(messages: DataFrame, k: int = 8, seed: int = 7, features: i
     return model.transform(vec).select(
         "channel_id", "msg_id", F.col("cluster").cast("int").alias("cluster")
     )
+
+
+def reaction_leaders(messages: DataFrame, k: int = 10) -> DataFrame:
+    """Per team and Monday week, the k users whose messages gathered the most reactions.
+
+    Ties go to more messages, then to the smaller user name.  The ranking keeps k rows per team
+    and week before its final shuffle.
+    """
+    per_user = messages.groupBy(
+        "team_id", F.trunc("day", "week").alias("week_start"), "user_name"
+    ).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(_reaction_total(F.col("reactions"))).cast("bigint").alias("reactions"),
+    )
+    w = Window.partitionBy("team_id", "week_start").orderBy(
+        F.desc("reactions"), F.desc("messages"), F.asc("user_name")
+    )
+    return (
+        per_user.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("team_id", "week_start", "rank", "user_name", "reactions", "messages")
+    )

@@ -55,3 +55,7 @@ def team_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.weekly_active_users(messages(spark, tables_dir))
+
+
+def channel_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.channel_heatmap(messages(spark, tables_dir))

@@ -40,3 +40,7 @@ def artefact_gallery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     return highlights.message_clusters(messages(spark, tables_dir), k)
+
+
+def reaction_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return highlights.reaction_leaders(messages(spark, tables_dir), k)

@@ -791,6 +791,24 @@ SELECT channel_id || '/' || msg_id AS row_key, 'sa' AS family, 'message' AS qual
 UNION ALL SELECT channel_id || '/' || msg_id, 'sa', 'user', user_name FROM scored
 UNION ALL SELECT channel_id || '/' || msg_id, 'sa', 'score', CAST(score AS VARCHAR) FROM scored"""
 
+
+CHANNEL_HEATMAP_SQL = f"""WITH {MESSAGES_CTE}
+SELECT channel_id, CAST(isodow(day) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS messages, count(DISTINCT user_name) AS users
+FROM messages GROUP BY ALL"""
+
+REACTION_LEADERS_SQL = f"""WITH {MESSAGES_CTE},
+per_user AS (
+  SELECT team_id, CAST(date_trunc('week', day) AS DATE) AS week_start, user_name, count(*) AS messages,
+    CAST(sum(coalesce(list_sum(list_transform(reactions, lambda x: coalesce(x.count, 0))), 0)) AS BIGINT) AS reactions
+  FROM messages GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id, week_start ORDER BY reactions DESC, messages DESC, user_name) AS rank
+  FROM per_user
+)
+SELECT team_id, week_start, CAST(rank AS INTEGER) AS rank, user_name, reactions, messages FROM ranked WHERE rank <= 10"""
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -854,6 +872,8 @@ REFERENCE_SQL: dict[str, str] = {
     "dashboard_report_job": DASHBOARD_REPORT_JOB_SQL,
     "learned_term_candidates": LEARNED_TERM_CANDIDATES_SQL,
     "scored_message_sink": SCORED_MESSAGE_SINK_SQL,
+    "channel_heatmap": CHANNEL_HEATMAP_SQL,
+    "reaction_leaders": REACTION_LEADERS_SQL,
     # The streams replay the whole table: every message is on time for its windows.
     "sentiment_stream_job": SCORED_MESSAGES_SQL,
     "daily_kpi_stream_job": DAILY_KPIS_SQL,
