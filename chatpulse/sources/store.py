@@ -18,9 +18,15 @@ from chatpulse.sources.tables import LEARNED_SCHEMA
 
 
 def write_day_partitions(df: DataFrame, path: str, partition_cols=("day",)) -> None:
-    """Replace only the partitions present in `df`; the others stay as they are."""
+    """Replace only the partitions present in `df`; the others stay as they are.
+
+    Rows are rebalanced on the partition columns first, so each partition is written by a few
+    tasks instead of every task writing a small file into every partition; adaptive execution
+    splits an oversized partition and merges small ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from chatpulse.operators import activity, cells, ingest, landing, sentiment
 from chatpulse.session import run_folder, use_utc
 from chatpulse.sources.store import detach, read_or_empty, save_learned, write_day_partitions
-from chatpulse.sources.tables import FEED_SCHEMA, read_table
+from chatpulse.sources.tables import FEED_SCHEMA, read_table, spread_narrow_input
 from chatpulse.streaming.sources import feed_stream, landing_stream
 
 WATERMARK = "10 minutes"
@@ -91,7 +91,11 @@ def windowed_activity(
     aggregates) to the output columns.
     """
     use_utc(spark)
-    stream = feed_stream(spark, feed_folder, file_glob, max_files_per_trigger)
+    # Landed files are read one task per row group; spread the records so the parse runs on
+    # every core (a Kafka source would already arrive in many partitions).
+    stream = feed_stream(spark, feed_folder, file_glob, max_files_per_trigger).repartition(
+        spark.sparkContext.defaultParallelism
+    )
     msgs = (
         accepted_messages(stream)
         .withWatermark("ts", WATERMARK)
@@ -124,9 +128,11 @@ def windowed_activity(
     # End of input: the windows the watermark has not closed are computed once from the
     # de-duplicated messages and written beside the closed ones.
     batch = ingest.feed_messages(
-        spark.read.schema(FEED_SCHEMA)
-        .options(**({"pathGlobFilter": file_glob} if file_glob else {}))
-        .parquet(feed_folder)
+        spread_narrow_input(
+            spark.read.schema(FEED_SCHEMA)
+            .options(**({"pathGlobFilter": file_glob} if file_glob else {}))
+            .parquet(feed_folder)
+        )
     )
     open_rows = shape(batch)
     if watermark is not None:
@@ -298,7 +304,7 @@ def store_new_messages(
     (first by arrival), then against the rows earlier batches stored for the same days, scored,
     and written as (day, batch_id=N) partitions.  Replaying batch N rewrites the same partitions.
     """
-    checked = ingest.checked_records(batch).persist()
+    checked = ingest.checked_records(spread_narrow_input(batch)).persist()
     try:
         (
             checked.where(F.col("reason").isNotNull())
@@ -306,11 +312,14 @@ def store_new_messages(
             .write.mode("overwrite")
             .parquet(f"{root}/rejects/batch_id={batch_id}")
         )
-        accepted = ingest.first_delivery(checked.where(F.col("reason").isNull())).select(
-            *ingest.MESSAGE_COLUMNS
+        accepted = (
+            ingest.first_delivery(checked.where(F.col("reason").isNull()))
+            .select(*ingest.MESSAGE_COLUMNS)
+            .persist()
         )
         days = [r["day"] for r in accepted.select("day").distinct().collect()]
         if not days:
+            accepted.unpersist()
             return []
         schema = StructType(
             [StructField(c, t) for c, t in _scored_types()] + [StructField("batch_id", LongType())]
@@ -327,6 +336,7 @@ def store_new_messages(
             f"{root}/scored",
             ("day", "batch_id"),
         )
+        accepted.unpersist()
         return days
     finally:
         checked.unpersist()
@@ -471,7 +481,8 @@ def landing_folder_stream(spark: SparkSession, tables_dir: str, work: str | None
     cols = ["channel_name", "msg_id", "ts", "day", "user_name", "text"]
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        msgs = landing.first_landed(landing.landed_messages(landing.landed_objects(df)))
+        objects = landing.landed_objects(spread_narrow_input(df))
+        msgs = landing.first_landed(landing.landed_messages(objects))
         days = [r["day"] for r in msgs.select("day").distinct().collect()]
         if not days:
             return
