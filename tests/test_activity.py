@@ -69,7 +69,11 @@ def test_merge_equals_full_recompute(spark):
     pairs = old.select("team_id", "day", "user_name").distinct()
     merged = activity.daily_kpi_merge(stored, pairs, new)
     full = activity.daily_kpis(scored)
-    key = lambda df: sorted((tuple(r) for r in df.select("team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts").collect()), key=str)
+
+    def key(df):
+        cols = ["team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts"]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+
     assert key(merged) == key(full)
 
 

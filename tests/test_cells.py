@@ -42,7 +42,10 @@ def test_scan_upsert_pivot(spark):
     )
     once = cells.cell_upsert(scanned, puts)
     twice = cells.cell_upsert(once, puts)
-    as_set = lambda df: sorted(tuple(r) for r in df.collect())
+
+    def as_set(df):
+        return sorted(tuple(r) for r in df.collect())
+
     assert as_set(once) == as_set(twice)
     got = {(r["row_key"], r["qualifier"]): (r["version"], r["value"]) for r in once.collect()}
     assert got[("T1/2024-01-07", "totalMsgs")] == (20, "8")

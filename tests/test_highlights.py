@@ -103,5 +103,8 @@ def test_position_in_day_matches_row_number(spark):
     want = msgs.withColumn(
         "seq", F.row_number().over(Window.partitionBy("channel_id", "day").orderBy("ts", "msg_id"))
     )
-    key = lambda df: sorted(map(tuple, df.select("channel_id", "msg_id", "seq").collect()))
+
+    def key(df):
+        return sorted(map(tuple, df.select("channel_id", "msg_id", "seq").collect()))
+
     assert key(got) == key(want)

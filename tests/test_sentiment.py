@@ -90,7 +90,10 @@ def test_merge_is_associative(spark):
     c = spark.createDataFrame([("y", 2, 1), ("Z", 1, 1)], cols)
     left = sentiment.merge_learned_lexicon(sentiment.merge_learned_lexicon(a, b), c)
     right = sentiment.merge_learned_lexicon(a, sentiment.merge_learned_lexicon(b, c))
-    as_set = lambda df: sorted(tuple(r) for r in df.collect())
+
+    def as_set(df):
+        return sorted(tuple(r) for r in df.collect())
+
     assert as_set(left) == as_set(right)
     got = {r["term"]: (r["score_sum"], r["occurrences"], r["mean_score"]) for r in left.collect()}
     assert got["x"] == (4, 2, 2.0) and got["y"] == (0, 3, 0.0) and got["Z"] == (1, 1, 1.0)

@@ -39,7 +39,10 @@ def test_sliding_windows_on_time(spark, workdir):
     _land(spark, workdir + "/feed", [[flat(epoch(s), u, "x") for s, u in SIX]])
     counts = jobs.sliding_message_count(spark, workdir, work=workdir + "/w1", feed_folder=workdir + "/feed")
     users = jobs.sliding_active_users(spark, workdir, work=workdir + "/w2", feed_folder=workdir + "/feed")
-    start = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
+
+    def start(s):
+        return (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
+
     assert {r["window_start"]: r["messages"] for r in counts.collect()} == {
         start(-10): 3, start(0): 4, start(10): 3, start(20): 2}
     assert {r["window_start"]: r["users"] for r in users.collect()} == {
@@ -72,7 +75,10 @@ def test_sentiment_and_daily_streams_equal_batch(spark, workdir):
     batch = sentiment.score_messages(ingest.feed_messages(feed_all), lex)
 
     scored = jobs.sentiment_stream_job(spark, tables, work=workdir + "/s", feed_folder=workdir + "/feed")
-    key = lambda df: sorted((tuple(r) for r in df.select("channel_id", "msg_id", "score").collect()), key=repr)
+
+    def key(df):
+        return sorted((tuple(r) for r in df.select("channel_id", "msg_id", "score").collect()), key=repr)
+
     assert key(scored) == key(batch)
     rejects = spark.read.parquet(workdir + "/s/rejects").count()
     assert rejects == ingest.feed_rejects(feed_all).count() == 2
