@@ -71,3 +71,11 @@ def test_latest_day_summary_and_trend(spark):
     assert s["day"] == dt.date(2015, 12, 21) and s["latest_text"] == "21 Dec 2015, 9:05:30"
     trend = sorted(reports.sentiment_trend(_daily(spark, FIVE), n=3).collect(), key=lambda r: r["day"])
     assert [r["direction"] for r in trend] == ["down", "up", "up"]
+
+
+def test_dashboard_tiles(spark):
+    rows = FIVE + [(dt.date(2015, 12, 22), None, 4, 1)]  # a row with no message total is dropped
+    t = reports.dashboard_tiles(_daily(spark, rows)).collect()[0]
+    assert (t["day"], t["total_msgs"], t["unique_users"], t["dod_pct"]) == (dt.date(2015, 12, 21), 26, 3, 18.2)
+    assert (t["this_week"], t["last_week"], t["change_pct"], t["arrow"]) == (22, None, None, None)
+    assert t["latest_text"] == "21 Dec 2015, 9:05:30"
