@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from chatpulse.functions.columns import msg_id_from_epoch, ts_from_msg_id, utc_day
 from chatpulse.functions.joins import broadcast_if_small
+from chatpulse.sources.store import detach
 
 MEMBERS_BROADCAST_ROWS = 1_000_000
 
@@ -110,7 +111,12 @@ def history_named_messages(history: DataFrame, members: DataFrame) -> DataFrame:
 
 def history_feed_reconcile(named: DataFrame, feed_messages: DataFrame) -> DataFrame:
     """Keys present on only one side, within each history channel's covered span."""
-    hist = named.where(F.col("msg_id").isNotNull()).select("channel_id", "msg_id", F.col("ts_utc").alias("ts"))
+    # The history keys feed both the per-channel span and the comparison; materialise them once.
+    hist = detach(
+        named.where(F.col("msg_id").isNotNull()).select(
+            "channel_id", "msg_id", F.col("ts_utc").alias("ts")
+        )
+    )
     span = hist.groupBy("channel_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     feed = feed_messages.select("channel_id", "msg_id", "ts").join(
         broadcast_if_small(span, 1_000_000), "channel_id"
