@@ -84,6 +84,7 @@ def windowed_activity(
     aggs: Callable[[], list[Column]],
     finish: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
+    max_early: str = "1 hour",
 ) -> DataFrame:
     """Event-time windows over the feed with a 10-minute watermark; returns every written row.
 
@@ -126,14 +127,21 @@ def windowed_activity(
     closed = spark.read.parquet(work + "/closed")
 
     # End of input: the windows the watermark has not closed are computed once from the
-    # de-duplicated messages and written beside the closed ones.
-    batch = ingest.feed_messages(
-        spread_narrow_input(
-            spark.read.schema(FEED_SCHEMA)
-            .options(**({"pathGlobFilter": file_glob} if file_glob else {}))
-            .parquet(feed_folder)
+    # de-duplicated messages and written beside the closed ones.  Only the tail of the input can
+    # hold messages of open windows: a message arrives at most `max_early` before its event
+    # time, so rows that arrived before (watermark - window length - max_early) are skipped, a
+    # filter the Parquet reader applies to whole row groups.
+    landed = spark.read.schema(FEED_SCHEMA).options(
+        **({"pathGlobFilter": file_glob} if file_glob else {})
+    ).parquet(feed_folder)
+    if watermark is not None:
+        since = (
+            F.lit(watermark).cast("timestamp")
+            - F.expr(f"INTERVAL {length}")
+            - F.expr(f"INTERVAL {max_early}")
         )
-    )
+        landed = landed.where(F.col("arrival_ts") >= since)
+    batch = ingest.feed_messages(spread_narrow_input(landed))
     open_rows = shape(batch)
     if watermark is not None:
         open_rows = open_rows.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
