@@ -18,10 +18,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
+from pyspark.sql.types import (
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from chatpulse.functions.joins import join_keys_null_safe
 from chatpulse.operators import activity, cells, ingest, landing, sentiment
 from chatpulse.session import run_folder, use_utc
 from chatpulse.sources.store import detach, read_or_empty, save_learned, write_day_partitions
@@ -409,31 +417,87 @@ def sentiment_stream_job(spark: SparkSession, tables_dir: str, work: str | None
     return _scored_table(spark, root).select(*SCORED_COLUMNS)
 
 
-def daily_kpi_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None,
-    feed_folder: str | None = None) -> DataFrame:
-    """Keep the stored daily metrics current: after each batch the days it touched are
-    recomputed from the scored-message table and replaced, in table and in cell layout."""
+def daily_kpi_stream_job(
+    spark: SparkSession,
+    tables_dir: str,
+    work: str | None = None,
+    feed_folder: str | None = None,
+) -> DataFrame:
+    """Keep the stored daily metrics current as messages stream in, late ones included.
+
+    Each batch's new messages are merged into the state of the days they touch: counts and
+    sentiment add up, the latest time takes the greater, and distinct users are recounted from
+    the stored (team, day, user) pairs plus the batch's, so a returning user counts once.  The
+    work per batch grows with the batch and the touched days' pairs, not with the messages
+    stored before.  State rows and pairs are written under the batch id; a replayed batch
+    rebuilds its rows from the state of the batches before it, so it never counts twice.
+    The current table is the newest state row per team and day; it is also written as cells.
+    """
     use_utc(spark)
     root = work or run_folder(spark, "daily_kpi_stream_job")
     lex = _lexicon(spark, tables_dir)
+    key = ["team_id", "day"]
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         days = store_new_messages(spark, df, batch_id, lex, root)
         if not days:
             return
-        touched = _scored_table(spark, root).where(F.col("day").isin(days))
-        daily = activity.daily_kpis(touched)
-        write_day_partitions(daily, root + "/daily")
-        version = F.lit(batch_id).cast("bigint")
-        as_cells = cells.daily_as_cells(daily, version).withColumn(
+        new = _scored_table(spark, root).where(
+            F.col("day").isin(days) & (F.col("batch_id") == F.lit(batch_id))
+        )
+        earlier = F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))
+        state = _current_daily(read_or_empty(spark, root + "/daily_state", _DAILY_STATE).where(earlier))
+        pairs = read_or_empty(spark, root + "/daily_pairs", _DAILY_PAIRS).where(earlier)
+        merged = activity.daily_kpi_merge(state, pairs.select(*key, "user_name"), new)
+        touched = new.select(*key).distinct()
+        merged = join_keys_null_safe(merged, touched, key, "left_semi")
+        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
+        write_day_partitions(merged.select("*", stamp), root + "/daily_state", ("day", "batch_id"))
+        new_pairs = join_keys_null_safe(
+            new.select(*key, "user_name").distinct(),
+            pairs.select(*key, "user_name"),
+            [*key, "user_name"],
+            "left_anti",
+        )
+        write_day_partitions(new_pairs.select("*", stamp), root + "/daily_pairs", ("day", "batch_id"))
+        as_cells = cells.daily_as_cells(merged, F.lit(batch_id)).withColumn(
             "day", F.to_date(F.regexp_extract("row_key", r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1))
         )
-        write_day_partitions(as_cells, root + "/daily_cells")
+        write_day_partitions(as_cells.select("*", stamp), root + "/daily_cells", ("day", "batch_id"))
 
     _feed_query(spark, tables_dir, root, on_batch, feed_folder)
-    return read_or_empty(
-        spark, root + "/daily", activity.daily_kpis(_scored_table(spark, root)).schema
-    ).select("team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts")
+    return _current_daily(read_or_empty(spark, root + "/daily_state", _DAILY_STATE))
+
+
+_DAILY_STATE = StructType(
+    [
+        StructField("team_id", StringType()),
+        StructField("total_msgs", LongType()),
+        StructField("unique_users", LongType()),
+        StructField("total_sentiment", LongType()),
+        StructField("latest_ts", TimestampType()),
+        StructField("day", DateType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+_DAILY_PAIRS = StructType(
+    [
+        StructField("team_id", StringType()),
+        StructField("user_name", StringType()),
+        StructField("day", DateType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
+def _current_daily(state: DataFrame) -> DataFrame:
+    """The newest state row of each team and day."""
+    newest = Window.partitionBy("team_id", "day").orderBy(F.desc("batch_id"))
+    return (
+        state.withColumn("_k", F.row_number().over(newest))
+        .where(F.col("_k") == 1)
+        .select("team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts")
+    )
 
 
 def learned_lexicon_stream_job(

@@ -97,3 +97,14 @@ def test_sentiment_and_daily_streams_equal_batch(spark, workdir):
     assert sorted((tuple(r) for r in daily.select(*cols).collect()), key=repr) == sorted(
         (tuple(r) for r in activity.daily_kpis(batch).select(*cols).collect()), key=repr)
     assert os.path.isdir(workdir + "/d/daily_cells")
+
+    # A stop after a batch's writes but before its commit: the batch runs again on restart
+    # with the same id and must not count twice.
+    commits = workdir + "/d/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    replayed = jobs.daily_kpi_stream_job(spark, tables, work=workdir + "/d", feed_folder=workdir + "/feed")
+    assert sorted((tuple(r) for r in replayed.select(*cols).collect()), key=repr) == sorted(
+        (tuple(r) for r in activity.daily_kpis(batch).select(*cols).collect()), key=repr)
