@@ -5,15 +5,17 @@ with up to two letters between; each letter skipped halves the weight.  So "idio
 "idxiot", and "i.d.i.o.t" or "i d i o t" equal it, since punctuation inside words is dropped and
 single letters in a row are joined.
 
-Labels belong to whole texts, while an insult is one word.  Training therefore alternates: pick
-the word of each toxic text that looks worst so far, then fit a machine that separates these words
-from those of clean texts.  The machine works on a Nystroem map: kernel values against landmark
+Labels belong to whole texts, while an insult is one word.  Training therefore starts with the words
+whose letters hardly occur in clean texts, fits a machine that separates them from words of clean
+texts, adds the clean words that it finds worst, and repeats.  The machine works on a Nystroem map: kernel values against landmark
 words, whitened.  As the kernel is a sum over letter triples, the trained machine folds into one
 weight per triple, and scoring a text costs the same however many landmarks there are.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,9 @@ _GAPS = [(a, b, 0.5 ** (a + b - 2)) for a in (1, 2, 3) for b in (1, 2, 3)]
 _RESULT = StructType([StructField("score", DoubleType())])
 
 
+_DOUBT = 5  # texts without the letters that are assumed besides, so that rare letters tell little
+_SHORT = 6  # letters, with the leading space
+_MOST_WORDS = 1500  # of each sort that a machine is fitted on
 _AT_ONCE = 200  # words whose feature vectors are held at once
 
 
@@ -42,6 +47,22 @@ def _disguise(word: str, rng: np.random.Generator) -> str:
     return word[:at] + "abcdefghijklmnopqrstuvwxyz"[rng.integers(26)] + word[at:]
 
 
+def _without_copies(texts: pa.Array) -> np.ndarray:
+    """Texts that share less than half of their word pairs with earlier ones.
+
+    Else a harmless word of a toxic text with many copies would look like a sign of toxicity.
+    """
+    seen: set[tuple[str, str]] = set()
+    fresh = []
+    for k, text in enumerate(texts.to_pylist()):
+        words = (text or "").split()
+        pairs = set(zip(words, words[1:], strict=False))
+        if 2 * len(pairs & seen) <= len(pairs):
+            fresh.append(k)
+            seen |= pairs
+    return np.array(fresh, np.int64)
+
+
 class _Words:
     """All words of some texts: their letters in one array, each word led by a space."""
 
@@ -65,8 +86,9 @@ class _Words:
         self.letters[inside] = LOWER[data[letters]]
         self.word = np.cumsum(~inside) - 1
         size = np.diff(np.append(self.starts, len(self.letters)))
-        # Length of the word's own feature vector if no triple occurs in it twice.
-        square = sum(np.maximum(size - a - b, 0) * w * w for a, b, w in _GAPS)
+        # Length of the word's own feature vector if no triple occurs in it twice.  Short words count
+        # as longer than they are: the few triples of "lo" must not make it equal to "loser".
+        square = sum(np.maximum(np.maximum(size, _SHORT) - a - b, 0) * w * w for a, b, w in _GAPS)
         self.norm = np.sqrt(np.maximum(square, 1))
 
     def triples(self):
@@ -112,33 +134,55 @@ class ToxicityModel:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = ROUNDS):
         self.table, self.slope, self.middle = np.zeros(_FEATURES, np.float32), 1.0, np.inf
+        fresh = _without_copies(texts)
+        texts, toxic = texts.take(pa.array(fresh)), toxic[fresh]
         if toxic.all() or not toxic.any():
             return  # nothing to tell apart: every score is 0
         words, rng = _Words(texts), np.random.default_rng(0)
-        self.table = self._first_guess(words, toxic)
+        scores = self._first_guess(words, toxic)
         clean = np.flatnonzero(~toxic[words.doc])
+        best, worst = words.worst(scores, len(toxic))
+        innocent = ~toxic & (worst >= 0)
+        # All words of toxic texts that stand out against the worst words of clean ones.
+        usual_worst = np.quantile(best[innocent], 0.98) if innocent.any() else -np.inf
+        guilty = self._some(words, np.flatnonzero(toxic[words.doc] & (scores > usual_worst)), rng)
+        if not guilty:
+            return
+        others = self._some(words, rng.choice(clean, min(len(clean), _MOST_WORDS), replace=False), rng)
         for _ in range(rounds):
-            _, worst = words.worst(words.weigh(self.table), len(toxic))
-            guilty, hard = worst[toxic & (worst >= 0)], worst[~toxic & (worst >= 0)]
-            usual = rng.choice(clean, min(len(clean), 2 * len(guilty) + 100), replace=False)
-            guilty, hard, usual = ([words.text(k) for k in rng.permutation(part)] for part in (guilty, hard, usual))
-            chosen = guilty[: landmarks // 2] + hard[: landmarks // 4] + usual[: landmarks // 4]
-            self.table = self._fit(guilty, hard + usual, chosen, rng)
-        margin, _ = words.worst(words.weigh(self.table), len(toxic))
+            hard = self._some(words, worst[innocent], rng)
+            others = list(dict.fromkeys(hard + others))
+            chosen = guilty[: landmarks // 2] + others[: landmarks // 2]
+            self.table = self._fit(guilty, others, chosen, rng)
+            scores = words.weigh(self.table)
+            _, worst = words.worst(scores, len(toxic))
+        margin, _ = words.worst(scores, len(toxic))
         self._calibrate(margin, toxic)
 
+    @staticmethod
+    def _some(words: _Words, which: np.ndarray, rng: np.random.Generator) -> list[str]:
+        """Different words among `which`, in random order, the most frequent ones surely."""
+        counts = Counter(words.text(k) for k in rng.permutation(which).tolist())
+        return [str(w) for w in rng.permutation([w for w, _ in counts.most_common(_MOST_WORDS)])]
+
     @staticmethod
     def _first_guess(words: _Words, toxic: np.ndarray) -> np.ndarray:
-        """How much oftener toxic texts have each triple, in standard errors."""
-        seen = np.zeros((2, _FEATURES))
-        doc = words.doc[words.word]
-        for feature, inside, weight in words.triples():
-            if weight == 1:
-                pairs = np.unique(doc[: len(feature)][inside] * np.int64(_FEATURES) + feature[inside])
-                np.add.at(seen, (toxic[pairs // _FEATURES].astype(int), pairs % _FEATURES), 1)
-        clean_rate, toxic_rate = (seen + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1)
-        error = np.sqrt(clean_rate / (~toxic).sum() + toxic_rate / toxic.sum())
-        return np.maximum((toxic_rate - clean_rate) / error, 0).astype(np.float32)
+        """Per word, the share of toxic texts among those with the same four letters, on average over the word."""
+        scores = np.zeros(len(words.letters))
+        n = len(scores) - 3
+        if n > 0:
+            letters = words.letters.astype(np.uint32)
+            feature = (letters[:n] << 24) | (letters[1 : n + 1] << 16) | (letters[2 : n + 2] << 8) | letters[3:]
+            own = np.flatnonzero(words.word[:n] == words.word[3:])
+            _, which = np.unique(feature[own], return_inverse=True)
+            kinds = int(which.max(initial=0)) + 1
+            pairs = np.unique(words.doc[words.word[own]] * np.int64(kinds) + which)
+            seen = np.zeros((2, kinds))
+            np.add.at(seen, (toxic[pairs // kinds].astype(int), pairs % kinds), 1)
+            as_many = toxic.sum() / (~toxic).sum()  # brings both kinds to the same number of texts
+            scores[own] = (seen[1] / (seen[1] + seen[0] * as_many + _DOUBT))[which]
+        sizes = np.diff(np.append(words.starts, len(scores)))
+        return np.add.reduceat(scores, words.starts) / np.maximum(sizes - 3, _SHORT - 3)
 
     @staticmethod
     def _fit(guilty: list[str], innocent: list[str], landmarks: list[str], rng: np.random.Generator) -> np.ndarray:
