@@ -128,7 +128,9 @@ def ask(
             {"bucket": group.column("bucket"), "block": group.column("block"), "answer": pa.array(answers, pa.binary())}
         )
 
-    asked = blocks.mapInArrow(entries, "bucket int, block long, entries binary")
+    # A fixed number of partitions: judged by their few compressed bytes, they would be merged.
+    parts = max(1, buckets // _BUCKETS_PER_PARTITION)
+    asked = blocks.mapInArrow(entries, "bucket int, block long, entries binary").repartition(parts, "bucket")
     answered = asked.groupBy("bucket").applyInArrow(judged, "bucket int, block long, answer binary")
     by_block = answered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "answer"))).answer.alias("new"))
     more = F.concat("answers", F.array(F.coalesce("new", F.array().cast("array<binary>"))))

@@ -209,7 +209,9 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     prints = detach(found.select(F.col(doc_id).alias("id"), f"{name}.print"))
     distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
-    keyed = distinct.select("print").mapInArrow(_keys, "key long, print long")
+    # A fixed number of partitions, since each small fingerprint becomes about a hundred keys.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = distinct.select("print").repartition(parts, "print").mapInArrow(_keys, "key long, print long")
     links = (
         keyed.repartition("key")
         .sortWithinPartitions("key")
