@@ -202,15 +202,16 @@ def daily_as_cells(daily: DataFrame, version: Column) -> DataFrame:
         F.col("unique_users").cast("string").alias("uniqueUsers"),
         F.col("total_sentiment").cast("string").alias("totalSentiment"),
         kpi_time_text(F.col("latest_ts")).alias("latestTimestamp"),
+        version.cast("bigint").alias("version"),
     )
     return wide.unpivot(
-        "row_key", list(KPI_QUALIFIERS), "qualifier", "value"
+        ["row_key", "version"], list(KPI_QUALIFIERS), "qualifier", "value"
     ).select(
         "row_key",
         F.lit(KPI_FAMILY).alias("family"),
         "qualifier",
-        F.col("value"),
-        version.cast("bigint").alias("version"),
+        "value",
+        "version",
     )
 
 

@@ -73,7 +73,7 @@ _JSON_SCHEMA = StructType(
         StructField("_corrupt_record", StringType()),
     ]
 )
-_HEADERS_SCHEMA = StructType([StructField(k, StringType()) for k in MESSAGE_FIELDS])
+_HEADERS_SCHEMA = StructType([StructField(k, StringType()) for k in ["timestamp"] + MESSAGE_FIELDS])
 
 _KEY_ALTERNATION = "|".join(k.replace("-", r"\-") for k in KNOWN_KEYS)
 
@@ -114,8 +114,13 @@ _JSON_WS = " \t\n\r"
 def classify(value: Column, parsed: Column) -> Column:
     """Wire form of a value: json, envelope, dump, pairs or none."""
     trimmed = F.btrim(value, F.lit(_JSON_WS))
+    # The parser stops at the end of the first object; a second one after it makes no message.
+    alone = F.when(
+        value.rlike(r"\}\s*,?\s*\{"),
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False)),
+    ).otherwise(True)
     is_json_object = (
-        trimmed.startswith("{") & trimmed.endswith("}") & parsed["_corrupt_record"].isNull()
+        trimmed.startswith("{") & trimmed.endswith("}") & parsed["_corrupt_record"].isNull() & alone
     )
     return (
         F.when(value.isNull() | (value == ""), F.lit("none"))
@@ -181,12 +186,18 @@ def parse_records(feed: DataFrame) -> DataFrame:
             .when(form.isin("dump", "pairs"), item(field))
         )
 
-    json_ts = F.coalesce(
-        F.nullif(F.regexp_extract(value, _RAW_JSON_TS, 1), F.lit("")),
-        F.nullif(F.regexp_extract(value, _RAW_JSON_TS, 2), F.lit("")),
-    )
-    raw_ts = F.when(form.isin("json", "envelope"), json_ts).when(
-        form.isin("dump", "pairs"), item("timestamp")
+    def number(text: Column) -> Column:
+        """The digits of the first timestamp in JSON text, as written."""
+        return F.coalesce(*[F.nullif(F.regexp_extract(text, _RAW_JSON_TS, k), F.lit("")) for k in (1, 2)])
+
+    # The parser may round a bare number, so its digits are taken from the text; a quoted one is
+    # the parsed field, whatever other timestamps the payload holds.
+    quoted = value.contains(F.concat(F.lit('"'), j["timestamp"], F.lit('"')))
+    in_headers = F.substr(value, F.instr(value, '"headers"'))
+    raw_ts = (
+        F.when(form == "json", F.when(quoted, j["timestamp"]).when(j["timestamp"].isNotNull(), number(value)))
+        .when((form == "envelope") & hdr["timestamp"].isNotNull(), number(in_headers))
+        .when(form.isin("dump", "pairs"), item("timestamp"))
     )
     cols = {f: pick(f) for f in MESSAGE_FIELDS}
     cols["service_id"] = cols["service_id"].try_cast("bigint")

@@ -131,6 +131,18 @@ def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False)
     )
 
 
+def score_measures(messages: DataFrame, lexicon: DataFrame, columns: list[str]) -> DataFrame:
+    """channel_id, msg_id, `columns` and the score of each message, for jobs that count messages.
+
+    Without the text, the few columns of a message can be grouping keys.  The sum per message is
+    then a hash aggregate on the partitioning that de-duplication left: no sort and no shuffle.
+    """
+    keys = ["channel_id", "msg_id", *columns]
+    tokens = _token_scores(messages, lexicon, False, [*keys, "text"])
+    total = F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint")
+    return tokens.groupBy(*keys).agg(total.alias("score"))
+
+
 def unknown_terms(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each occurrence of a token whose A-Z-lower-cased form is not a lexicon term."""
     toks = tokens(scored, "score").withColumn("term", ascii_lower(F.col("token")))

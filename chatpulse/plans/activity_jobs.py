@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import activity
-from chatpulse.plans.inputs import daily, messages, scored
+from chatpulse.plans.inputs import daily, measures, messages
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_daily_kpis(spark: SparkSession, tables_dir: str, channels: list[str] | None = None) -> DataFrame:
-    return activity.channel_daily_kpis(scored(spark, tables_dir), channels)
+    return activity.channel_daily_kpis(measures(spark, tables_dir), channels)
 
 
 def message_count(spark: SparkSession, tables_dir: str, every: str = "15 seconds") -> DataFrame:

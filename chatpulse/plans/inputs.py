@@ -33,6 +33,12 @@ def scored(spark: SparkSession, tables_dir: str, emoji: bool = False) -> DataFra
     return sentiment.score_messages(messages(spark, tables_dir), lexicon(spark, tables_dir), emoji)
 
 
+def measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored messages without their text: time, team and people only."""
+    columns = ["ts", "day", "team_id", "channel_name", "user_name"]
+    return sentiment.score_measures(messages(spark, tables_dir), lexicon(spark, tables_dir), columns)
+
+
 def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily metrics table per team and day."""
-    return activity.daily_kpis(scored(spark, tables_dir))
+    return activity.daily_kpis(measures(spark, tables_dir))

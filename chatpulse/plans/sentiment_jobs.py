@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import sentiment
-from chatpulse.plans.inputs import lexicon, messages, scored, table
+from chatpulse.plans.inputs import lexicon, measures, messages, scored, table
 from chatpulse.session import run_folder
 from chatpulse.sources.store import load_learned, save_learned
 
@@ -53,11 +53,11 @@ def learned_term_candidates(
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment.daily_sentiment(scored(spark, tables_dir))
+    return sentiment.daily_sentiment(measures(spark, tables_dir))
 
 
 def user_sentiment(spark: SparkSession, tables_dir: str, channels: list[str] | None = None) -> DataFrame:
-    return sentiment.user_sentiment(scored(spark, tables_dir), channels)
+    return sentiment.user_sentiment(measures(spark, tables_dir), channels)
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

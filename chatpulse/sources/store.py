@@ -37,7 +37,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """A stored table, or an empty frame of the same schema when nothing was stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -75,6 +77,7 @@ HISTORY_TSV_SCHEMA = StructType(
 # field is doubled), white space kept, null written bare and empty text quoted.
 _TSV_OPTIONS = {
     "sep": "\t",
+    "lineSep": "\n",
     "header": "false",
     "quote": '"',
     "escape": '"',

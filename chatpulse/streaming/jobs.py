@@ -5,9 +5,8 @@ under the shared work root), runs with an `availableNow` trigger here (a process
 trigger in service), and returns what it wrote, read back.
 
 * Windowed activity jobs parse each record once, keep accepted messages, de-duplicate
-  redeliveries within the 10-minute watermark, and aggregate by event-time window.  Closed
-  windows go to a Parquet file sink (exactly once through the checkpoint); when the input ends,
-  the windows still open are computed once and written beside them.
+  redeliveries within the 10-minute watermark, and aggregate by event-time window and user.  Each
+  micro-batch writes the rows it changed; the newest row of each window and user counts.
 * Table-keeping jobs (sentiment, daily metrics, learned lexicon, landed messages) accept any
   lateness.  Each micro-batch is written as its own (day, batch_id) partitions, after removing
   messages that earlier batches of the same days already stored, so a replayed batch replaces
@@ -16,10 +15,11 @@ trigger in service), and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     LongType,
@@ -32,8 +32,8 @@ from pyspark.sql.types import (
 from chatpulse.functions.joins import join_keys_null_safe
 from chatpulse.operators import activity, cells, ingest, landing, sentiment
 from chatpulse.session import run_folder, use_utc
-from chatpulse.sources.store import detach, read_or_empty, save_learned, write_day_partitions
-from chatpulse.sources.tables import FEED_SCHEMA, read_table, spread_narrow_input
+from chatpulse.sources.store import detach, load_learned, read_or_empty, save_learned, write_day_partitions
+from chatpulse.sources.tables import read_table, spread_narrow_input, table_path
 from chatpulse.streaming.sources import feed_stream, landing_stream
 
 WATERMARK = "10 minutes"
@@ -56,18 +56,8 @@ def accepted_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def _run(query) -> list[dict]:
+def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
-    return list(query.recentProgress)
-
-
-def _final_watermark(progress: list[dict]) -> str | None:
-    marks = [
-        p.get("eventTime", {}).get("watermark")
-        for p in progress
-        if p.get("eventTime", {}).get("watermark")
-    ]
-    return max(marks) if marks else None
 
 
 def _source_folder(tables_dir: str, feed_folder: str | None = None) -> tuple[str, str | None]:
@@ -81,6 +71,58 @@ def _source_folder(tables_dir: str, feed_folder: str | None = None) -> tuple[str
 # Windowed activity
 
 
+def start_windowed_activity(
+    feed: DataFrame,
+    work: str,
+    length: str,
+    slide: str | None = None,
+    group: Sequence[str] = ("user_name",),
+    aggs: Callable[[], list[Column]] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start counting messages per event-time window of the stream `feed`.
+
+    The state holds one small row per window and `group`, so users are counted without keeping
+    a list of them.  Each micro-batch writes the rows it changed under its batch id, which makes
+    a replay overwrite itself; windows of the future are written like any other, and a window
+    stays as it is once the 10-minute watermark has passed it.  `trigger` is what `trigger()` of a
+    stream takes; without one, the query ends with the input.  Read the result with
+    `window_rows`.
+    """
+    messages = (
+        accepted_messages(feed)
+        .withWatermark("ts", WATERMARK)
+        .dropDuplicatesWithinWatermark(KEYS)
+    )
+    window = F.window("ts", length, slide) if slide else F.window("ts", length)
+    counted = messages.groupBy(window.alias("_w"), *group).agg(*(aggs or _activity)())
+    rows = counted.select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        *[c for c in counted.columns if c != "_w"],
+    )
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+
+    return (
+        rows.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", work + "/checkpoint")
+        .outputMode("update")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def window_rows(spark: SparkSession, work: str, group: Sequence[str] = ("user_name",)) -> DataFrame:
+    """The newest row of each window and `group` that `start_windowed_activity` has written."""
+    changes = spark.read.parquet(work + "/changes")
+    keys = ["window_start", "window_end", *group]
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, "_v.*")
+
+
 def windowed_activity(
     spark: SparkSession,
     feed_folder: str,
@@ -88,88 +130,20 @@ def windowed_activity(
     work: str,
     length: str,
     slide: str | None,
-    group: list[str],
-    aggs: Callable[[], list[Column]],
-    finish: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int | None = None,
-    max_early: str = "1 hour",
+    group: Sequence[str] = ("user_name",),
+    aggs: Callable[[], list[Column]] | None = None,
 ) -> DataFrame:
-    """Event-time windows over the feed with a 10-minute watermark; returns every written row.
-
-    `aggs` builds the aggregate columns; `finish` maps (window_start, window_end, group...,
-    aggregates) to the output columns.
-    """
+    """Count the windows of a landed feed up to its end; one row per window and `group`."""
     use_utc(spark)
     # Landed files are read one task per row group; spread the records so the parse runs on
     # every core (a Kafka source would already arrive in many partitions).
-    stream = feed_stream(spark, feed_folder, file_glob, max_files_per_trigger).repartition(
-        spark.sparkContext.defaultParallelism
-    )
-    msgs = (
-        accepted_messages(stream)
-        .withWatermark("ts", WATERMARK)
-        .dropDuplicatesWithinWatermark(KEYS)
-    )
-    window = F.window("ts", length, slide) if slide else F.window("ts", length)
+    feed = feed_stream(spark, feed_folder, file_glob).repartition(spark.sparkContext.defaultParallelism)
+    _run(start_windowed_activity(feed, work, length, slide, group, aggs))
+    return window_rows(spark, work, group)
 
-    def shape(df: DataFrame) -> DataFrame:
-        out = df.groupBy(window.alias("_w"), *group).agg(*aggs())
-        return finish(
-            out.select(
-                F.col("_w.start").alias("window_start"),
-                F.col("_w.end").alias("window_end"),
-                *[c for c in out.columns if c != "_w"],
-            )
-        )
 
-    query = (
-        shape(msgs)
-        .writeStream.format("parquet")
-        .option("path", work + "/closed")
-        .option("checkpointLocation", work + "/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    watermark = _final_watermark(_run(query))
-    closed = spark.read.parquet(work + "/closed")
-
-    # End of input: the windows the watermark has not closed are computed once from the
-    # de-duplicated messages and written beside the closed ones.  Only the tail of the input can
-    # hold messages of open windows: a message arrives at most `max_early` before its event
-    # time, so rows that arrived before (watermark - window length - max_early) are skipped, a
-    # filter the Parquet reader applies to whole row groups.
-    landed = spark.read.schema(FEED_SCHEMA).options(
-        **({"pathGlobFilter": file_glob} if file_glob else {})
-    ).parquet(feed_folder)
-    if watermark is not None:
-        since = (
-            F.lit(watermark).cast("timestamp")
-            - F.expr(f"INTERVAL {length}")
-            - F.expr(f"INTERVAL {max_early}")
-        )
-        landed = landed.where(F.col("arrival_ts") >= since)
-    batch = ingest.feed_messages(spread_narrow_input(landed))
-    open_rows = shape(batch)
-    if watermark is not None:
-        open_rows = open_rows.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
-    # A window already written as closed is never written again (also after a restart).
-    keys = ["window_start", *group]
-    open_rows = open_rows.join(closed.select(*keys), keys, "left_anti")
-    open_rows.write.mode("overwrite").parquet(work + "/open")
-    return closed.unionByName(spark.read.parquet(work + "/open"))
-
-
-def _count() -> list[Column]:
-    return [F.count(F.lit(1)).alias("messages")]
-
-
-def _tumbling_aggs() -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set("user_name")).cast("bigint").alias("users"),
-        F.max("ts").alias("latest_ts"),
-    ]
+def _activity() -> list[Column]:
+    return [F.count(F.lit(1)).alias("messages"), F.max("ts").alias("latest_ts")]
 
 
 def stream_activity(
@@ -178,16 +152,14 @@ def stream_activity(
 ) -> DataFrame:
     """Tumbling-window messages, distinct users and latest time over the live feed."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark,
-        folder,
-        glob,
-        work or run_folder(spark, "stream_activity"),
-        every,
-        None,
-        [],
-        _tumbling_aggs,
-        lambda df: df.select("window_start", "window_end", "messages", "users", "latest_ts"),
+    work = work or run_folder(spark, "stream_activity")
+    return activity_of_windows(windowed_activity(spark, folder, glob, work, every, None))
+
+
+def activity_of_windows(by_user: DataFrame) -> DataFrame:
+    """Messages, distinct users and latest time per window, from one row per window and user."""
+    return by_user.groupBy("window_start", "window_end").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("users"), F.max("latest_ts").alias("latest_ts")
     )
 
 
@@ -222,12 +194,10 @@ def sliding_message_count(
     work: str | None = None,
     feed_folder: str | None = None,
 ) -> DataFrame:
+    """Messages per sliding window."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark, folder, glob, work or run_folder(spark, "sliding_message_count"),
-        length, slide, [], _count,
-        lambda df: df.select("window_start", "window_end", "messages"),
-    )
+    rows = windowed_activity(spark, folder, glob, work or run_folder(spark, "sliding_message_count"), length, slide)
+    return activity_of_windows(rows).select("window_start", "window_end", "messages")
 
 
 def sliding_user_counts(
@@ -238,12 +208,10 @@ def sliding_user_counts(
     work: str | None = None,
     feed_folder: str | None = None,
 ) -> DataFrame:
+    """Messages per user name in each sliding window."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark, folder, glob, work or run_folder(spark, "sliding_user_counts"),
-        length, slide, ["user_name"], _count,
-        lambda df: df.select("window_start", "window_end", "user_name", "messages"),
-    )
+    rows = windowed_activity(spark, folder, glob, work or run_folder(spark, "sliding_user_counts"), length, slide)
+    return rows.select("window_start", "window_end", "user_name", "messages")
 
 
 def sliding_active_users(
@@ -254,13 +222,10 @@ def sliding_active_users(
     work: str | None = None,
     feed_folder: str | None = None,
 ) -> DataFrame:
+    """Distinct user names per sliding window."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark, folder, glob, work or run_folder(spark, "sliding_active_users"),
-        length, slide, [],
-        lambda: [F.size(F.collect_set("user_name")).cast("bigint").alias("users")],
-        lambda df: df.select("window_start", "window_end", "users"),
-    )
+    rows = windowed_activity(spark, folder, glob, work or run_folder(spark, "sliding_active_users"), length, slide)
+    return activity_of_windows(rows).select("window_start", "window_end", "users")
 
 
 def sliding_latest_time(
@@ -271,13 +236,14 @@ def sliding_latest_time(
     work: str | None = None,
     feed_folder: str | None = None,
 ) -> DataFrame:
+    """Latest message time per sliding window."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark, folder, glob, work or run_folder(spark, "sliding_latest_time"),
-        length, slide, [],
-        lambda: [F.max("ts").alias("latest_ts")],
-        lambda df: df.select("window_start", "window_end", "latest_ts"),
-    )
+    rows = windowed_activity(spark, folder, glob, work or run_folder(spark, "sliding_latest_time"), length, slide)
+    return activity_of_windows(rows).select("window_start", "window_end", "latest_ts")
+
+
+def _approximate_users() -> list[Column]:
+    return [F.approx_count_distinct("user_name", 0.01).alias("_approx"), F.count(F.lit(1)).alias("_n")]
 
 
 def stream_active_users_approx(
@@ -286,21 +252,10 @@ def stream_active_users_approx(
 ) -> DataFrame:
     """Approximate distinct users per window with HyperLogLog++ state (a few KB per window)."""
     folder, glob = _source_folder(tables_dir, feed_folder)
-    return windowed_activity(
-        spark, folder, glob, work or run_folder(spark, "stream_active_users_approx"),
-        every, None, [],
-        lambda: [
-            F.approx_count_distinct("user_name", 0.01).alias("_approx"),
-            F.count(F.lit(1)).alias("_n"),
-        ],
-        lambda df: df.select(
-            "window_start",
-            "window_end",
-            F.least(F.greatest(F.col("_approx"), F.lit(1)), F.col("_n")).cast("bigint").alias(
-                "users_approx"
-            ),
-        ),
-    )
+    work = work or run_folder(spark, "stream_active_users_approx")
+    rows = windowed_activity(spark, folder, glob, work, every, None, (), _approximate_users)
+    users = F.least(F.greatest(F.col("_approx"), F.lit(1)), F.col("_n")).cast("bigint")
+    return rows.select("window_start", "window_end", users.alias("users_approx"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -385,14 +340,38 @@ def _feed_query(
     spark: SparkSession, tables_dir: str, root: str, on_batch, feed_folder: str | None = None
 ) -> None:
     folder, glob = _source_folder(tables_dir, feed_folder)
-    query = (
-        feed_stream(spark, folder, glob)
-        .writeStream.foreachBatch(on_batch)
+    _run(_start_batches(feed_stream(spark, folder, glob), root, on_batch))
+
+
+def _start_batches(feed: DataFrame, root: str, on_batch, trigger: dict | None = None) -> StreamingQuery:
+    return (
+        feed.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", root + "/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    _run(query)
+
+
+def start_sentiment_stream(
+    feed: DataFrame, lexicon: DataFrame, root: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run the sentiment job as a service on any stream of feed records, such as a Kafka topic.
+
+    `trigger` is what `trigger()` of a stream takes, e.g. {"processingTime": "15 seconds"}.  The
+    scored messages are kept in `root`/scored; read them with `scored_messages`.
+    """
+    use_utc(feed.sparkSession)
+    return _start_batches(
+        feed,
+        root,
+        lambda df, batch_id: store_new_messages(df.sparkSession, df, batch_id, lexicon, root),
+        trigger,
+    )
+
+
+def scored_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that a sentiment stream has stored so far."""
+    return _scored_table(spark, root).select(*SCORED_COLUMNS)
 
 
 def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,7 +505,7 @@ def learned_lexicon_stream_job(
         )
 
     _feed_query(spark, tables_dir, root, on_batch, feed_folder)
-    start = read_table(spark, tables_dir, "learned_state")
+    start = load_learned(spark, table_path(tables_dir, "learned_state"))
     parts = read_or_empty(
         spark,
         root + "/learned_batches",
@@ -564,7 +543,7 @@ def landing_folder_stream(spark: SparkSession, tables_dir: str, work: str | None
             .where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
             .select("channel_name", "msg_id")
         )
-        new = msgs.join(earlier, ["channel_name", "msg_id"], "left_anti")
+        new = join_keys_null_safe(msgs, earlier, ["channel_name", "msg_id"], "left_anti")
         write_day_partitions(
             new.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
             root + "/messages",

@@ -10,11 +10,11 @@ from chatpulse.operators import reports
 
 # Five daily rows: messages, users, sentiment.
 FIVE = [
-    (dt.date(2015, 12, 17), 28, 3, 115),
-    (dt.date(2015, 12, 18), 15, 2, 15),
-    (dt.date(2015, 12, 19), 18, 6, 11),
-    (dt.date(2015, 12, 20), 22, 8, 16),
-    (dt.date(2015, 12, 21), 26, 3, 115),
+    (dt.date(2024, 2, 1), 40, 7, 12),
+    (dt.date(2024, 2, 2), 30, 4, -6),
+    (dt.date(2024, 2, 3), 33, 5, 30),
+    (dt.date(2024, 2, 4), 44, 9, 21),
+    (dt.date(2024, 2, 5), 11, 2, 5),
 ]
 COLS = ["team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts"]
 
@@ -27,8 +27,8 @@ def _daily(spark, rows, team="T1"):
 
 def test_day_over_day(spark):
     out = sorted(reports.day_over_day(_daily(spark, FIVE)).collect(), key=lambda r: r["day"])
-    assert [r["pct_change"] for r in out] == [None, -46.4, 20.0, 22.2, 18.2]
-    assert [r["direction"] for r in out] == [None, "down", "up", "up", "up"]
+    assert [r["pct_change"] for r in out] == [None, -25.0, 10.0, 33.3, -75.0]
+    assert [r["direction"] for r in out] == [None, "down", "up", "up", "down"]
 
 
 def test_zero_base_gives_null(spark):
@@ -39,20 +39,20 @@ def test_zero_base_gives_null(spark):
 
 def test_last_n_days_pads_left(spark):
     out = sorted(reports.last_n_days(_daily(spark, FIVE)).collect(), key=lambda r: r["position"])
-    assert [r["total_msgs"] for r in out] == [0, 0, 28, 15, 18, 22, 26]
-    assert out[0]["day"] is None and out[6]["day"] == dt.date(2015, 12, 21)
+    assert [r["total_msgs"] for r in out] == [0, 0, 40, 30, 33, 44, 11]
+    assert out[0]["day"] is None and out[6]["day"] == dt.date(2024, 2, 5)
 
 
 def test_to_date_averages(spark):
     mtd = {r["day"]: r["mtd_avg"] for r in reports.sentiment_mtd_avg(_daily(spark, FIVE)).collect()}
     wtd = {r["day"]: r["wtd_avg"] for r in reports.sentiment_wtd_avg(_daily(spark, FIVE)).collect()}
-    assert mtd[dt.date(2015, 12, 21)] == pytest.approx(272 / 109)
-    assert wtd[dt.date(2015, 12, 21)] == pytest.approx(115 / 26)
+    assert mtd[dt.date(2024, 2, 5)] == pytest.approx(62 / 158)
+    assert wtd[dt.date(2024, 2, 5)] == pytest.approx(5 / 11)
 
 
 def test_week_over_week(spark):
     out = reports.week_over_week_users(_daily(spark, FIVE)).collect()[0]
-    assert (out["this_week"], out["last_week"], out["change_pct"], out["arrow"]) == (22, None, None, None)
+    assert (out["this_week"], out["last_week"], out["change_pct"], out["arrow"]) == (27, None, None, None)
     rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), 10, i + 1, 0) for i in range(14)]
     out = reports.week_over_week_users(_daily(spark, rows)).collect()[0]
     assert (out["this_week"], out["last_week"], out["change_pct"], out["arrow"]) == (77, 28, 175, "up")
@@ -68,14 +68,14 @@ def test_week_vs_week_series(spark):
 
 def test_latest_day_summary_and_trend(spark):
     s = reports.latest_day_summary(_daily(spark, FIVE)).collect()[0]
-    assert s["day"] == dt.date(2015, 12, 21) and s["latest_text"] == "21 Dec 2015, 9:05:30"
+    assert s["day"] == dt.date(2024, 2, 5) and s["latest_text"] == "05 Feb 2024, 9:05:30"
     trend = sorted(reports.sentiment_trend(_daily(spark, FIVE), n=3).collect(), key=lambda r: r["day"])
-    assert [r["direction"] for r in trend] == ["down", "up", "up"]
+    assert [r["direction"] for r in trend] == ["up", "down", "down"]
 
 
 def test_dashboard_tiles(spark):
-    rows = FIVE + [(dt.date(2015, 12, 22), None, 4, 1)]  # a row with no message total is dropped
+    rows = FIVE + [(dt.date(2024, 2, 6), None, 4, 1)]  # a row with no message total is dropped
     t = reports.dashboard_tiles(_daily(spark, rows)).collect()[0]
-    assert (t["day"], t["total_msgs"], t["unique_users"], t["dod_pct"]) == (dt.date(2015, 12, 21), 26, 3, 18.2)
-    assert (t["this_week"], t["last_week"], t["change_pct"], t["arrow"]) == (22, None, None, None)
-    assert t["latest_text"] == "21 Dec 2015, 9:05:30"
+    assert (t["day"], t["total_msgs"], t["unique_users"], t["dod_pct"]) == (dt.date(2024, 2, 5), 11, 2, -75.0)
+    assert (t["this_week"], t["last_week"], t["change_pct"], t["arrow"]) == (27, None, None, None)
+    assert t["latest_text"] == "05 Feb 2024, 9:05:30"

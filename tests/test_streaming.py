@@ -9,8 +9,9 @@ import time
 from helpers import T0, epoch, flat, lexicon_lines
 
 from chatpulse.operators import activity, ingest, sentiment
-from chatpulse.sources.tables import FEED_SCHEMA
+from chatpulse.sources.tables import FEED_SCHEMA, LANDING_LINES_SCHEMA
 from chatpulse.streaming import jobs
+from chatpulse.streaming.sources import feed_stream
 
 
 def _land(spark, folder, batches, start=T0):
@@ -63,6 +64,67 @@ def test_tumbling_stream_with_late_and_repeated_rows(spark, workdir):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, out))
 
 
+def _at(seconds: int) -> dt.datetime:
+    return (T0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
+
+
+def test_early_messages_count_and_restart_changes_nothing(spark, workdir):
+    """A message stamped two hours ahead counts, and so does what arrives after it in time."""
+    feed = workdir + "/feed"
+    _land(spark, feed, [[flat(epoch(1), "a", "x"), flat(epoch(2), "b", "x"), flat(epoch(7200), "a", "early")]])
+
+    def rows(job, name, **options):
+        return sorted(tuple(r) for r in job(spark, workdir, work=f"{workdir}/{name}", feed_folder=feed, **options).collect())
+
+    everything = [(_at(0), _at(15), 2, 2, _at(2)), (_at(7200), _at(7215), 1, 1, _at(7200))]
+    assert rows(jobs.stream_activity, "tumbling") == everything
+    assert rows(jobs.stream_activity, "tumbling") == everything  # a restart without new data
+    assert rows(jobs.activity_stream_job, "job") == everything
+    assert rows(jobs.stream_active_users_approx, "approximate") == [(_at(0), _at(3600), 2), (_at(7200), _at(10800), 1)]
+    assert rows(jobs.sliding_user_counts, "users") == [
+        (_at(-10), _at(10), "a", 1), (_at(-10), _at(10), "b", 1), (_at(0), _at(20), "a", 1), (_at(0), _at(20), "b", 1),
+        (_at(7190), _at(7210), "a", 1), (_at(7200), _at(7220), "a", 1)]
+    assert rows(jobs.sliding_latest_time, "latest") == [
+        (_at(-10), _at(10), _at(2)), (_at(0), _at(20), _at(2)), (_at(7190), _at(7210), _at(7200)), (_at(7200), _at(7220), _at(7200))]
+    # New messages of an open window, a redelivery and a late one arrive before the next start.
+    _land(spark, feed, [[flat(epoch(7201), "c", "x"), flat(epoch(7200), "a", "early"), flat(epoch(3), "z", "late")]])
+    assert rows(jobs.stream_activity, "tumbling") == [everything[0], (_at(7200), _at(7215), 2, 2, _at(7201))]
+
+
+def test_learned_stream_without_saved_state(spark, workdir):
+    tables = _tables(spark, workdir)
+    _land(spark, workdir + "/feed", [[flat(epoch(1), "a", "great rollout")], [flat(epoch(2), "b", "slow rollout!")]])
+    learned = jobs.learned_lexicon_stream_job(spark, tables, work=workdir + "/l", feed_folder=workdir + "/feed")
+    assert sorted(tuple(r) for r in learned.collect()) == [("rollout", 3, 1, 3.0), ("rollout!", -1, 1, -1.0)]
+
+
+def test_service_with_a_processing_time_trigger(spark, workdir):
+    _land(spark, workdir + "/feed", [[flat(epoch(1), "a", "great"), flat(epoch(2), "b", "slow")]])
+    query = jobs.start_sentiment_stream(
+        feed_stream(spark, workdir + "/feed"),
+        sentiment.lexicon_load(lexicon_lines(spark)),
+        workdir + "/service",
+        {"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(r.score for r in jobs.scored_messages(spark, workdir + "/service").collect()) == [-1, 3]
+
+
+def test_landed_object_without_a_channel_counts_once(spark, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "LANDING_GLOB", "*.parquet")
+    line = '{"ts": "1704067200.000100", "user": "a", "text": "hello"}'
+    for name in ("2024-01-01/a", "2024-01-01/b"):
+        rows = spark.createDataFrame([(name, 1, line)], LANDING_LINES_SCHEMA).coalesce(1)
+        rows.write.mode("append").parquet(workdir + "/landing")
+        time.sleep(1.1)
+    out = jobs.landing_folder_stream(spark, workdir + "/landing", work=workdir + "/landed").collect()
+    assert [(r.channel_name, r.msg_id, r.text) for r in out] == [(None, "1704067200.000100", "hello")]
+
+
 def test_sentiment_and_daily_streams_equal_batch(spark, workdir):
     tables = _tables(spark, workdir)
     day = 86400
