@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chatpulse.llm.svm import bounded_sample, remainder, train_svm
-from chatpulse.llm.textarrays import ALPHANUMERIC, LOWER, NOT_SPACE, utf8, with_result, word_bounds
+from chatpulse.llm.textarrays import (
+    ALPHANUMERIC,
+    LOWER,
+    NOT_SPACE,
+    byte_values,
+    span_hashes,
+    utf8,
+    with_result,
+    word_bounds,
+)
 
 SAMPLE_PER_LABEL = 1000
 SAMPLE_CHARS = 20_000  # longer texts are scored, but not learned from
@@ -35,7 +44,9 @@ _GAPS = [(a, b, 0.5 ** (a + b - 2)) for a in (1, 2, 3) for b in (1, 2, 3)]
 _RESULT = StructType([StructField("score", DoubleType())])
 
 
-_DOUBT = 5  # texts without the letters that are assumed besides, so that rare letters tell little
+_BEGINNINGS = range(5, 11)  # bytes, with the leading space
+_DOUBT = 5  # clean texts with the same beginning that are assumed besides, so that rare ones tell little
+_CLEAN_WEIGHT = 5
 _SHORT = 6  # letters, with the leading space
 _MOST_WORDS = 1500  # of each sort that a machine is fitted on
 _AT_ONCE = 200  # words whose feature vectors are held at once
@@ -167,22 +178,31 @@ class ToxicityModel:
 
     @staticmethod
     def _first_guess(words: _Words, toxic: np.ndarray) -> np.ndarray:
-        """Per word, the share of toxic texts among those with the same four letters, on average over the word."""
-        scores = np.zeros(len(words.letters))
-        n = len(scores) - 3
-        if n > 0:
-            letters = words.letters.astype(np.uint32)
-            feature = (letters[:n] << 24) | (letters[1 : n + 1] << 16) | (letters[2 : n + 2] << 8) | letters[3:]
-            own = np.flatnonzero(words.word[:n] == words.word[3:])
-            _, which = np.unique(feature[own], return_inverse=True)
+        """Per word, how far its letters belong to toxic texts, from 0 to 2.
+
+        That is the share of toxic texts among those with the same beginning, for the most telling
+        beginning, plus the same share for each four letters in a row, averaged over the word.
+        """
+        values = byte_values(words.letters)
+        sizes = np.diff(np.append(words.starts, len(words.letters)))
+        as_many = toxic.sum() / (~toxic).sum()  # brings both kinds to the same number of texts
+
+        def share(starts: np.ndarray, length: int, doc: np.ndarray) -> np.ndarray:
+            _, which = np.unique(span_hashes(values, starts, starts + length), return_inverse=True)
             kinds = int(which.max(initial=0)) + 1
-            pairs = np.unique(words.doc[words.word[own]] * np.int64(kinds) + which)
+            pairs = np.unique(doc * np.int64(kinds) + which)
             seen = np.zeros((2, kinds))
             np.add.at(seen, (toxic[pairs // kinds].astype(int), pairs % kinds), 1)
-            as_many = toxic.sum() / (~toxic).sum()  # brings both kinds to the same number of texts
-            scores[own] = (seen[1] / (seen[1] + seen[0] * as_many + _DOUBT))[which]
-        sizes = np.diff(np.append(words.starts, len(scores)))
-        return np.add.reduceat(scores, words.starts) / np.maximum(sizes - 3, _SHORT - 3)
+            return (seen[1] / (seen[1] + seen[0] * as_many + _DOUBT))[which]
+
+        beginning = np.zeros(len(words.starts))
+        for n in _BEGINNINGS:
+            own = np.flatnonzero(sizes >= n)
+            beginning[own] = np.maximum(beginning[own], share(words.starts[own], n, words.doc[own]))
+        letters = np.zeros(len(words.letters))
+        own = np.flatnonzero(words.word[:-3] == words.word[3:])
+        letters[own] = share(own, 4, words.doc[words.word[own]])
+        return beginning + np.add.reduceat(letters, words.starts) / np.maximum(sizes - 3, _SHORT - 3)
 
     @staticmethod
     def _fit(guilty: list[str], innocent: list[str], landmarks: list[str], rng: np.random.Generator) -> np.ndarray:
@@ -199,10 +219,14 @@ class ToxicityModel:
         return (basis.T @ (whiten @ weights[:-1])).astype(np.float32)
 
     def _calibrate(self, margin: np.ndarray, toxic: np.ndarray) -> None:
-        """Put one half where the fewest training texts fall on the wrong side."""
+        """Put one half where the fewest training texts fall on the wrong side.
+
+        Clean texts are many times as frequent as in the sample, so each counts for several.
+        """
         order = np.argsort(margin)
         margin, toxic = margin[order], toxic[order]
-        wrong = np.cumsum(toxic) + (~toxic).sum() - np.cumsum(~toxic)  # if all up to here count as clean
+        # If all up to here count as clean:
+        wrong = np.cumsum(toxic) + _CLEAN_WEIGHT * ((~toxic).sum() - np.cumsum(~toxic))
         best = np.flatnonzero(wrong == wrong.min())
         cut = best[len(best) // 2]
         self.middle = float((margin[cut] + margin[min(cut + 1, len(margin) - 1)]) / 2)
