@@ -52,7 +52,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(named, prepend=-1))
     last = np.append(first[1:], len(named)) - 1
     anchors = named[first]
-    return anchors, hashes[anchors], windows[first], windows[last]
+    # As the smallest of many, these hashes are small; mixed again, they spread over all buckets.
+    return anchors, mix(hashes[anchors]), windows[first], windows[last]
 
 
 class _Block:
