@@ -49,7 +49,7 @@ _DOUBT = 5  # clean texts with the same beginning that are assumed besides, so t
 _CLEAN_WEIGHT = 5
 _SHORT = 6  # letters, with the leading space
 _MOST_WORDS = 1500  # of each sort that a machine is fitted on
-_AT_ONCE = 200  # words whose feature vectors are held at once
+_AT_ONCE = 100  # words whose feature vectors are held at once
 
 
 def _disguise(word: str, rng: np.random.Generator) -> str:
@@ -95,7 +95,7 @@ class _Words:
         inside = np.ones(len(self.letters), bool)
         inside[self.starts] = False
         self.letters[inside] = LOWER[data[letters]]
-        self.word = np.cumsum(~inside) - 1
+        self.word = np.cumsum(~inside, dtype=np.int32) - 1
         size = np.diff(np.append(self.starts, len(self.letters)))
         # Length of the word's own feature vector if no triple occurs in it twice.  Short words count
         # as longer than they are: the few triples of "lo" must not make it equal to "loser".
@@ -126,7 +126,8 @@ class _Words:
         for feature, inside, weight in self.triples():
             at = np.flatnonzero(inside)
             np.add.at(rows, (self.word[at], feature[at]), np.float32(weight))
-        return rows / self.norm[:, None]
+        rows /= self.norm[:, None].astype(np.float32)
+        return rows
 
     def text(self, word: int) -> str:
         end = self.starts[word + 1] if word + 1 < len(self.starts) else len(self.letters)
