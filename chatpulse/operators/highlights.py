@@ -304,7 +304,8 @@ def message_clusters(messages: DataFrame, k: int = 8, seed: int = 7, features: i
     """Group messages into at most k clusters by the words of their text (TF-IDF + k-means).
 
     Words are the scorer's lower-cased letter tokens.  Runs on Spark ML; the model is fitted on
-    all messages and every message gets exactly one cluster id in [0, k).
+    all messages and every message gets exactly one cluster id in [0, k).  Fitting passes over the
+    word counts many times, so these are materialised first and the messages are read once.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -319,6 +320,7 @@ def message_clusters(messages: DataFrame, k: int = 8, seed: int = 7, features: i
         ),
     )
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features).transform(words)
+    tf = detach(tf.drop("words"))
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     vec = Normalizer(inputCol="tfidf", outputCol="features").transform(idf)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)

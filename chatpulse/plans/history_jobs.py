@@ -51,7 +51,8 @@ def merge_into_archive(spark: SparkSession, rows: DataFrame, archive: str) -> No
 
     Only the days the new rows touch are read, merged (a feed row wins over a history row, a
     stored row over an equal new one) and replaced; the merged days are checkpointed first, so
-    the write never reads the files it replaces.
+    the write never reads the files it replaces.  The new rows serve both to find the days and to
+    merge, so pass them materialised.
     """
     existing = read_or_empty(spark, archive, rows.select(*ARCHIVE_COLUMNS).schema)
     days = rows.select("day").distinct()
@@ -74,7 +75,7 @@ def message_archive_job(
     """
     archive = archive or run_folder(spark, "archive") + "/messages"
     rows = history.archive_rows(messages(spark, tables_dir), history_named_messages(spark, tables_dir))
-    merge_into_archive(spark, rows, archive)
+    merge_into_archive(spark, detach(rows), archive)
     if table_name:
         return register_table(spark, table_name, archive).select(*ARCHIVE_COLUMNS)
     return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
@@ -83,14 +84,14 @@ def message_archive_job(
 def history_backfill_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Flatten pages, resolve names, export TSV, and return (and archive) what the feed missed."""
     work = work or run_folder(spark, "history_backfill")
-    pages = history.history_messages(table(spark, tables_dir, "history_pages"))
+    pages = detach(history.history_messages(table(spark, tables_dir, "history_pages")))
     write_history_tsv(pages, work + "/tsv")
     # The export must read back as written; a mismatch stops the job before anything is archived.
     exported = read_history_tsv(spark, work + "/tsv").count()
     if exported != pages.count():
         raise RuntimeError(f"history TSV export read back {exported} rows, expected {pages.count()}")
     named = history.history_named_messages(pages, table(spark, tables_dir, "members"))
-    missing = history.history_missing_from_feed(named, messages(spark, tables_dir))
+    missing = detach(history.history_missing_from_feed(named, messages(spark, tables_dir)))
     archive_rows = missing.select(
         "channel_id",
         "msg_id",

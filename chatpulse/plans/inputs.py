@@ -39,6 +39,9 @@ def measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_measures(messages(spark, tables_dir), lexicon(spark, tables_dir), columns)
 
 
-def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily metrics table per team and day."""
+def daily(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    """The daily metrics table per team and day: the one stored under `stored`, or computed anew."""
+    if stored:
+        use_utc(spark)
+        return spark.read.parquet(stored)
     return activity.daily_kpis(measures(spark, tables_dir))

@@ -1,4 +1,8 @@
-"""Dashboard report jobs over the daily metrics series."""
+"""Dashboard report jobs over the daily metrics series.
+
+Each report takes `stored`, the folder of a daily table that `store_daily_kpis` wrote; without it
+the series is computed from the messages.
+"""
 
 from __future__ import annotations
 
@@ -10,36 +14,42 @@ from chatpulse.operators import cells, reports
 from chatpulse.plans.inputs import daily, table
 
 
-def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.day_over_day(daily(spark, tables_dir))
+def store_daily_kpis(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Compute the daily metrics once and store them in the new folder `path` for the reports."""
+    daily(spark, tables_dir).write.parquet(path)
+    return daily(spark, tables_dir, path)
+
+
+def day_over_day(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.day_over_day(daily(spark, tables_dir, stored))
 
 
-def week_vs_week_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.week_vs_week_series(daily(spark, tables_dir))
+def week_vs_week_series(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.week_vs_week_series(daily(spark, tables_dir, stored))
 
 
-def week_over_week_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.week_over_week_users(daily(spark, tables_dir))
+def week_over_week_users(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.week_over_week_users(daily(spark, tables_dir, stored))
 
 
-def sentiment_mtd_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sentiment_mtd_avg(daily(spark, tables_dir))
+def sentiment_mtd_avg(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.sentiment_mtd_avg(daily(spark, tables_dir, stored))
 
 
-def sentiment_wtd_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sentiment_wtd_avg(daily(spark, tables_dir))
+def sentiment_wtd_avg(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.sentiment_wtd_avg(daily(spark, tables_dir, stored))
 
 
-def latest_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_day_summary(daily(spark, tables_dir))
+def latest_day_summary(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    return reports.latest_day_summary(daily(spark, tables_dir, stored))
 
 
-def last_n_days(spark: SparkSession, tables_dir: str, n: int = 7) -> DataFrame:
-    return reports.last_n_days(daily(spark, tables_dir), n)
+def last_n_days(spark: SparkSession, tables_dir: str, n: int = 7, stored: str | None = None) -> DataFrame:
+    return reports.last_n_days(daily(spark, tables_dir, stored), n)
 
 
-def sentiment_trend(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return reports.sentiment_trend(daily(spark, tables_dir), n)
+def sentiment_trend(spark: SparkSession, tables_dir: str, n: int = 10, stored: str | None = None) -> DataFrame:
+    return reports.sentiment_trend(daily(spark, tables_dir, stored), n)
 
 
 def dashboard_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from chatpulse.operators import reports
+from chatpulse.plans import report_jobs
 
 # Five daily rows: messages, users, sentiment.
 FIVE = [
@@ -79,3 +80,20 @@ def test_dashboard_tiles(spark):
     assert (t["day"], t["total_msgs"], t["unique_users"], t["dod_pct"]) == (dt.date(2024, 2, 5), 11, 2, -75.0)
     assert (t["this_week"], t["last_week"], t["change_pct"], t["arrow"]) == (27, None, None, None)
     assert t["latest_text"] == "05 Feb 2024, 9:05:30"
+
+
+def test_reports_from_the_stored_table(spark, data_dir, workdir):
+    tables, stored = data_dir + "/sf0.001", workdir + "/daily"
+    assert report_jobs.store_daily_kpis(spark, tables, stored).count() > 0
+    for report in (
+        report_jobs.day_over_day,
+        report_jobs.week_vs_week_series,
+        report_jobs.week_over_week_users,
+        report_jobs.sentiment_mtd_avg,
+        report_jobs.sentiment_wtd_avg,
+        report_jobs.latest_day_summary,
+        report_jobs.last_n_days,
+        report_jobs.sentiment_trend,
+    ):
+        served = report(spark, tables_dir="", stored=stored)
+        assert sorted(map(str, served.collect())) == sorted(map(str, report(spark, tables).collect()))
