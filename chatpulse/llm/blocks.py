@@ -147,20 +147,28 @@ def list_keys(keys: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[tu
             yield bucket, len(part).to_bytes(8, "little") + part + squeeze(values[begin:end])
 
 
-def judge_keys(entries: list[bytes]) -> list[bytes]:
-    """Two bits per key: whether another block has it with a smaller value, and whether any has it."""
-    keys, values = [], []
-    for entry in entries:
-        cut = 8 + int.from_bytes(entry[:8], "little")
-        keys.append(np.cumsum(unsqueeze(entry[8:cut], np.uint64), dtype=np.uint64))
-        values.append(unsqueeze(entry[cut:], np.int64))
+def read_keys(entry: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of one entry of `list_keys`."""
+    cut = 8 + int.from_bytes(entry[:8], "little")
+    return np.cumsum(unsqueeze(entry[8:cut], np.uint64), dtype=np.uint64), unsqueeze(entry[cut:], np.int64)
+
+
+def judge_keys(entries: list[bytes], crowd: int | None = None) -> list[bytes]:
+    """Two bits per key: whether another block has it with a smaller value, and whether any has it.
+
+    With `crowd`, the first bit tells instead whether the key's values add up to more than that.
+    """
+    keys, values = zip(*map(read_keys, entries), strict=True)
     sizes = np.cumsum([len(k) for k in keys])[:-1]
     keys, values = np.concatenate(keys), np.concatenate(values)
     order = np.argsort(keys, kind="stable")
     edge = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
     counts = np.diff(np.append(edge, len(keys)))
     bits = np.zeros((2, len(keys)), bool)
-    bits[0, order] = np.repeat(np.minimum.reduceat(values[order], edge), counts) < values[order]
+    if crowd is None:
+        bits[0, order] = np.repeat(np.minimum.reduceat(values[order], edge), counts) < values[order]
+    else:
+        bits[0, order] = np.repeat(np.add.reduceat(values[order], edge) > crowd, counts)
     bits[1, order] = np.repeat(counts > 1, counts)
     return [np.packbits(part).tobytes() for part in np.split(bits, sizes, axis=1)]
 

@@ -11,11 +11,15 @@ few and loses nothing:
   (see `suffixes`).  A window is `d` bytes before its anchor and 400 - d after it.  It occurs
   again exactly if another anchor agrees with it that far on both sides, which the common prefixes
   of neighbours in the two orders tell.
+- An anchor that occurs very often, such as one in a common line, would bring all the text around it
+  into one task.  Its windows are spread over all tasks instead, by a hash of their whole 400 bytes,
+  and equal ones meet there.  Two hashes with 96 bits together tell them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ from chatpulse.llm.textarrays import byte_values, mix, span_hashes, spread, utf8
 WINDOW = 400
 _ANCHOR = 100
 _BEFORE = WINDOW - _ANCHOR  # most bytes of a window before its anchor
+CROWD = 1000  # an anchor that occurs more often has its windows spread
+_OTHER_VALUES = np.random.default_rng(20240102).integers(1, 1 << 63, 256).astype(np.uint64)
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,27 +88,73 @@ class _Block:
         self.keys, self.repeated = hashes[first], counts[order] > 1
         self.begin, self.anchor, self.end = begin[first], self.at[first], end[first]
         self.least, self.most = self.anchor - self.high[first], self.anchor - self.low[first]
+        self.sizes = self.most - self.least + 1
+        self.crowded = answers[0][self.which[kept]][first]
+        self._list_windows()
+
+    def _list_windows(self) -> None:
+        """The distinct windows of crowded anchors, sorted by hash."""
+        sizes = self.sizes[self.crowded]
+        starts = np.repeat((self.anchor - self.least)[self.crowded], sizes) - spread(sizes)
+        hashes = span_hashes(byte_values(self.data), starts, starts + WINDOW)
+        self.windows, first, self.window, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        self.window_repeated, starts = counts > 1, starts[first]
+        checks = span_hashes(_OTHER_VALUES[self.data], starts, starts + WINDOW)
+        self.window_checks = (checks >> np.uint64(32)).astype(np.int64)
 
 
 def _list_anchors(body: bytes, answers: list, buckets: int) -> Iterator[tuple[int, bytes]]:
     block = _Block(body)
-    return bl.list_keys(block.hashes, np.zeros(len(block.hashes), np.int64), buckets)
+    return bl.list_keys(block.hashes, block.counts, buckets)
 
 
 def _list_surroundings(body: bytes, answers: list, buckets: int) -> Iterator[tuple[int, bytes]]:
     block = _Block(body)
     block.keep_shared(bl.read_answers(answers[0], block.hashes, buckets))
-    whole, at = block.data.tobytes(), bl.in_buckets(block.keys, buckets)
-    numbers = np.stack([block.anchor - block.begin, block.end - block.anchor, block.least, block.most]).astype(np.uint16)
+    sparse = ~block.crowded
+    begin, anchor, end = block.begin[sparse], block.anchor[sparse], block.end[sparse]
+    whole, at = block.data.tobytes(), bl.in_buckets(block.keys[sparse], buckets)
+    numbers = np.stack([anchor - begin, end - anchor, block.least[sparse], block.most[sparse]]).astype(np.uint16)
+    windows = dict(bl.list_keys(block.windows, block.window_checks, buckets))
     for bucket, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
+        around = b""
         if b > a:
-            text = b"".join(whole[x:y] for x, y in zip(block.begin[a:b].tolist(), block.end[a:b].tolist(), strict=True))
+            text = b"".join(whole[x:y] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist(), strict=True))
             part = bl.squeeze(numbers[:, a:b].ravel())
-            yield bucket, len(part).to_bytes(8, "little") + part + bl.squeeze(np.frombuffer(text, np.uint8))
-
-
-def _judge_surroundings(entries: list[bytes]) -> list[bytes]:
-    """Per entry, one bit for each window of each anchor: whether the window occurs again."""
+            around = len(part).to_bytes(8, "little") + part + bl.squeeze(np.frombuffer(text, np.uint8))
+        if around or bucket in windows:
+            yield bucket, len(around).to_bytes(8, "little") + around + windows.get(bucket, b"")
+
+
+def _judge_windows(entries: list[bytes]) -> list[np.ndarray]:
+    """Per entry, for each window of crowded anchors: whether another entry has it."""
+    keys, checks = zip(*map(bl.read_keys, entries), strict=True)
+    ends = np.cumsum([len(k) for k in keys])
+    keys, checks = np.concatenate(keys), np.concatenate(checks)
+    order = np.lexsort((checks, keys))
+    same = (np.diff(keys[order]) == 0) & (np.diff(checks[order]) == 0)
+    again = np.zeros(len(keys), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    return np.split(again, ends[:-1])
+
+
+def _judge(entries: list[bytes]) -> list[bytes]:
+    """Per entry, one bit for each window: those around its other anchors, then those of crowded ones."""
+    cuts = [8 + int.from_bytes(entry[:8], "little") for entry in entries]
+    bits = [[] for _ in entries]
+    for judge, parts in (
+        (_judge_surroundings, [entry[8:cut] for entry, cut in zip(entries, cuts, strict=True)]),
+        (_judge_windows, [entry[cut:] for entry, cut in zip(entries, cuts, strict=True)]),
+    ):
+        some = [i for i, part in enumerate(parts) if part]
+        for i, found in zip(some, judge([parts[i] for i in some]) if some else [], strict=True):
+            bits[i].append(found)
+    return [bl.squeeze(np.packbits(np.concatenate(found))) for found in bits]
+
+
+def _judge_surroundings(entries: list[bytes]) -> list[np.ndarray]:
+    """Per entry, for each window of each anchor: whether the window occurs again."""
     after, before, ranges = [], [], []
     for entry in entries:
         cut = 8 + int.from_bytes(entry[:8], "little")
@@ -129,21 +181,24 @@ def _judge_surroundings(entries: list[bytes]) -> list[bytes]:
         again[(first[own] + d - least[own])[order[1:][same]]] = True
         again[(first[own] + d - least[own])[order[:-1][same]]] = True
     ends = np.cumsum([int((r[1] - r[0] + 1).sum()) for r in ranges])
-    return [bl.squeeze(np.packbits(part)) for part in np.split(again, ends[:-1])]
+    return np.split(again, ends[:-1])
 
 
 def _clean(body: bytes, answers: list, buckets: int) -> pa.RecordBatch:
     block = _Block(body)
     block.keep_shared(bl.read_answers(answers[0], block.hashes, buckets))
-    sizes = block.most - block.least + 1
-    at = bl.in_buckets(block.keys, buckets)
-    sums = np.concatenate([[0], np.cumsum(sizes)])[at]
-    counts = np.diff(sums)[np.diff(at) > 0]
-    again = [
-        np.unpackbits(bl.unsqueeze(answer, np.uint8), count=n)
-        for answer, n in zip(answers[1], counts.tolist(), strict=True)
-    ]
-    again = np.concatenate([np.zeros(0, np.uint8), *again]).astype(bool) | np.repeat(block.repeated, sizes)
+    sizes, sparse = block.sizes, ~block.crowded
+    sums = np.concatenate([[0], np.cumsum(sizes[sparse])])[bl.in_buckets(block.keys[sparse], buckets)]
+    counts = np.stack([np.diff(sums), np.diff(bl.in_buckets(block.windows, buckets))], axis=1)
+    around, windows = [np.zeros(0, bool)], [np.zeros(0, bool)]
+    for answer, (n, m) in zip(answers[1], counts[counts.any(axis=1)].tolist(), strict=True):
+        bits = np.unpackbits(bl.unsqueeze(answer, np.uint8), count=n + m).astype(bool)
+        around.append(bits[:n])
+        windows.append(bits[n:])
+    again = np.repeat(block.repeated, sizes)
+    crowded = np.repeat(block.crowded, sizes)
+    again[~crowded] |= np.concatenate(around)
+    again[crowded] |= (np.concatenate(windows) | block.window_repeated)[block.window]
     # From surroundings back to every anchor that has them, and on to its windows.
     sizes_at = sizes[block.place]
     step = spread(sizes_at)
@@ -168,15 +223,16 @@ def _clean(body: bytes, answers: list, buckets: int) -> pa.RecordBatch:
     )
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """One row per document: `n_bytes`, `n_removed`, `n_spans` (runs removed) and `kept` (binary).
 
     A byte goes if a string of 400 bytes over it also starts anywhere else, in the same document or
     another; every occurrence goes, and strings are judged on the texts as they came.  Null texts
-    are empty.  Rows are judged one by one, so repeated or missing ids change nothing.
+    are empty.  Rows are judged one by one, so repeated or missing ids change nothing.  `crowd` moves
+    work between tasks and leaves the result as it is.
     """
     packed = bl.pack_blocks(docs, doc_id, text)
-    asked = bl.ask(bl.ask(packed, _list_anchors, bl.judge_keys), _list_surroundings, _judge_surroundings)
+    asked = bl.ask(bl.ask(packed, _list_anchors, partial(bl.judge_keys, crowd=crowd)), _list_surroundings, _judge)
     buckets = bl.bucket_count(docs.sparkSession)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

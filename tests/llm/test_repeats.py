@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
-from chatpulse.llm.repeats import WINDOW, remove_repeats
+import pytest
+
+from chatpulse.llm import blocks, repeats
+from chatpulse.llm.repeats import CROWD, WINDOW, remove_repeats
 
 
 def expected(docs: dict[int, str | None]) -> dict[int, tuple[int, int, int, bytes]]:
@@ -43,12 +47,31 @@ def made_up_docs(seed: int) -> dict[int, str | None]:
     return docs
 
 
-def test_repeats_match_the_rule(spark):
+@pytest.mark.parametrize("crowd", [CROWD, 8, 0])
+def test_repeats_match_the_rule(spark, crowd):
     docs = made_up_docs(11)
     frame = spark.createDataFrame([(d, t, 1) for d, t in docs.items()], "doc_id long, text string, kept int")
-    rows = remove_repeats(frame.repartition(5)).collect()
+    rows = remove_repeats(frame.repartition(5), crowd=crowd).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected(docs)
 
 
+def test_text_around_a_common_line_is_spread(spark):
+    rng = random.Random(5)
+
+    def prose(n: int) -> str:
+        return "".join(rng.choice("aeinrst ") for _ in range(n))
+
+    line = prose(200)
+    frame = spark.createDataFrame([(d, prose(400) + line + prose(400)) for d in range(1000)], "doc_id long, text string")
+    packed = blocks.pack_blocks(frame, "doc_id", "text")
+    sizes, buckets = Counter(), blocks.bucket_count(spark)
+    for row in blocks.ask(packed, repeats._list_anchors, partial(blocks.judge_keys, crowd=50)).collect():
+        for bucket, entry in repeats._list_surroundings(row.body, row.answers, buckets):
+            sizes[bucket] += len(entry)
+    assert len(sizes) == buckets
+    assert max(sizes.values()) < 2 * min(sizes.values())
+    assert all(r.n_removed == 0 for r in remove_repeats(frame, crowd=50).collect())
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
