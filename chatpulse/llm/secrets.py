@@ -73,6 +73,27 @@ def _cut(text: Column, span: Column) -> Column:
     return F.substring(text, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
 
 
+def _replace(text: Column, spans: Column, fill) -> Column:
+    """`text` with its sorted `spans` replaced.
+
+    `fill(new, size)` gives what stands for a span: `new` is false where an earlier span overlaps it,
+    and `size` is the number of characters that no earlier span has.
+    """
+
+    def step(state: Column, span: Column) -> Column:
+        begin, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        before = _cut(text, F.struct(state["at"].alias("start"), begin.alias("end")))
+        part = fill(span["start"] >= state["at"], (end - begin).cast("int"))
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(before, part)).alias("parts"))
+
+    def finish(state: Column) -> Column:
+        rest = F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
+        return F.concat(F.array_join(state["parts"], ""), rest)
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+
+
 def character_ratios(docs: DataFrame, text: str = "text") -> list[float]:
     """Log-likelihood ratio of each pair of characters: random strings against ordinary words.
 
@@ -85,8 +106,10 @@ def character_ratios(docs: DataFrame, text: str = "text") -> list[float]:
         F.regexp_extract_all(body, F.lit(ACCESS), F.lit(0)),
         F.regexp_extract_all(body, F.lit(HEX), F.lit(0)),
     )
-    secret = F.when(body.rlike(f"{ASSIGN}|(?-i:{ACCESS}|{HEX})"), values).otherwise(F.array().cast("array<string>"))
-    words = F.regexp_extract_all(body, F.lit(_LONG % MIN_SAMPLE), F.lit(0))
+    form = f"{ASSIGN}|(?-i:{ACCESS}|{HEX})"
+    secret = F.when(body.rlike(form), values).otherwise(F.array().cast("array<string>"))
+    # A word that holds a known form is no ordinary identifier, and often has another secret beside it.
+    words = F.filter(F.regexp_extract_all(body, F.lit(_LONG % MIN_SAMPLE), F.lit(0)), lambda w: ~w.rlike(form))
     samples = docs.select(secret.alias("secret"), words.alias("words")).select(
         F.explode(
             F.concat(
@@ -136,18 +159,17 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secret_spans"
     """`docs` with one column more: the spans of secrets as (start, kind, end), sorted.
 
     Positions count code points and `end` is exclusive; `kind` is an index into KINDS.  Spans of
-    the known forms are all there, overlapping or not; one found by the models is left out where a
-    known form overlaps it.  Null texts have no spans.  The models learn from `samples`, or from
-    `docs` itself.
+    the known forms are all there, overlapping or not.  The models judge what is left of a long string
+    when known forms are cut out of it.  Null texts have no spans.  The models learn from `samples`, or
+    from `docs` itself.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     ratios = character_ratios(samples if samples is not None else docs, text)
-    both = docs.withColumn(into, F.struct(_known(body).alias("known"), _random(body, ratios).alias("random")))
-    known, random = F.col(into)["known"], F.col(into)["random"]
-    apart = F.filter(
-        random, lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
-    return both.withColumn(into, F.array_sort(F.concat(known, apart)))
+    found = docs.withColumn(into, F.array_sort(_known(body)))
+    # Blanks in place of the known forms leave all other characters where they are.
+    rest = _replace(body, F.col(into), lambda new, size: F.repeat(F.lit(" "), size))
+    found = found.withColumn(into, F.struct(F.col(into).alias("known"), rest.alias("rest")))
+    return found.withColumn(into, F.array_sort(F.concat(F.col(into)["known"], _random(F.col(into)["rest"], ratios))))
 
 
 def _listed(spans: Column) -> Column:
@@ -177,20 +199,5 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[redacted]"
     while spans in docs.columns:
         spans += "_"
     found = find_secrets(docs, text, spans)
-    body = F.col(text)
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.struct(state["at"].alias("start"), span["start"].alias("end"))
-        return F.when(
-            span["start"] >= state["at"],
-            F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(_cut(body, before), F.lit(mark))).alias("parts")),
-        ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts")))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def finish(state: Column) -> Column:
-        rest = F.substring(body, (state["at"] + 1).cast("int"), F.length(body))
-        return F.concat(F.array_join(state["parts"], ""), rest)
-
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(body)
+    clean = _replace(F.col(text), F.col(spans), lambda new, size: F.when(new, F.lit(mark)).otherwise(""))
     return found.withColumn(text, clean).select(docs.columns)

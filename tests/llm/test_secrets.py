@@ -44,9 +44,15 @@ def made_up_docs() -> dict[int, str | None]:
         words[40:40] = rng.choice([[], [f'token = "{pick("0123456789abcdef", 40)}"'], ["AKIA" + pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16)]])
         docs[d] = " ".join(words)
     docs[200] = "the upload used " + pick("0123456789abcdef", 22) + " for it"  # too short for a known form
+    docs[201] = "keys AKIA" + pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16) + "/" + pick("0123456789abcdef", 22) + " end"
+    docs[202] = pick("0123456789abcdef", 32) + "/" + pick("0123456789abcdef", 22)
     return docs
 
 
+# What the models find, next to known forms or alone.
+RANDOM = {5: ["random:24:48"], 200: ["random:16:38"], 201: ["random:25:48"], 202: ["random:32:55"]}
+
+
 def test_known_forms_and_random_strings(spark):
     docs = made_up_docs()
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
@@ -57,7 +63,7 @@ def test_known_forms_and_random_strings(spark):
         assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         added = [s for s in r.spans.split(",") if s.startswith("random")]
         assert [s for s in r.spans.split(",") if s and s not in added] == [s for s in listed.split(",") if s]
-        assert added == (["random:16:38"] if r.doc_id == 200 else [])
+        assert added == RANDOM.get(r.doc_id, [])
 
 
 def test_redaction(spark):
@@ -73,5 +79,11 @@ def test_redaction(spark):
             assert "[redacted]" in r.text and not base_spans(r.text)
 
 
+def test_redaction_leaves_no_secret_beside_a_known_form(spark):
+    frame = spark.createDataFrame(list(made_up_docs().items()), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact_secrets(frame).filter("doc_id > 200").collect()}
+    assert clean == {201: "keys [redacted][redacted] end", 202: "[redacted][redacted]"}
+
+
 def test_no_documents(spark):
     assert secret_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
