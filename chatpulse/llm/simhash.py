@@ -234,8 +234,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one document of each component, the one with the smallest id.
 
-    Rows without an id cannot be told apart from their group and are kept.
+    Rows are judged by id and text, so where ids repeat, each row follows its own text and one row of
+    each component stays.  Rows without an id are kept.
     """
-    groups = simhash_groups(docs, doc_id, text)
-    copies = groups.filter(F.col(doc_id) > F.col("component_id")).select(doc_id)
-    return docs.join(copies, doc_id, "left_anti").select(docs.columns)
+    name = "text_hash"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    rows = docs.withColumn(name, F.xxhash64(text))
+    key = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col(name).alias("hash")))
+    groups = simhash_groups(rows.select(key.alias("row"), F.col(text).alias("text")), "row", "text")
+    copies = groups.filter("row > component_id").select(F.col("row.id").alias(doc_id), F.col("row.hash").alias(name))
+    kept = rows.filter(F.col(doc_id).isNotNull()).join(copies, [doc_id, name], "left_anti").dropDuplicates([doc_id, name])
+    return kept.select(docs.columns).union(docs.filter(F.col(doc_id).isNull()))

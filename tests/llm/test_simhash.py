@@ -54,6 +54,16 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(component.values())
 
 
+def test_repeated_ids_are_judged_row_by_row(spark):
+    rng = random.Random(4)
+    one, two, three = (" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, one), (1, one), (1, one.upper()), (2, one), (2, two), (3, two), (3, three), (None, one), (None, one)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = sorted((r.doc_id, r.text.lower()) for r in kept if r.doc_id is not None)
+    assert named == [(1, one), (2, two), (3, three)]
+    assert [r.text for r in kept if r.doc_id is None] == [one, one]
+
+
 def test_four_errors_leave_a_common_key():
     rng = random.Random(9)
     for _ in range(500):
