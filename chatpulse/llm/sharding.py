@@ -20,6 +20,10 @@ UNITS_PER_SHARD = 256
 ROW_BYTES = 16  # what a row takes besides its text
 _KEY = ["large", "unit", "piece"]
 _WHOLE = 0.25  # a group of copies stays in one shard up to this part of a shard
+# Letters of scripts written without spaces: Thai to Burmese, Khmer, kana, Chinese characters.
+_ALONE = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# Such a letter counts as a token, and so does any other word, or each 20 characters of a longer one.
+TOKEN = rf"[{_ALONE}]|[^\s\p{{Z}}{_ALONE}]{{1,20}}+"
 
 
 def place(needs: np.ndarray, shards: int) -> np.ndarray:
@@ -65,13 +69,12 @@ def shard_documents(
     slots like any other row.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    spaces = F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit("")))
     rows = detach(
         docs.select(
             F.col(doc_id).alias("id"),
             (F.octet_length(body) + F.lit(ROW_BYTES)).cast("long").alias("size"),
             F.crc32(body.cast("binary")).alias("text_crc32"),
-            (spaces + 1).cast("long").alias("tokens"),
+            F.regexp_count(body, F.lit(TOKEN)).cast("long").alias("tokens"),
             F.xxhash64(body).alias("text_hash"),
         )
     )

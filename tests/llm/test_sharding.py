@@ -4,6 +4,9 @@ import random
 from collections import defaultdict
 from zlib import crc32
 
+from pyspark.sql import functions as F
+
+from chatpulse.llm import sharding
 from chatpulse.llm.sharding import balanced_shards
 
 
@@ -34,5 +37,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(len(shards) == 1 for text, shards in homes.items() if text != "a very common text")
 
 
+def test_tokens_are_even_in_all_scripts(spark):
+    rng = random.Random(6)
+    # As many bytes in each text, but one token or hundreds of them.
+    texts = ["é" * 10 + "\t" * 580 if rng.random() < 0.9 else rng.choice(["語" * 200, "a\n" * 300]) for _ in range(400)]
+    docs = [(i, f"{i:03d}\n{t}") for i, t in enumerate(texts)]
+    tokens = {i: 1 + (200 if "語" in t else 300 if "a" in t else 1) for i, t in docs}
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    counted = frame.select("doc_id", F.regexp_count("text", F.lit(sharding.TOKEN)).alias("n")).collect()
+    assert {r.doc_id: r.n for r in counted} == tokens
+    sums = defaultdict(int)
+    for r in balanced_shards(frame, shards=4).collect():
+        sums[r.shard] += tokens[r.doc_id]
+    assert max(sums.values()) < 1.15 * min(sums.values())
+
+
 def test_no_documents(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
