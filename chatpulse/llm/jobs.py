@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import decontaminate, embeddings, language, packing, passages, repeats, secrets, sharding, simhash, toxicity
+from chatpulse.llm import (
+    decontaminate,
+    embeddings,
+    filter_audit,
+    language,
+    packing,
+    passages,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 from chatpulse.sources.tables import table_path
 
 
@@ -69,3 +81,9 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
     return secrets.secret_report(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes, in every order in which they can run."""
+    documents, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(documents, labels)
