@@ -229,6 +229,73 @@ def daily_kpi_merge(
     return merged
 
 
+def add_people(rows: DataFrame) -> DataFrame:
+    """Add up `people_days` rows of the same people, such as those of several batches."""
+    return rows.groupBy("team_id", "channel_id", "user_name", "day").agg(
+        F.sum("messages").alias("messages"), F.sum("sentiment").alias("sentiment"), F.max("latest").alias("latest")
+    )
+
+
+def people_days(scored: DataFrame) -> DataFrame:
+    """What each person did per channel and day: messages, sentiment and the last message.
+
+    These rows add up: daily metrics of any grouping follow from them with exact user counts, and
+    rows of new messages are simply added to stored ones.
+    """
+    return add_people(
+        scored.select(
+            "team_id",
+            "channel_id",
+            "user_name",
+            F.lit(1).cast("bigint").alias("messages"),
+            F.col("score").alias("sentiment"),
+            F.struct("ts", "msg_id", "channel_name").alias("latest"),
+            "day",
+        )
+    )
+
+
+def daily_of_people(people: DataFrame, by: Sequence[str] = ("team_id",)) -> DataFrame:
+    """The daily metrics of `daily_kpis` from `people_days` rows, and the last message's channel name."""
+    return people.groupBy(*by, "day").agg(
+        F.sum("messages").alias("total_msgs"),
+        F.count_distinct("user_name").alias("unique_users"),
+        F.sum("sentiment").alias("total_sentiment"),
+        F.max("latest.ts").alias("latest_ts"),
+        F.max("latest")["channel_name"].alias("channel_name"),
+    )
+
+
+def channel_panes(messages: DataFrame, pane: int) -> DataFrame:
+    """Messages and latest time per channel, person and pane of `pane` seconds."""
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / pane) * pane)
+    return messages.groupBy("channel_id", "user_name", start.alias("pane_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.max("ts").alias("latest_ts")
+    )
+
+
+def windows_of_pane(length: int, slide: int) -> Column:
+    """Starts of all windows of `length` seconds, one every `slide` seconds, that hold a pane."""
+    at = F.unix_seconds("pane_start")
+    last = F.floor(at / slide) * slide
+    first = (F.floor((at - length) / slide) + 1) * slide
+    return F.transform(F.sequence(first, last, F.lit(slide).cast("bigint")), F.timestamp_seconds)
+
+
+def channel_windows(panes: DataFrame, length: int, slide: int) -> DataFrame:
+    """Messages, distinct users and latest time per channel and window, from panes that fit in them."""
+    held = panes.withColumn("window_start", F.explode(windows_of_pane(length, slide)))
+    return (
+        held.groupBy("channel_id", "window_start")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count_distinct("user_name").alias("users"),
+            F.max("latest_ts").alias("latest_ts"),
+        )
+        .withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(length)))
+    )
+
+
 def channel_heatmap(messages: DataFrame) -> DataFrame:
     """Messages and distinct users per channel, UTC weekday (1 = Monday) and UTC hour.
 

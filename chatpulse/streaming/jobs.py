@@ -1,47 +1,53 @@
 """Structured Streaming jobs over the message topic and the landing folder.
 
-Every job keeps its checkpoint and tables under one work folder (by default a fresh folder
-under the shared work root), runs with an `availableNow` trigger here (a processing-time
-trigger in service), and returns what it wrote, read back.
-
-* Windowed activity jobs parse each record once, keep accepted messages, de-duplicate
-  redeliveries within the 10-minute watermark, and aggregate by event-time window and user.  Each
-  micro-batch writes the rows it changed; the newest row of each window and user counts.
+Every job keeps its checkpoint and tables under one work folder (by default a fresh folder under the
+shared work root).  The jobs that take a tables folder run to the end of the feed and return what
+they wrote, read back; the `start_...` functions run the same work as a service on any stream of feed
+records, such as a Kafka topic, with any trigger.
+
+* Windowed activity jobs parse each record once, keep accepted messages, de-duplicate redeliveries
+  within the 10-minute watermark, and aggregate by event-time window and user.  Each micro-batch
+  writes the rows it changed; the newest row of each window and user counts.
 * Table-keeping jobs (sentiment, daily metrics, learned lexicon, landed messages) accept any
-  lateness.  Each micro-batch is written as its own (day, batch_id) partitions, after removing
-  messages that earlier batches of the same days already stored, so a replayed batch replaces
-  exactly what it wrote before.
+  lateness.  What a batch adds is stored under its number, so a replayed batch replaces exactly what
+  it wrote before, and the tables are merged every hundred batches (see `tables`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
+from chatpulse.functions.columns import utc_day
 from chatpulse.functions.joins import join_keys_null_safe
 from chatpulse.operators import activity, cells, ingest, landing, sentiment
 from chatpulse.session import run_folder, use_utc
-from chatpulse.sources.store import detach, load_learned, read_or_empty, save_learned, write_day_partitions
+from chatpulse.sources.store import detach, load_learned, save_learned
 from chatpulse.sources.tables import read_table, spread_narrow_input, table_path
+from chatpulse.streaming.messages import (
+    KEYS,
+    SLIM_MESSAGES,
+    ScoredMessages,
+    days_of,
+    merge_committed,
+    only_new,
+    rejects_table,
+    seconds_of,
+    start_batches,
+    take_messages,
+)
 from chatpulse.streaming.sources import feed_stream, landing_stream
+from chatpulse.streaming.tables import TARGET_BYTES, BatchTable, newest
 
 WATERMARK = "10 minutes"
+_NEVER = dt.datetime(1970, 1, 1)
 FEED_GLOB = "feed_records.parquet"
 LANDING_GLOB = "landing_lines.parquet"
 
 SCORED_COLUMNS = ["channel_id", "msg_id", "ts", "day", "team_id", "user_name", "text", "score"]
-KEYS = ["channel_id", "msg_id"]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -56,10 +62,6 @@ def accepted_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-
-
 def _source_folder(tables_dir: str, feed_folder: str | None = None) -> tuple[str, str | None]:
     """Where the feed lands: a folder of feed files, or the feed table inside a tables folder."""
     if feed_folder:
@@ -67,60 +69,71 @@ def _source_folder(tables_dir: str, feed_folder: str | None = None) -> tuple[str
     return tables_dir.rstrip("/"), FEED_GLOB
 
 
+def landed_feed(spark: SparkSession, tables_dir: str, feed_folder: str | None = None) -> DataFrame:
+    """The stream of feed records that have landed as files."""
+    use_utc(spark)
+    return feed_stream(spark, *_source_folder(tables_dir, feed_folder))
+
+
 # ---------------------------------------------------------------------------------------------
 # Windowed activity
 
 
+def _window_table(spark: SparkSession, work: str, approximate: bool) -> BatchTable:
+    """The rows per window, and per user unless `approximate`, that batches have changed."""
+    times = "window_start timestamp, window_end timestamp"
+    values, keys = "user_name string, messages bigint, latest_ts timestamp", ["user_name"]
+    if approximate:
+        values, keys = "users bigint, messages bigint", []
+    fold = newest("window_start", "window_end", *keys, "day")
+    return BatchTable(spark, work + "/changes", f"{times}, {values}, version bigint, day date", fold=fold)
+
+
 def start_windowed_activity(
     feed: DataFrame,
     work: str,
     length: str,
     slide: str | None = None,
-    group: Sequence[str] = ("user_name",),
-    aggs: Callable[[], list[Column]] | None = None,
+    approximate: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start counting messages per event-time window of the stream `feed`.
-
-    The state holds one small row per window and `group`, so users are counted without keeping
-    a list of them.  Each micro-batch writes the rows it changed under its batch id, which makes
-    a replay overwrite itself; windows of the future are written like any other, and a window
-    stays as it is once the 10-minute watermark has passed it.  `trigger` is what `trigger()` of a
-    stream takes; without one, the query ends with the input.  Read the result with
-    `window_rows`.
+    """Start counting messages per event-time window and user of the stream `feed`.
+
+    The state holds one small row per window and user, so users are counted without keeping a list
+    of them; with `approximate` it holds a sketch of a few KB per window instead.  Each micro-batch
+    writes the rows it changed under its batch id, which makes a replay overwrite itself; windows of
+    the future are written like any other, and a window stays as it is once the 10-minute watermark
+    has passed it.  `trigger` is what `trigger()` of a stream takes; without one, the query ends with
+    the input.  Read the result with `window_rows`.
     """
     messages = (
         accepted_messages(feed)
         .withWatermark("ts", WATERMARK)
         .dropDuplicatesWithinWatermark(KEYS)
     )
-    window = F.window("ts", length, slide) if slide else F.window("ts", length)
-    counted = messages.groupBy(window.alias("_w"), *group).agg(*(aggs or _activity)())
+    window = (F.window("ts", length, slide) if slide else F.window("ts", length)).alias("_w")
+    count = F.count(F.lit(1)).alias("messages")
+    if approximate:
+        counted = messages.groupBy(window).agg(F.approx_count_distinct("user_name", 0.01).alias("users"), count)
+    else:
+        counted = messages.groupBy(window, "user_name").agg(count, F.max("ts").alias("latest_ts"))
     rows = counted.select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
         *[c for c in counted.columns if c != "_w"],
+        utc_day(F.col("_w.start")).alias("day"),
     )
+    table = _window_table(feed.sparkSession, work, approximate)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+        table.write(changed.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return (
-        rows.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", work + "/checkpoint")
-        .outputMode("update")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return start_batches(rows, work, on_batch, [table], trigger, "update")
 
 
-def window_rows(spark: SparkSession, work: str, group: Sequence[str] = ("user_name",)) -> DataFrame:
-    """The newest row of each window and `group` that `start_windowed_activity` has written."""
-    changes = spark.read.parquet(work + "/changes")
-    keys = ["window_start", "window_end", *group]
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, "_v.*")
+def window_rows(spark: SparkSession, work: str, approximate: bool = False) -> DataFrame:
+    """The newest row of each window and user that `start_windowed_activity` has written."""
+    return _window_table(spark, work, approximate).read().drop("version", "day")
 
 
 def windowed_activity(
@@ -130,20 +143,15 @@ def windowed_activity(
     work: str,
     length: str,
     slide: str | None,
-    group: Sequence[str] = ("user_name",),
-    aggs: Callable[[], list[Column]] | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
-    """Count the windows of a landed feed up to its end; one row per window and `group`."""
+    """Count the windows of a landed feed up to its end; one row per window and user."""
     use_utc(spark)
     # Landed files are read one task per row group; spread the records so the parse runs on
     # every core (a Kafka source would already arrive in many partitions).
     feed = feed_stream(spark, feed_folder, file_glob).repartition(spark.sparkContext.defaultParallelism)
-    _run(start_windowed_activity(feed, work, length, slide, group, aggs))
-    return window_rows(spark, work, group)
-
-
-def _activity() -> list[Column]:
-    return [F.count(F.lit(1)).alias("messages"), F.max("ts").alias("latest_ts")]
+    start_windowed_activity(feed, work, length, slide, approximate).awaitTermination()
+    return window_rows(spark, work, approximate)
 
 
 def stream_activity(
@@ -163,27 +171,85 @@ def activity_of_windows(by_user: DataFrame) -> DataFrame:
     )
 
 
+def _closing_tables(spark: SparkSession, work: str) -> tuple[BatchTable, ...]:
+    """What the activity service keeps: messages, counts per window and user, the newest
+    message time, closed windows and rejects."""
+
+    def add(counts: DataFrame) -> DataFrame:
+        grouped = counts.groupBy("window_start", "window_end", "user_name", "day")
+        return grouped.agg(F.sum("messages").alias("messages"), F.max("latest_ts").alias("latest_ts"))
+
+    window = "window_start timestamp, window_end timestamp"
+    return (
+        BatchTable(spark, work + "/messages", SLIM_MESSAGES, order="at"),
+        BatchTable(spark, work + "/counts", f"{window}, user_name string, messages bigint, latest_ts timestamp, day date", fold=add),
+        BatchTable(
+            spark, work + "/newest", "ts timestamp, kind string", "kind", lambda rows: rows.groupBy("kind").agg(F.max("ts").alias("ts"))
+        ),
+        BatchTable(spark, work + "/closed", f"{window}, messages bigint, users bigint, latest_ts timestamp, day date"),
+        rejects_table(spark, work),
+    )
+
+
+def start_activity_stream(feed: DataFrame, work: str, every: str = "15 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Publish each window's messages, distinct users and latest time once, when it closes.
+
+    A window closes when a message is seen that is ten minutes newer than its end.  It then stands in
+    `work`/closed and never changes: messages that come later still are left out.  Every record is
+    parsed once, and rejects are set aside.  Read the result with `closed_windows` and `open_windows`.
+    """
+    spark = feed.sparkSession
+    use_utc(spark)
+    messages, counts, newest_time, closed, rejects = tables = _closing_tables(spark, work)
+
+    def horizon(before: int) -> dt.datetime:
+        """Windows that end up to this time are closed once the batches before this one are done."""
+        seen = newest_time.read(before=before).select(F.col("ts") - F.expr(f"interval {WATERMARK}")).first()
+        return seen[0] if seen else _NEVER
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        take_messages(batch, batch_id, messages, rejects, lambda new: messages.write(new, batch_id))
+        new = messages.batch(batch_id)
+        newest_time.write(new.groupBy().agg(F.max("ts").alias("ts")).where("ts is not null").withColumn("kind", F.lit("message")), batch_id)
+        start, end = horizon(batch_id), horizon(batch_id + 1)
+        rows = new.select("user_name", "ts", F.window("ts", every).alias("w")).where(F.col("w.end") > F.lit(start))
+        per_user = rows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_name").agg(
+            F.count(F.lit(1)).alias("messages"), F.max("ts").alias("latest_ts")
+        )
+        counts.write(per_user.withColumn("day", utc_day(F.col("window_start"))), batch_id)
+        # A window lies in the day in which it ends, or starts as much earlier as it is long.
+        days = [end.date() - dt.timedelta(days=k) for k in range((end - start).days + 3)] if start > _NEVER else None
+        closing = counts.read(days, before=batch_id + 1).where((F.col("window_end") > F.lit(start)) & (F.col("window_end") <= F.lit(end)))
+        closed.write(activity_of_windows(closing).withColumn("day", utc_day(F.col("window_start"))), batch_id)
+
+    return start_batches(feed, work, on_batch, tables, trigger)
+
+
+def closed_windows(spark: SparkSession, work: str) -> DataFrame:
+    """The final windows that an activity service has published."""
+    return _closing_tables(spark, work)[3].read().drop("day")
+
+
+def open_windows(spark: SparkSession, work: str) -> DataFrame:
+    """The windows of an activity service that may still change, as they are now."""
+    _, counts, newest_time, _, _ = _closing_tables(spark, work)
+    horizon = newest_time.read().select((F.col("ts") - F.expr(f"interval {WATERMARK}")).alias("horizon"))
+    still_open = counts.read().join(F.broadcast(horizon), F.col("window_end") > F.col("horizon"))
+    return activity_of_windows(still_open)
+
+
 def activity_stream_job(
     spark: SparkSession, tables_dir: str, every: str = "15 seconds", work: str | None = None,
     feed_folder: str | None = None
 ) -> DataFrame:
-    """Live activity job: quarantine rejects, publish per-window counts, users and latest time."""
+    """Live activity job: quarantine rejects, publish per-window counts, users and latest time.
+
+    Runs to the end of the feed.  The windows that are open then are written beside the closed ones.
+    """
     work = work or run_folder(spark, "activity_stream_job")
-    folder, glob = _source_folder(tables_dir, feed_folder)
-    _quarantine_rejects(spark, folder, glob, work)
-    return stream_activity(spark, tables_dir, every, work + "/windows", feed_folder)
-
-
-def _quarantine_rejects(spark: SparkSession, folder: str, glob: str, work: str) -> None:
-    rejects = ingest.feed_rejects(feed_stream(spark, folder, glob))
-    query = (
-        rejects.writeStream.format("parquet")
-        .option("path", work + "/rejects")
-        .option("checkpointLocation", work + "/rejects_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    start_activity_stream(landed_feed(spark, tables_dir, feed_folder), work, every).awaitTermination()
+    open_windows(spark, work).write.mode("overwrite").parquet(work + "/open")
+    return closed_windows(spark, work).unionByName(spark.read.parquet(work + "/open"))
 
 
 def sliding_message_count(
@@ -242,10 +308,6 @@ def sliding_latest_time(
     return activity_of_windows(rows).select("window_start", "window_end", "latest_ts")
 
 
-def _approximate_users() -> list[Column]:
-    return [F.approx_count_distinct("user_name", 0.01).alias("_approx"), F.count(F.lit(1)).alias("_n")]
-
-
 def stream_active_users_approx(
     spark: SparkSession, tables_dir: str, every: str = "1 hour", work: str | None = None,
     feed_folder: str | None = None
@@ -253,8 +315,8 @@ def stream_active_users_approx(
     """Approximate distinct users per window with HyperLogLog++ state (a few KB per window)."""
     folder, glob = _source_folder(tables_dir, feed_folder)
     work = work or run_folder(spark, "stream_active_users_approx")
-    rows = windowed_activity(spark, folder, glob, work, every, None, (), _approximate_users)
-    users = F.least(F.greatest(F.col("_approx"), F.lit(1)), F.col("_n")).cast("bigint")
+    rows = windowed_activity(spark, folder, glob, work, every, None, approximate=True)
+    users = F.least(F.greatest(F.col("users"), F.lit(1)), F.col("messages"))
     return rows.select("window_start", "window_end", users.alias("users_approx"))
 
 
@@ -262,94 +324,10 @@ def stream_active_users_approx(
 # Table-keeping jobs
 
 
-def store_new_messages(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    lexicon: DataFrame,
-    root: str,
-) -> list:
-    """One micro-batch of the feed into the scored-message table; returns the touched days.
-
-    Rejects go to rejects/batch_id=N.  Accepted records are de-duplicated within the batch
-    (first by arrival), then against the rows earlier batches stored for the same days, scored,
-    and written as (day, batch_id=N) partitions.  Replaying batch N rewrites the same partitions.
-    """
-    checked = ingest.checked_records(spread_narrow_input(batch)).persist()
-    try:
-        (
-            checked.where(F.col("reason").isNotNull())
-            .select("partition", "offset", "value", "reason")
-            .write.mode("overwrite")
-            .parquet(f"{root}/rejects/batch_id={batch_id}")
-        )
-        accepted = (
-            ingest.first_delivery(checked.where(F.col("reason").isNull()))
-            .select(*ingest.MESSAGE_COLUMNS)
-            .persist()
-        )
-        days = [r["day"] for r in accepted.select("day").distinct().collect()]
-        if not days:
-            accepted.unpersist()
-            return []
-        schema = StructType(
-            [StructField(c, t) for c, t in _scored_types()] + [StructField("batch_id", LongType())]
-        )
-        earlier = (
-            read_or_empty(spark, f"{root}/scored", schema)
-            .where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
-            .select(*KEYS)
-        )
-        new = accepted.join(earlier, KEYS, "left_anti")
-        scored = sentiment.score_messages(new, lexicon).select(*SCORED_COLUMNS)
-        write_day_partitions(
-            scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            f"{root}/scored",
-            ("day", "batch_id"),
-        )
-        accepted.unpersist()
-        return days
-    finally:
-        checked.unpersist()
-
-
-def _scored_types():
-    from pyspark.sql.types import DateType, StringType, TimestampType
-
-    types = {
-        "channel_id": StringType(),
-        "msg_id": StringType(),
-        "ts": TimestampType(),
-        "day": DateType(),
-        "team_id": StringType(),
-        "user_name": StringType(),
-        "text": StringType(),
-        "score": LongType(),
-    }
-    return [(c, types[c]) for c in SCORED_COLUMNS]
-
-
-def _scored_table(spark: SparkSession, root: str) -> DataFrame:
-    schema = StructType(
-        [StructField(c, t) for c, t in _scored_types()] + [StructField("batch_id", LongType())]
-    )
-    return read_or_empty(spark, f"{root}/scored", schema)
-
-
-def _feed_query(
-    spark: SparkSession, tables_dir: str, root: str, on_batch, feed_folder: str | None = None
-) -> None:
-    folder, glob = _source_folder(tables_dir, feed_folder)
-    _run(_start_batches(feed_stream(spark, folder, glob), root, on_batch))
-
-
-def _start_batches(feed: DataFrame, root: str, on_batch, trigger: dict | None = None) -> StreamingQuery:
-    return (
-        feed.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", root + "/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lex = sentiment.lexicon_load(read_table(spark, tables_dir, "lexicon_lines")).cache()
+    lex.count()
+    return lex
 
 
 def start_sentiment_stream(
@@ -357,43 +335,91 @@ def start_sentiment_stream(
 ) -> StreamingQuery:
     """Run the sentiment job as a service on any stream of feed records, such as a Kafka topic.
 
-    `trigger` is what `trigger()` of a stream takes, e.g. {"processingTime": "15 seconds"}.  The
-    scored messages are kept in `root`/scored; read them with `scored_messages`.
+    `trigger` is what `trigger()` of a stream takes, e.g. {"processingTime": "15 seconds"}.  Read the
+    scored messages with `scored_messages`.
     """
     use_utc(feed.sparkSession)
-    return _start_batches(
-        feed,
-        root,
-        lambda df, batch_id: store_new_messages(df.sparkSession, df, batch_id, lexicon, root),
-        trigger,
-    )
+    store = ScoredMessages(feed.sparkSession, root, lexicon)
+    return start_batches(feed, root, store.add, store.tables, trigger)
 
 
 def scored_messages(spark: SparkSession, root: str) -> DataFrame:
     """The messages that a sentiment stream has stored so far."""
-    return _scored_table(spark, root).select(*SCORED_COLUMNS)
-
-
-def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lex = sentiment.lexicon_load(read_table(spark, tables_dir, "lexicon_lines")).cache()
-    lex.count()
-    return lex
+    return ScoredMessages(spark, root).scored.read().select(*SCORED_COLUMNS)
 
 
 def sentiment_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None,
     feed_folder: str | None = None) -> DataFrame:
     """Live sentiment job: validate, quarantine rejects, score each new message, keep the table."""
-    use_utc(spark)
     root = work or run_folder(spark, "sentiment_stream_job")
-    lex = _lexicon(spark, tables_dir)
-    _feed_query(
-        spark,
-        tables_dir,
-        root,
-        lambda df, bid: store_new_messages(spark, df, bid, lex, root),
-        feed_folder,
+    feed = landed_feed(spark, tables_dir, feed_folder)
+    start_sentiment_stream(feed, load_lexicon(spark, tables_dir), root).awaitTermination()
+    return scored_messages(spark, root)
+
+
+def merge_scored_messages(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the files that a sentiment stream has left, and report what changed per day.
+
+    Only batches that the stream has committed are merged, so it may go on writing meanwhile.
+    Returned: day, messages, total_score, files_before, files_after and bytes_after.  The services
+    merge all their tables every hundred batches themselves; this is for streams that ended early.
+    """
+    store = ScoredMessages(spark, root)
+    before = detach(store.scored.files().select("day", F.col("files").alias("files_before")))
+    merge_committed(root, store.tables, target_bytes)
+    after = store.scored.files().select("day", F.col("files").alias("files_after"), F.col("bytes").alias("bytes_after"))
+    totals = store.scored.read().groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("score").alias("total_score")
+    )
+    report = totals.join(before, "day").join(after, "day")
+    return report.select("day", "messages", "total_score", "files_before", "files_after", "bytes_after")
+
+
+def start_daily_stream(feed: DataFrame, lexicon: DataFrame, root: str, trigger: dict | None = None, by: tuple = ("team_id",)) -> StreamingQuery:
+    """Keep daily metrics current as messages stream in, late ones included.
+
+    Each batch adds its rows per person, channel and day to the stored ones; the metrics of the days
+    it touched are then computed anew from those rows, so a returning user counts once.  A batch costs
+    what its days hold in people, not in messages.  `by` groups the metrics, by team or by team and
+    channel.  Read them with `stored_daily`.
+    """
+    spark = feed.sparkSession
+    use_utc(spark)
+    store = ScoredMessages(spark, root, lexicon)
+    people = BatchTable(spark, root + "/people", _PEOPLE, fold=activity.add_people)
+    daily = _daily_table(spark, root, by)
+    as_cells = BatchTable(
+        spark, root + "/daily_cells", "row_key string, family string, qualifier string, value string, version bigint, day date",
+        fold=newest("row_key", "family", "qualifier", "day"),
     )
-    return _scored_table(spark, root).select(*SCORED_COLUMNS)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        people.write(activity.people_days(store.add(batch, batch_id)), batch_id)
+        touched = people.batch(batch_id).select(*by, "day").distinct()
+        stored = people.read(days_of(touched), before=batch_id + 1)
+        current = join_keys_null_safe(activity.daily_of_people(stored, by), touched, [*by, "day"], "left_semi")
+        daily.write(current.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        if "channel_id" not in by:  # the metrics store has one row per team and day
+            rows = cells.daily_as_cells(daily.batch(batch_id), F.lit(batch_id))
+            day = F.to_date(F.regexp_extract("row_key", r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1))
+            as_cells.write(rows.withColumn("day", day), batch_id)
+
+    return start_batches(feed, root, on_batch, [*store.tables, people, daily, as_cells], trigger)
+
+
+_PEOPLE = """team_id string, channel_id string, user_name string, messages bigint, sentiment bigint,
+latest struct<ts: timestamp, msg_id: string, channel_name: string>, day date"""
+
+
+def _daily_table(spark: SparkSession, root: str, by: tuple) -> BatchTable:
+    schema = ", ".join(f"{c} string" for c in by) + """, total_msgs bigint, unique_users bigint,
+    total_sentiment bigint, latest_ts timestamp, channel_name string, version bigint, day date"""
+    return BatchTable(spark, root + "/daily", schema, fold=newest(*by, "day"))
+
+
+def stored_daily(spark: SparkSession, root: str, by: tuple = ("team_id",)) -> DataFrame:
+    """The daily metrics that `start_daily_stream` has stored so far."""
+    return _daily_table(spark, root, by).read().drop("version")
 
 
 def daily_kpi_stream_job(
@@ -402,81 +428,39 @@ def daily_kpi_stream_job(
     work: str | None = None,
     feed_folder: str | None = None,
 ) -> DataFrame:
-    """Keep the stored daily metrics current as messages stream in, late ones included.
-
-    Each batch's new messages are merged into the state of the days they touch: counts and
-    sentiment add up, the latest time takes the greater, and distinct users are recounted from
-    the stored (team, day, user) pairs plus the batch's, so a returning user counts once.  The
-    work per batch grows with the batch and the touched days' pairs, not with the messages
-    stored before.  State rows and pairs are written under the batch id; a replayed batch
-    rebuilds its rows from the state of the batches before it, so it never counts twice.
-    The current table is the newest state row per team and day; it is also written as cells.
-    """
-    use_utc(spark)
+    """Keep the stored daily metrics per team current up to the end of the feed; also as cells."""
     root = work or run_folder(spark, "daily_kpi_stream_job")
-    lex = _lexicon(spark, tables_dir)
-    key = ["team_id", "day"]
+    feed = landed_feed(spark, tables_dir, feed_folder)
+    start_daily_stream(feed, load_lexicon(spark, tables_dir), root).awaitTermination()
+    return stored_daily(spark, root).select("team_id", "day", *activity.KPI_COLUMNS)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        days = store_new_messages(spark, df, batch_id, lex, root)
-        if not days:
-            return
-        new = _scored_table(spark, root).where(
-            F.col("day").isin(days) & (F.col("batch_id") == F.lit(batch_id))
-        )
-        earlier = F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))
-        state = _current_daily(read_or_empty(spark, root + "/daily_state", _DAILY_STATE).where(earlier))
-        pairs = read_or_empty(spark, root + "/daily_pairs", _DAILY_PAIRS).where(earlier)
-        merged = activity.daily_kpi_merge(state, pairs.select(*key, "user_name"), new)
-        touched = new.select(*key).distinct()
-        merged = join_keys_null_safe(merged, touched, key, "left_semi")
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        write_day_partitions(merged.select("*", stamp), root + "/daily_state", ("day", "batch_id"))
-        new_pairs = join_keys_null_safe(
-            new.select(*key, "user_name").distinct(),
-            pairs.select(*key, "user_name"),
-            [*key, "user_name"],
-            "left_anti",
-        )
-        write_day_partitions(new_pairs.select("*", stamp), root + "/daily_pairs", ("day", "batch_id"))
-        as_cells = cells.daily_as_cells(merged, F.lit(batch_id)).withColumn(
-            "day", F.to_date(F.regexp_extract("row_key", r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1))
-        )
-        write_day_partitions(as_cells.select("*", stamp), root + "/daily_cells", ("day", "batch_id"))
-
-    _feed_query(spark, tables_dir, root, on_batch, feed_folder)
-    return _current_daily(read_or_empty(spark, root + "/daily_state", _DAILY_STATE))
-
-
-_DAILY_STATE = StructType(
-    [
-        StructField("team_id", StringType()),
-        StructField("total_msgs", LongType()),
-        StructField("unique_users", LongType()),
-        StructField("total_sentiment", LongType()),
-        StructField("latest_ts", TimestampType()),
-        StructField("day", DateType()),
-        StructField("batch_id", LongType()),
-    ]
-)
-_DAILY_PAIRS = StructType(
-    [
-        StructField("team_id", StringType()),
-        StructField("user_name", StringType()),
-        StructField("day", DateType()),
-        StructField("batch_id", LongType()),
-    ]
-)
 
+def start_learning_stream(feed: DataFrame, lexicon: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep running totals per unknown term; read them with `learned_totals`."""
+    spark = feed.sparkSession
+    use_utc(spark)
+    store = ScoredMessages(spark, root, lexicon)
+    totals = _term_totals(spark, root)
 
-def _current_daily(state: DataFrame) -> DataFrame:
-    """The newest state row of each team and day."""
-    newest = Window.partitionBy("team_id", "day").orderBy(F.desc("batch_id"))
-    return (
-        state.withColumn("_k", F.row_number().over(newest))
-        .where(F.col("_k") == 1)
-        .select("team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts")
-    )
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        learned = sentiment.learn_lexicon(sentiment.unknown_terms(store.add(batch, batch_id), lexicon))
+        totals.write(learned.withColumn("bucket", F.pmod(F.hash("term"), F.lit(16))), batch_id)
+
+    return start_batches(feed, root, on_batch, [*store.tables, totals], trigger)
+
+
+def _term_totals(spark: SparkSession, root: str) -> BatchTable:
+    def add(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in ("score_sum", "occurrences")]
+        return rows.groupBy("term", "bucket").agg(*sums)
+
+    schema = "term string, score_sum bigint, occurrences bigint, bucket int"
+    return BatchTable(spark, root + "/learned_batches", schema, "bucket", add)
+
+
+def learned_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(term, score_sum, occurrences) of all messages that a learning stream has read."""
+    return _term_totals(spark, root).read().drop("bucket")
 
 
 def learned_lexicon_stream_job(
@@ -488,76 +472,30 @@ def learned_lexicon_stream_job(
     Each batch's totals are written under its batch id (a replay overwrites them); on stop the
     saved learned_state plus all batch totals are folded and saved as the new state.
     """
-    use_utc(spark)
     root = work or run_folder(spark, "learned_lexicon_stream_job")
-    lex = _lexicon(spark, tables_dir)
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        days = store_new_messages(spark, df, batch_id, lex, root)
-        if not days:
-            return
-        new = _scored_table(spark, root).where(
-            F.col("day").isin(days) & (F.col("batch_id") == F.lit(batch_id))
-        )
-        learned = sentiment.learn_lexicon(sentiment.unknown_terms(new, lex))
-        learned.select("term", "score_sum", "occurrences").write.mode("overwrite").parquet(
-            f"{root}/learned_batches/batch_id={batch_id}"
-        )
-
-    _feed_query(spark, tables_dir, root, on_batch, feed_folder)
+    feed = landed_feed(spark, tables_dir, feed_folder)
+    start_learning_stream(feed, load_lexicon(spark, tables_dir), root).awaitTermination()
     start = load_learned(spark, table_path(tables_dir, "learned_state"))
-    parts = read_or_empty(
-        spark,
-        root + "/learned_batches",
-        StructType(
-            [
-                StructField("term", start.schema["term"].dataType),
-                StructField("score_sum", LongType()),
-                StructField("occurrences", LongType()),
-                StructField("batch_id", LongType()),
-            ]
-        ),
-    )
-    merged = sentiment.merge_learned_lexicon(start, parts)
+    merged = sentiment.merge_learned_lexicon(start, learned_totals(spark, root))
     save_learned(detach(merged), root + "/learned_store")
-    saved = spark.read.parquet(root + "/learned_store")
-    return sentiment.with_mean(saved)
+    return sentiment.with_mean(spark.read.parquet(root + "/learned_store"))
 
 
 def landing_folder_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Typed messages from landed files of comma-separated JSON objects, first copy kept."""
     use_utc(spark)
     root = work or run_folder(spark, "landing_folder_stream")
-    lines = landing_stream(spark, tables_dir.rstrip("/"), LANDING_GLOB)
-    cols = ["channel_name", "msg_id", "ts", "day", "user_name", "text"]
+    schema = "channel_name string, msg_id string, ts timestamp, user_name string, text string, at bigint, day date"
+    table = BatchTable(spark, root + "/messages", schema, order="at")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        objects = landing.landed_objects(spread_narrow_input(df))
-        msgs = landing.first_landed(landing.landed_messages(objects))
-        days = [r["day"] for r in msgs.select("day").distinct().collect()]
-        if not days:
-            return
-        schema = StructType(list(msgs.select(*cols).schema) + [StructField("batch_id", LongType())])
-        earlier = (
-            read_or_empty(spark, root + "/messages", schema)
-            .where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
-            .select("channel_name", "msg_id")
-        )
-        new = join_keys_null_safe(msgs, earlier, ["channel_name", "msg_id"], "left_anti")
-        write_day_partitions(
-            new.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            root + "/messages",
-            ("day", "batch_id"),
-        )
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        objects = landing.landed_objects(spread_narrow_input(batch))
+        messages = landing.first_landed(landing.landed_messages(objects)).withColumn("at", seconds_of("ts"))
+        table.write(only_new(messages, table, batch_id, ["channel_name", "msg_id"]), batch_id)
 
-    query = (
-        lines.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", root + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(root + "/messages").select(*cols)
+    lines = landing_stream(spark, tables_dir.rstrip("/"), LANDING_GLOB)
+    start_batches(lines, root, on_batch, [table]).awaitTermination()
+    return table.read().select("channel_name", "msg_id", "ts", "day", "user_name", "text")
 
 
 def text_batch_sink(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -568,12 +506,7 @@ def text_batch_sink(spark: SparkSession, tables_dir: str, work: str | None = Non
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.select("line").write.mode("overwrite").text(f"{root}/batches/batch_id={batch_id}")
 
-    query = (
-        lines.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", root + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    back = spark.read.text(root + "/batches")
+    start_batches(lines, root, on_batch, []).awaitTermination()
+    # Only line feeds end a line; by default the reader would also split at carriage returns.
+    back = spark.read.option("lineSep", "\n").text(root + "/batches")
     return back.select(F.col("batch_id").cast("bigint").alias("batch_id"), F.col("value").alias("line"))

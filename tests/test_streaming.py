@@ -11,6 +11,7 @@ from helpers import T0, epoch, flat, lexicon_lines
 from chatpulse.operators import activity, ingest, sentiment
 from chatpulse.sources.tables import FEED_SCHEMA, LANDING_LINES_SCHEMA
 from chatpulse.streaming import jobs
+from chatpulse.streaming.messages import ScoredMessages
 from chatpulse.streaming.sources import feed_stream
 
 
@@ -142,7 +143,7 @@ def test_sentiment_and_daily_streams_equal_batch(spark, workdir):
         return sorted((tuple(r) for r in df.select("channel_id", "msg_id", "score").collect()), key=repr)
 
     assert key(scored) == key(batch)
-    rejects = spark.read.parquet(workdir + "/s/rejects").count()
+    rejects = ScoredMessages(spark, workdir + "/s").rejects.read().count()
     assert rejects == ingest.feed_rejects(feed_all).count() == 2
 
     # A restart finds nothing new and leaves the table as it was.
@@ -150,9 +151,9 @@ def test_sentiment_and_daily_streams_equal_batch(spark, workdir):
     assert key(again) == key(batch)
 
     # Replaying a batch rewrites exactly its own partitions.
-    jobs.store_new_messages(spark, feed_all, 1, lex, workdir + "/s")
-    jobs.store_new_messages(spark, feed_all, 1, lex, workdir + "/s")
-    assert key(jobs._scored_table(spark, workdir + "/s")) == key(batch)
+    for _ in range(2):
+        ScoredMessages(spark, workdir + "/s", lex).add(feed_all, 1)
+    assert key(jobs.scored_messages(spark, workdir + "/s")) == key(batch)
 
     daily = jobs.daily_kpi_stream_job(spark, tables, work=workdir + "/d", feed_folder=workdir + "/feed")
     cols = ["team_id", "day", "total_msgs", "unique_users", "total_sentiment", "latest_ts"]
