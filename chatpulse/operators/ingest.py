@@ -77,8 +77,8 @@ _HEADERS_SCHEMA = StructType([StructField(k, StringType()) for k in ["timestamp"
 
 _KEY_ALTERNATION = "|".join(k.replace("-", r"\-") for k in KNOWN_KEYS)
 
-# The raw text of the first "timestamp" member, quoted or a bare number; keeps every digit.
-_RAW_JSON_TS = r'"timestamp"\s*:\s*(?:"([^"\\]*)"|(-?[0-9][0-9.eE+\-]*))'
+# The digits of a "timestamp" member that is a bare number, as written.
+_BARE_JSON_TS = r'"timestamp"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
 
 MESSAGE_COLUMNS = [
     "channel_id",
@@ -186,17 +186,20 @@ def parse_records(feed: DataFrame) -> DataFrame:
             .when(form.isin("dump", "pairs"), item(field))
         )
 
-    def number(text: Column) -> Column:
-        """The digits of the first timestamp in JSON text, as written."""
-        return F.coalesce(*[F.nullif(F.regexp_extract(text, _RAW_JSON_TS, k), F.lit("")) for k in (1, 2)])
+    def written(parsed: Column) -> Column:
+        """The digits of a parsed timestamp as the payload has them.
+
+        The parser may round a bare number, so its digits are taken from the text: from the timestamp
+        there that has the parsed value, whatever others the payload holds.
+        """
+        bare = F.regexp_extract_all(value, F.lit(_BARE_JSON_TS), 1)
+        same = F.filter(bare, lambda digits: digits.try_cast("double") == parsed.try_cast("double"))
+        quoted = value.contains(F.concat(F.lit('"'), parsed, F.lit('"')))
+        return F.when(quoted, parsed).when(parsed.isNotNull(), F.get(same, F.lit(0)))
 
-    # The parser may round a bare number, so its digits are taken from the text; a quoted one is
-    # the parsed field, whatever other timestamps the payload holds.
-    quoted = value.contains(F.concat(F.lit('"'), j["timestamp"], F.lit('"')))
-    in_headers = F.substr(value, F.instr(value, '"headers"'))
     raw_ts = (
-        F.when(form == "json", F.when(quoted, j["timestamp"]).when(j["timestamp"].isNotNull(), number(value)))
-        .when((form == "envelope") & hdr["timestamp"].isNotNull(), number(in_headers))
+        F.when(form == "json", written(j["timestamp"]))
+        .when(form == "envelope", written(hdr["timestamp"]))
         .when(form.isin("dump", "pairs"), item("timestamp"))
     )
     cols = {f: pick(f) for f in MESSAGE_FIELDS}

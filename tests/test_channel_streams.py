@@ -10,7 +10,7 @@ import pytest
 from helpers import T0, epoch, flat, lexicon_lines
 
 from chatpulse.operators import activity, ingest, sentiment
-from chatpulse.sources.tables import FEED_SCHEMA
+from chatpulse.sources.tables import FEED_SCHEMA, LANDING_LINES_SCHEMA
 from chatpulse.streaming import channels, jobs
 
 DAY = 86400
@@ -104,3 +104,11 @@ def test_closed_windows_stand_once(spark, workdir):
     _land(spark, feed, [flat(epoch(4), "d", "too late"), flat(epoch(501), "d", "in time")], 20)
     assert run() == [first, (at(495), at(510), 2, 2, at(501)), (at(690), at(705), 1, 1, at(700))]
     assert run()[0] == first and _rows(jobs.closed_windows(spark, work)) == [first]
+
+
+def test_carriage_returns_do_not_end_a_landed_line(spark, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "LANDING_GLOB", "*.parquet")
+    rows = [("2024-01-01/a", 1, "a\rb"), ("2024-01-01/a", 2, ""), ("2024-01-01/a", 3, "c")]
+    spark.createDataFrame(rows, LANDING_LINES_SCHEMA).write.parquet(workdir + "/landing")
+    lines = jobs.text_batch_sink(spark, workdir + "/landing", work=workdir + "/w").collect()
+    assert sorted(r.line for r in lines) == ["", "a\rb", "c"]

@@ -102,3 +102,16 @@ def test_normalize_text(spark):
     row = ingest.normalize_text(msgs).collect()[0]
     assert row["ascii_text"] == "Gre\tcaf ok"
     assert row["upper_text"] == "GRÖSSE\tCAFÉ OK"
+
+
+def test_nested_timestamps_do_not_stand_in(spark):
+    """Made-up payloads whose own time is a bare number behind another timestamp."""
+    own = "1704067201.000010"
+    values = [
+        '{"edited":{"timestamp":9},"timestamp":%s,"user_name":"a","channel_id":"C"}' % own,
+        '{"edited":{"timestamp":"9"},"timestamp":%s,"user_name":"b","channel_id":"C"}' % own,
+        '{"timestamp":7,"headers":{"edited":{"timestamp":9},"timestamp":%s,"user_name":"c","channel_id":"C"}}' % own,
+        '{"edited":{"timestamp":%s},"user_name":"d","channel_id":"C"}' % own,
+    ]
+    parsed = ingest.parse_records(feed(spark, values)).orderBy("offset").collect()
+    assert [r.msg_id for r in parsed] == [own, own, own, None]
