@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.columns import utc_day
@@ -134,7 +134,7 @@ def team_hourly_activity(messages: DataFrame) -> DataFrame:
 
 
 def _last_periods(
-    messages: DataFrame, unit: str, n: int, step: Column, out_col: str
+    messages: DataFrame, unit: str, n: int, step: Column, out_col: str, total: Column | None = None
 ) -> DataFrame:
     """Message totals per team over the n periods ending with the team's latest period.
 
@@ -142,7 +142,7 @@ def _last_periods(
     messages) and laid out on the n periods, zeros where a period has none.
     """
     per_period = messages.groupBy("team_id", F.trunc("day", unit).alias("_p")).agg(
-        F.count(F.lit(1)).alias("_n")
+        (F.count(F.lit(1)) if total is None else total).alias("_n")
     )
     per_team = per_period.groupBy("team_id").agg(
         F.max("_p").alias("_last"), F.collect_list(F.struct("_p", "_n")).alias("_totals")
@@ -172,6 +172,16 @@ def monthly_messages(messages: DataFrame, n: int = 9) -> DataFrame:
     return _last_periods(messages, "month", n, F.expr("interval 1 month"), "month_start")
 
 
+def weekly_totals(daily: DataFrame, n: int = 9) -> DataFrame:
+    """`weekly_messages` from stored daily metrics."""
+    return _last_periods(daily, "week", n, F.expr("interval 7 days"), "week_start", F.sum("total_msgs"))
+
+
+def monthly_totals(daily: DataFrame, n: int = 9) -> DataFrame:
+    """`monthly_messages` from stored daily metrics."""
+    return _last_periods(daily, "month", n, F.expr("interval 1 month"), "month_start", F.sum("total_msgs"))
+
+
 def weekly_active_users(messages: DataFrame) -> DataFrame:
     """Per team and week: true distinct users, and the sum of daily distinct users.
 
@@ -309,3 +319,30 @@ def channel_heatmap(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_name").alias("users"),
     )
+
+
+def user_retention(messages: DataFrame) -> DataFrame:
+    """Of the people who first posted in a week, how many posted in each week after it, per team.
+
+    A person is a user id within a team, or a user name where the id is missing.  Every week up to
+    the team's latest message has a row, also when nobody of the cohort was active.
+    """
+    by_id = F.nullif("user_id", F.lit("")).isNotNull()
+    weeks = messages.select(
+        "team_id",
+        F.struct(by_id.alias("by_id"), F.when(by_id, F.col("user_id")).otherwise(F.col("user_name")).alias("name")).alias("person"),
+        F.trunc("day", "week").alias("week"),
+    ).distinct()
+    cohort = F.min("week").over(Window.partitionBy("team_id", "person"))
+    active = weeks.withColumn("cohort_week", cohort).groupBy("team_id", "cohort_week", "week").agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max("week").over(Window.partitionBy("team_id"))
+    cohorts = active.withColumn("latest", latest).groupBy("team_id", "cohort_week", "latest").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("by_week")
+    )
+    last = F.floor(F.date_diff("latest", "cohort_week") / 7).cast("int")
+    size = F.col("by_week")[F.col("cohort_week")]
+    rows = cohorts.select("*", size.alias("cohort_size"), F.explode(F.sequence(F.lit(0), last)).alias("weeks_after"))
+    found = F.coalesce(F.try_element_at("by_week", F.date_add("cohort_week", F.col("weeks_after") * 7)), F.lit(0).cast("bigint"))
+    return rows.select(
+        "team_id", "cohort_week", "weeks_after", "cohort_size", found.alias("active"), (found / F.col("cohort_size")).alias("share")
+    )

@@ -83,11 +83,6 @@ def time_to_response(
         F.unix_micros("ts").alias("_us"),
         *carry,
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
-    # The bucketed rows feed two branches (the rows and their per-bucket summary).  A reliable
-    # checkpoint in the shared checkpoint folder materialises them once, so the messages are
-    # not parsed and shuffled twice, and a lost executor does not recompute the whole lineage.
-    base = detach(base)
-
     newest_first = Window.partitionBy("channel_id", "_bucket").orderBy(
         F.desc("_us"), F.desc("msg_id")
     )
@@ -98,7 +93,10 @@ def time_to_response(
         F.when(F.col("_earlier").isNotNull() & (F.col("_earlier") != F.col("_user")), point),
     )
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    local = marked.withColumn("_local", F.last("_change", ignorenulls=True).over(later))
+    # These rows feed two branches (the rows and their per-bucket summary).  A reliable checkpoint
+    # in the shared checkpoint folder keeps them once, after their only full shuffle: the summary
+    # then combines each bucket where it lies, and a lost executor does not start from the feed.
+    local = detach(marked.withColumn("_local", F.last("_change", ignorenulls=True).over(later)))
 
     # Per bucket: its first message, its last user and its first change of user.
     order = F.struct("_us", "msg_id")
@@ -153,6 +151,19 @@ def response_time_quantiles(messages: DataFrame, accuracy: int = 10000, horizon:
     )
 
 
+def response_time_by_user(messages: DataFrame, horizon: str = "24 hours") -> DataFrame:
+    """How fast each person answers: median and 90th percentile per team and week of the question.
+
+    Quantiles are exact; a value between two answers lies proportionally between their times.
+    """
+    timed = time_to_response(messages, horizon, carry=["team_id", "day"]).where(F.col("response_s").isNotNull())
+    return timed.groupBy("team_id", F.trunc("day", "week").alias("week_start"), F.col("responder").alias("user_name")).agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.percentile("response_s", 0.5).alias("p50_s"),
+        F.percentile("response_s", 0.9).alias("p90_s"),
+    )
+
+
 def channel_response_summary(messages: DataFrame, horizon: str = "24 hours", quick_s: float = 300.0) -> DataFrame:
     """Per channel and day: messages, answered, answered within five minutes, mean wait."""
     timed = time_to_response(messages, horizon, carry=["day"])
@@ -250,11 +261,11 @@ def with_position_in_day(rows: DataFrame, sub_bucket: str = "10 minutes") -> Dat
     running sum over a per-bucket count table with one row per non-empty bucket).
     """
     b = interval_micros(sub_bucket)
-    # Materialised once (reliable checkpoint): it feeds both the rows and the bucket counts.
-    keyed = detach(rows.withColumn("_sub", F.floor(F.unix_micros("ts") / F.lit(b)).cast("bigint")))
+    keyed = rows.withColumn("_sub", F.floor(F.unix_micros("ts") / F.lit(b)).cast("bigint"))
     inner = Window.partitionBy("channel_id", "day", "_sub").orderBy("ts", "msg_id")
-    local = keyed.withColumn("_local", F.row_number().over(inner))
-    counts = keyed.groupBy("channel_id", "day", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    # Materialised once (reliable checkpoint) after the full shuffle: it feeds rows and bucket counts.
+    local = detach(keyed.withColumn("_local", F.row_number().over(inner)))
+    counts = local.groupBy("channel_id", "day", "_sub").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("channel_id", "day").orderBy("_sub").rowsBetween(
         Window.unboundedPreceding, -1
     )

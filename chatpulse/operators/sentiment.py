@@ -100,9 +100,7 @@ def message_scores(messages: DataFrame, lexicon: DataFrame, emoji: bool = False)
     A-Z/a-z and lower-cased, so shortcodes read as words.  emoji=True first makes each
     :shortcode: its own token and looks it up whole, falling back to the word rule.
     """
-    return score_messages(messages.select("channel_id", "msg_id", "text"), lexicon, emoji).select(
-        "channel_id", "msg_id", "score"
-    )
+    return score_measures(messages, lexicon, [], emoji)
 
 
 def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
@@ -131,14 +129,14 @@ def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False)
     )
 
 
-def score_measures(messages: DataFrame, lexicon: DataFrame, columns: list[str]) -> DataFrame:
+def score_measures(messages: DataFrame, lexicon: DataFrame, columns: list[str], emoji: bool = False) -> DataFrame:
     """channel_id, msg_id, `columns` and the score of each message, for jobs that count messages.
 
     Without the text, the few columns of a message can be grouping keys.  The sum per message is
     then a hash aggregate on the partitioning that de-duplication left: no sort and no shuffle.
     """
     keys = ["channel_id", "msg_id", *columns]
-    tokens = _token_scores(messages, lexicon, False, [*keys, "text"])
+    tokens = _token_scores(messages, lexicon, emoji, [*keys, "text"])
     total = F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint")
     return tokens.groupBy(*keys).agg(total.alias("score"))
 
@@ -255,3 +253,37 @@ def lexicon_coverage(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     return per_day.withColumn(
         "coverage", F.when(F.col("tokens") > 0, F.col("matched") / F.col("tokens"))
     )
+
+
+def rescore_with_learned(scored: DataFrame, lexicon: DataFrame, learned: DataFrame, min_occurrences: int = 5) -> DataFrame:
+    """`scored` messages with `extended_score`, which adds learned terms, and `touched`.
+
+    A learned term with enough occurrences is worth its mean score, each time a message has it.  The
+    lexicon takes precedence: a token that the scorer finds there, such as "thanks!", is worth only
+    that.  `touched` tells whether a message has any learned term.
+    """
+    worth = learned.where(F.col("occurrences") >= min_occurrences).select("term", "mean_score")
+    worth = worth.withColumn("_wkey", word_key(F.col("term"))).join(_word_lexicon(lexicon), "_wkey", "left_anti")
+    worth = broadcast_if_small(worth.select("term", "mean_score"), LEXICON_BROADCAST_ROWS)
+    added = (
+        unknown_terms(scored, lexicon)
+        .join(worth, "term")
+        .groupBy("channel_id", "msg_id")
+        .agg(F.sum("mean_score").alias("_added"))
+    )
+    found = scored.join(added, ["channel_id", "msg_id"], "left")
+    return found.select(
+        *scored.columns,
+        (F.col("score") + F.coalesce("_added", F.lit(0.0))).alias("extended_score"),
+        F.col("_added").isNotNull().alias("touched"),
+    )
+
+
+def mood_change(rescored: DataFrame) -> DataFrame:
+    """Per team and day: messages, those touched by learned terms, and both sentiment totals."""
+    return rescored.groupBy("team_id", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("touched"), 1)).alias("touched"),
+        F.sum("score").alias("total_sentiment"),
+        F.sum("extended_score").alias("extended_sentiment"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.operators import activity
+from chatpulse.operators import activity, topics
 from chatpulse.plans.inputs import daily, measures, messages
 
 
@@ -59,3 +59,11 @@ def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.channel_heatmap(messages(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_retention(messages(spark, tables_dir))
+
+
+def channel_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return topics.channel_topics(messages(spark, tables_dir), k)

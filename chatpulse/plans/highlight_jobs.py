@@ -44,3 +44,7 @@ def message_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFr
 
 def reaction_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return highlights.reaction_leaders(messages(spark, tables_dir), k)
+
+
+def response_time_by_user(spark: SparkSession, tables_dir: str, horizon: str = "24 hours") -> DataFrame:
+    return highlights.response_time_by_user(messages(spark, tables_dir), horizon)

@@ -778,6 +778,11 @@ SELECT r.team_id, r.day, r.total_msgs, r.unique_users, strftime(r.latest_ts, '%d
        CASE WHEN wc.change_pct IS NULL THEN NULL WHEN wc.change_pct > 0 THEN 'up' ELSE 'down' END AS arrow
 FROM r LEFT JOIN wc ON r.team_id IS NOT DISTINCT FROM wc.team_id WHERE r.k = 1"""
 
+RESPONSE_TIME_BY_USER_SQL = f"""WITH r AS ({TIME_TO_RESPONSE_SQL}), {MESSAGES_CTE}
+SELECT team_id, CAST(date_trunc('week', day) AS DATE) AS week_start, responder AS user_name, count(*) AS answered,
+  quantile_cont(response_s, 0.5) AS p50_s, quantile_cont(response_s, 0.9) AS p90_s
+FROM r JOIN messages USING (channel_id, msg_id) WHERE response_s IS NOT NULL GROUP BY ALL"""
+
 LEARNED_TERM_CANDIDATES_SQL = f"""WITH m AS ({MERGE_LEARNED_LEXICON_SQL}),
 kept AS (SELECT * FROM m WHERE occurrences >= 5),
 pos AS (SELECT *, row_number() OVER (ORDER BY mean_score DESC, occurrences DESC, term) AS rank FROM kept),
@@ -809,6 +814,51 @@ ranked AS (
 )
 SELECT team_id, week_start, CAST(rank AS INTEGER) AS rank, user_name, reactions, messages FROM ranked WHERE rank <= 10"""
 
+CHANNEL_TOPICS_SQL = f"""WITH {MESSAGES_CTE},
+weeks AS (SELECT channel_id, msg_id, text, CAST(date_trunc('week', day) AS DATE) AS week_start FROM messages),
+pieces AS (SELECT *, unnest(regexp_split_to_array(coalesce(text, ''), '{_WS}+')) AS token FROM weeks),
+terms AS (
+  SELECT DISTINCT channel_id, week_start, msg_id,
+    translate(regexp_replace(token, '^[^\\p{{L}}\\p{{M}}\\p{{Nd}}]+|[^\\p{{L}}\\p{{M}}\\p{{Nd}}]+$', '', 'g'),
+              'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+  FROM pieces WHERE NOT (starts_with(token, '<@') OR starts_with(token, 'http://') OR starts_with(token, 'https://'))
+),
+counts AS (SELECT channel_id, week_start, term, count(*) AS messages FROM terms WHERE term <> '' GROUP BY ALL),
+weighed AS (
+  SELECT *, round(messages * ln((SELECT count(*) FROM (SELECT DISTINCT channel_id, week_start FROM weeks))
+                                / count(*) OVER (PARTITION BY term)), 6) AS score FROM counts
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, week_start ORDER BY score DESC, messages DESC, term) AS rank FROM weighed
+)
+SELECT channel_id, week_start, rank, term, messages, score FROM ranked WHERE rank <= 10"""
+
+USER_RETENTION_SQL = f"""WITH {MESSAGES_CTE},
+posts AS (
+  SELECT DISTINCT team_id, coalesce(user_id, '') <> '' AS by_id,
+    CASE WHEN coalesce(user_id, '') <> '' THEN user_id ELSE user_name END AS person,
+    CAST(date_trunc('week', day) AS DATE) AS week FROM messages
+),
+joined AS (
+  SELECT *, min(week) OVER (PARTITION BY team_id, by_id, person) AS cohort_week, max(week) OVER (PARTITION BY team_id) AS latest FROM posts
+),
+cohorts AS (
+  SELECT team_id, cohort_week, latest, count(*) FILTER (WHERE week = cohort_week) AS cohort_size FROM joined GROUP BY ALL
+),
+sizes AS (SELECT *, unnest(range(0, (latest - cohort_week) // 7 + 1)) AS weeks_after FROM cohorts)
+SELECT s.team_id, s.cohort_week, weeks_after, cohort_size, count(j.week) AS active, count(j.week) / cohort_size AS share
+FROM sizes s LEFT JOIN joined j ON s.team_id IS NOT DISTINCT FROM j.team_id AND s.cohort_week = j.cohort_week
+  AND j.week - j.cohort_week = 7 * weeks_after
+GROUP BY s.team_id, s.cohort_week, weeks_after, cohort_size"""
+
+CHANNEL_WINDOWS_SQL = f"""WITH {MESSAGES_CTE},
+held AS (
+  SELECT channel_id, user_name, ts, to_timestamp((epoch_us(ts) // 60000000 - unnest(range(10))) * 60)::TIMESTAMP AS window_start FROM messages
+)
+SELECT channel_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS messages,
+  count(DISTINCT user_name) AS users, max(ts) AS latest_ts
+FROM held GROUP BY channel_id, window_start"""
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -872,6 +922,10 @@ REFERENCE_SQL: dict[str, str] = {
     "dashboard_report_job": DASHBOARD_REPORT_JOB_SQL,
     "learned_term_candidates": LEARNED_TERM_CANDIDATES_SQL,
     "scored_message_sink": SCORED_MESSAGE_SINK_SQL,
+    "response_time_by_user": RESPONSE_TIME_BY_USER_SQL,
+    "channel_topics": CHANNEL_TOPICS_SQL,
+    "user_retention": USER_RETENTION_SQL,
+    "channel_activity_stream_job": CHANNEL_WINDOWS_SQL,
     "channel_heatmap": CHANNEL_HEATMAP_SQL,
     "reaction_leaders": REACTION_LEADERS_SQL,
     # The streams replay the whole table: every message is on time for its windows.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.joins import join_keys_null_safe
 from chatpulse.operators import cells, reports
 from chatpulse.plans.inputs import daily, table
+from chatpulse.sources.store import detach
 
 
 def store_daily_kpis(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -59,6 +60,13 @@ def dashboard_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dashboard_tiles(series)
 
 
+def dashboard_charts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All chart series of the dashboard per team from the stored cell-set export."""
+    series = cells.cells_to_daily(cells.cellset_import(table(spark, tables_dir, "cellset_docs")))
+    # A few rows per team, read by eight charts.
+    return reports.dashboard_charts(detach(series))
+
+
 def daily_kpi_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every difference between the stored daily metrics and metrics recomputed from messages."""
     stored = cells.cells_to_daily(cells.cell_scan(table(spark, tables_dir, "kpi_scan")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatpulse.operators import sentiment
 from chatpulse.plans.inputs import lexicon, measures, messages, scored, table
 from chatpulse.session import run_folder
-from chatpulse.sources.store import load_learned, save_learned
+from chatpulse.sources.store import detach, load_learned, save_learned, write_day_partitions
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the way the original scorer code computes them."""
-    return scored(spark, tables_dir).select("channel_id", "msg_id", "day", "user_name", "score")
+    return sentiment.score_measures(messages(spark, tables_dir), lexicon(spark, tables_dir), ["day", "user_name"])
 
 
 def sentiment_score_emoji(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +62,19 @@ def user_sentiment(spark: SparkSession, tables_dir: str, channels: list[str] | N
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.lexicon_coverage(messages(spark, tables_dir), lexicon(spark, tables_dir))
+
+
+def lexicon_rescore_job(spark: SparkSession, tables_dir: str, min_occurrences: int = 5, store: str | None = None) -> DataFrame:
+    """Score all messages again with the learned terms added, and show each team's daily mood both ways.
+
+    Both scores of every message are written to a table of their own under `store`; the lexicon and
+    the stored scores stay as they are.
+    """
+    store = store or run_folder(spark, "lexicon_rescore_job") + "/scores"
+    terms = lexicon(spark, tables_dir)
+    messages_once = detach(scored(spark, tables_dir).select("channel_id", "msg_id", "team_id", "day", "text", "score"))
+    learned = sentiment.merge_learned_lexicon(
+        table(spark, tables_dir, "learned_state"), sentiment.learn_lexicon(sentiment.unknown_terms(messages_once, terms))
+    )
+    write_day_partitions(sentiment.rescore_with_learned(messages_once, terms, learned, min_occurrences).drop("text"), store)
+    return sentiment.mood_change(spark.read.parquet(store))
