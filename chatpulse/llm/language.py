@@ -8,6 +8,7 @@ The languages are those that the training rows name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -159,8 +160,26 @@ def predict_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return found.select(doc_id, held_out(doc_id).alias("held_out"), f"{name}.*")
 
 
-def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """`docs` without those that have no language: null texts and texts without letters."""
+def keep_known_languages(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
+    wanted: Sequence[str] = (),
+    min_score: float = 0.0,
+) -> DataFrame:
+    """`docs` without those that have no language: null texts and texts without letters.
+
+    With `wanted`, only documents predicted to be in one of these languages stay; `min_score` also
+    drops those whose prediction is less certain.  Where no document names its language there is
+    nothing to learn, and only texts without letters go.
+    """
     model = train_language_model(docs.filter(~held_out(doc_id)), text, lang, F.col(doc_id))
+    if not model.families.names:
+        if wanted:
+            raise ValueError(f"no language can be told apart: {lang} is always null")
+        return docs.filter(F.col(text).rlike(r"\p{L}"))
     found, name = identify(docs, model, text)
-    return found.filter(F.col(name).lang_pred != UNKNOWN).drop(name)
+    language = F.col(name).lang_pred
+    kept = (language != UNKNOWN) & (F.col(name).score >= min_score)
+    return found.filter(kept & language.isin(list(wanted)) if wanted else kept).drop(name)

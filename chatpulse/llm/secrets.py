@@ -196,7 +196,7 @@ def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[redacted]") -> DataFrame:
     """`docs` with every secret in its text replaced by `mark`; other texts stay as they are."""
     spans = "secret_spans"
-    while spans in docs.columns:
+    while spans in map(str.lower, docs.columns):
         spans += "_"
     found = find_secrets(docs, text, spans)
     clean = _replace(F.col(text), F.col(spans), lambda new, size: F.when(new, F.lit(mark)).otherwise(""))
