@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatpulse.functions.columns import utc_day
+from chatpulse.operators.sentiment import score_messages
 from chatpulse.sources.store import detach
 
 MICROS = 1_000_000
@@ -189,8 +191,6 @@ def important_messages(
     to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
     partition before the final window, so a busy channel-day never ships more than k rows.
     """
-    from chatpulse.operators.sentiment import score_messages
-
     keys = ["channel_id", "msg_id"]
     base = score_messages(
         messages.select(*keys, "day", "ts", "user_name", "reactions", "text"), lexicon, emoji=True
@@ -311,6 +311,35 @@ def artefact_gallery(messages: DataFrame) -> DataFrame:
     )
 
 
+def channel_digest(messages: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
+    """One row per channel and day: traffic and mood, the k most important messages, all that was shared.
+
+    `channel_name` is that of the day's last message.  Artefacts are listed newest first.  A day on
+    which nothing was shared has an empty list.
+    """
+    # Scored once; figures, ranking and gallery each read the rows again.
+    messages = detach(score_messages(messages, lexicon))
+    group, keys = ["channel_id", "day"], ["channel_id", "msg_id"]
+    figures = messages.groupBy(*group).agg(
+        F.max_by("channel_name", F.struct("ts", "msg_id")).alias("channel_name"),
+        F.count(F.lit(1)).alias("total_msgs"),
+        F.count_distinct("user_name").alias("unique_users"),
+        F.sum("score").alias("total_sentiment"),
+    )
+    top = important_messages(messages.drop("score"), lexicon, k).join(messages.select(*keys, "text"), keys)
+    entry = F.struct("rank", "msg_id", "user_name", "importance", "text")
+    top = top.groupBy(*group).agg(F.sort_array(F.collect_list(entry)).alias("top_messages"))
+    place = F.struct((-F.unix_micros("ts")).alias("newest"), "msg_id", "ordinal", "user_name", "kind", "name")
+    shared = artefact_gallery(messages).withColumn("day", utc_day(F.col("ts")))
+    shared = shared.groupBy(*group).agg(F.sort_array(F.collect_list(place)).alias("artefacts"))
+    without_time = F.transform("artefacts", lambda a: a.dropFields("newest"))
+    none = F.array().cast("array<struct<msg_id:string,ordinal:int,user_name:string,kind:string,name:string>>")
+    digest = figures.join(top, group).join(shared, group, "left")
+    return digest.withColumn("artefacts", F.coalesce(without_time, none)).select(
+        "channel_id", "day", "channel_name", "total_msgs", "unique_users", "total_sentiment", "top_messages", "artefacts"
+    )
+
+
 def message_clusters(messages: DataFrame, k: int = 8, seed: int = 7, features: int = 1 << 16) -> DataFrame:
     """Group messages into at most k clusters by the words of their text (TF-IDF + k-means).
 

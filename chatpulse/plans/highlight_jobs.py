@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import highlights, sentiment
 from chatpulse.plans.inputs import lexicon, messages
+from chatpulse.session import run_folder
+from chatpulse.sources.store import write_day_partitions
 
 
 def reaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +50,11 @@ def reaction_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 def response_time_by_user(spark: SparkSession, tables_dir: str, horizon: str = "24 hours") -> DataFrame:
     return highlights.response_time_by_user(messages(spark, tables_dir), horizon)
+
+
+def channel_digest_job(spark: SparkSession, tables_dir: str, k: int = 5, store: str | None = None) -> DataFrame:
+    """Publish the digests as a table by day under `store`; a rerun replaces the days it covers."""
+    store = store or run_folder(spark, "channel_digest_job") + "/digests"
+    digests = highlights.channel_digest(messages(spark, tables_dir), lexicon(spark, tables_dir), k)
+    write_day_partitions(digests, store)
+    return spark.read.parquet(store).select(digests.columns)

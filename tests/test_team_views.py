@@ -90,3 +90,20 @@ def test_charts_of_a_short_series(spark):
         "weekly": [0, 0, 0, 4, 0, 0, 0, 0, 5], "monthly": [0] * 7 + [4, 5],
         "sentiment": [0.5, 1.0], "mtd": [0.5, 1.0], "wtd": [0.5, 1.0],
     }
+
+
+def test_digest_of_a_channel_day(spark):
+    """Figures, top messages and shared things of one day; the next day has nothing to show."""
+    values = [
+        flat(epoch(1), "a", "great https://one.example"),
+        flat(epoch(2), "a", None, reactions=[{"name": "tada", "count": 9}], files=[{"name": "plan", "kind": "pdf"}]),
+        flat(epoch(DAY), "b", "slow", channel_name="renamed"),
+    ]
+    lexicon = sentiment.lexicon_load(lexicon_lines(spark))
+    first, second = highlights.channel_digest(_messages(spark, values), lexicon, k=1).orderBy("day").collect()
+    ids = [epoch(i) for i in (1, 2, DAY)]
+    assert tuple(first)[:6] == ("C1", MONDAY, "general", 2, 1, 3)
+    assert [tuple(m) for m in first.top_messages] == [(1, ids[1], "a", 18, None)]
+    assert [tuple(a) for a in first.artefacts] == [(ids[1], 1, "a", "pdf", "plan"), (ids[0], 1, "a", "link", "https://one.example")]
+    assert tuple(second)[2:6] == ("renamed", 1, 1, -1)
+    assert [tuple(m) for m in second.top_messages] == [(1, ids[2], "b", 1, "slow")] and second.artefacts == []
