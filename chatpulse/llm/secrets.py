@@ -120,10 +120,8 @@ def character_ratios(docs: DataFrame, text: str = "text") -> list[float]:
     )
     # Equal samples are counted once each time they occur, but cut into pairs only once.
     counted = samples.groupBy("x.sample", "x.random").count().filter(F.length("sample") >= MIN_SAMPLE)
-    places = F.sequence(F.lit(1), F.length("sample") - 1)
-    pairs = counted.select(
-        "random", "count", F.explode(F.transform(places, lambda i: F.substring("sample", i, F.lit(2)))).alias("pair")
-    )
+    overlapping = F.regexp_extract_all("sample", F.lit("(?=(..))"), F.lit(1))
+    pairs = counted.select("random", "count", F.explode(overlapping).alias("pair"))
     seen = pairs.groupBy("pair").agg(
         F.sum(F.when(F.col("random"), F.col("count")).otherwise(0)).alias("random"),
         F.sum(F.when(F.col("random"), 0).otherwise(F.col("count"))).alias("ordinary"),
@@ -141,16 +139,15 @@ def _random(text: Column, ratios: list[float]) -> Column:
     """Spans of long strings that the models take for random."""
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
 
-    def code(value: Column, at: Column) -> Column:
-        return F.instr(F.lit(_ALPHABET), F.substring(value, at, F.lit(1))) - 1
+    def step(state: Column, character: Column) -> Column:
+        code = F.instr(F.lit(_ALPHABET), character) - 1
+        ratio = F.get(table, state["last"] * len(_ALPHABET) + code)  # null at the first character
+        return F.struct(code.alias("last"), (state["total"] + F.coalesce(ratio, F.lit(0.0))).alias("total"))
 
     def likely(value: Column) -> Column:
-        total = F.aggregate(
-            F.sequence(F.lit(1), F.length(value) - 1),
-            F.lit(0.0),
-            lambda sum_, i: sum_ + F.get(table, code(value, i) * len(_ALPHABET) + code(value, i + 1)),
-        )
-        return total >= MIN_RATIO
+        # Character by character, as finding a place in a string takes longer the further in it lies.
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+        return F.aggregate(F.split(value, ""), start, step, lambda state: state["total"]) >= MIN_RATIO
 
     return _spans(text, _LONG % MIN_RANDOM, 3, 0, likely)
 
@@ -160,7 +157,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secret_spans"
 
     Positions count code points and `end` is exclusive; `kind` is an index into KINDS.  Spans of
     the known forms are all there, overlapping or not.  The models judge what is left of a long string
-    when known forms are cut out of it.  Null texts have no spans.  The models learn from `samples`, or
+    when known forms are cut out of it; the time grows in step with the string, so embedded files do no harm.  Null texts have no spans.  The models learn from `samples`, or
     from `docs` itself.
     """
     body = F.coalesce(F.col(text), F.lit(""))

@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from chatpulse.llm.secrets import redact_secrets, secret_report
+from chatpulse.llm.secrets import find_secrets, redact_secrets, secret_report
 
 BASE = {
     "assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
@@ -85,5 +85,15 @@ def test_redaction_leaves_no_secret_beside_a_known_form(spark):
     assert clean == {201: "keys [redacted][redacted] end", 202: "[redacted][redacted]"}
 
 
+def test_half_a_megabyte_without_a_break(spark):
+    """An embedded file, made up for the test; a scan that starts anew for each character would take hours."""
+    samples = spark.createDataFrame(list(made_up_docs().items()), "doc_id long, text string")
+    size, draw = 500_000, random.Random(3)
+    pieces = ["".join(draw.choices("0123456789abcdef", k=19)) + "/" for _ in range(size // 20)]
+    frame = spark.createDataFrame([("é " + "".join(pieces),)], "text string")
+    spans = find_secrets(frame, samples=samples).first().secret_spans
+    assert [tuple(s) for s in spans if s.kind == 3] == [(2, 3, size + 2)]
+
+
 def test_no_documents(spark):
     assert secret_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
