@@ -59,6 +59,7 @@ def time_to_response(
     horizon: str = "24 hours",
     bucket: str = "15 minutes",
     carry: list[str] | None = None,
+    answer: list[str] | None = None,
 ) -> DataFrame:
     """Seconds until the next message in the channel from a different user, within a horizon.
 
@@ -73,8 +74,10 @@ def time_to_response(
        after the bucket, found on a per-bucket summary (first and last user, first change of
        user) with one small window per channel: one row per non-empty bucket.
 
-    `carry` names message columns to keep in the output.
+    `carry` names message columns to keep in the output, `answer` those of the answering message
+    to add as `answer_<name>`.
     """
+    answer = answer or []
     carry = [c for c in (carry or []) if c not in ("channel_id", "msg_id")]
     h = interval_micros(horizon)
     b = interval_micros(bucket)
@@ -84,12 +87,13 @@ def time_to_response(
         F.col("user_name").alias("_user"),
         F.unix_micros("ts").alias("_us"),
         *carry,
+        *[F.col(c).alias(f"_own_{c}") for c in answer],
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
     newest_first = Window.partitionBy("channel_id", "_bucket").orderBy(
         F.desc("_us"), F.desc("msg_id")
     )
     earlier_user = F.lead("_user").over(newest_first)
-    point = F.struct(F.col("_us").alias("us"), F.col("_user").alias("user"))
+    point = F.struct(F.col("_us").alias("us"), F.col("_user").alias("user"), *[f"_own_{c}" for c in answer])
     marked = base.withColumn("_earlier", earlier_user).withColumn(
         "_change",
         F.when(F.col("_earlier").isNotNull() & (F.col("_earlier") != F.col("_user")), point),
@@ -132,6 +136,7 @@ def time_to_response(
         "msg_id",
         F.when(within, wait_us / F.lit(float(MICROS))).alias("response_s"),
         F.when(within, nxt["user"]).alias("responder"),
+        *[F.when(within, nxt[f"_own_{c}"]).alias(f"answer_{c}") for c in answer],
         *carry,
     )
 
@@ -177,6 +182,27 @@ def channel_response_summary(messages: DataFrame, horizon: str = "24 hours", qui
     )
 
 
+def message_importance(
+    messages: DataFrame, lexicon: DataFrame, carry: list[str], quick_s: float = 300.0, horizon: str = "24 hours"
+) -> DataFrame:
+    """channel_id, msg_id, the columns `carry` and each message's importance.
+
+    That is 2*reactions + |emoji score| + 3 if answered quickly.  One pass over the messages: the
+    score and reaction total are computed per row, and the response time carries them along.
+    """
+    keys = ["channel_id", "msg_id"]
+    needed = dict.fromkeys([*keys, "ts", "user_name", *carry])
+    base = score_messages(messages.select(*needed, "reactions", "text"), lexicon, emoji=True)
+    base = base.select(*needed, "score", _reaction_total(F.col("reactions")).alias("_reactions"))
+    timed = time_to_response(base, horizon, carry=[*carry, "score", "_reactions"])
+    importance = (
+        F.lit(2) * F.col("_reactions")
+        + F.abs(F.col("score"))
+        + F.when(F.col("response_s") <= quick_s, F.lit(3)).otherwise(F.lit(0))
+    )
+    return timed.select(*keys, *carry, importance.cast("bigint").alias("importance"))
+
+
 def important_messages(
     messages: DataFrame,
     lexicon: DataFrame,
@@ -184,32 +210,16 @@ def important_messages(
     quick_s: float = 300.0,
     horizon: str = "24 hours",
 ) -> DataFrame:
-    """Top k messages per channel and day by 2*reactions + |emoji score| + 3 if answered quickly.
+    """Top k messages per channel and day by importance (see message_importance).
 
-    One pass over the messages: the emoji score and reaction total are computed per row, the
-    response time carries them along, and the ranking keeps k rows per channel and day.  Ties go
-    to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
+    Ties go to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
     partition before the final window, so a busy channel-day never ships more than k rows.
     """
-    keys = ["channel_id", "msg_id"]
-    base = score_messages(
-        messages.select(*keys, "day", "ts", "user_name", "reactions", "text"), lexicon, emoji=True
-    )
-    base = base.select(
-        *keys, "day", "ts", "user_name", "score", _reaction_total(F.col("reactions")).alias("_reactions")
-    )
-    timed = time_to_response(base, horizon, carry=["day", "ts", "user_name", "score", "_reactions"])
-    importance = (
-        F.lit(2) * F.col("_reactions")
-        + F.abs(F.col("score"))
-        + F.when(F.col("response_s") <= quick_s, F.lit(3)).otherwise(F.lit(0))
-    )
+    rated = message_importance(messages, lexicon, ["day", "ts", "user_name"], quick_s, horizon)
     w = Window.partitionBy("channel_id", "day").orderBy(
         F.desc("importance"), F.asc("ts"), F.asc("msg_id")
     )
-    ranked = timed.withColumn("importance", importance.cast("bigint")).withColumn(
-        "rank", F.row_number().over(w)
-    )
+    ranked = rated.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         "channel_id",
         "day",

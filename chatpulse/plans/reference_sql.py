@@ -859,6 +859,33 @@ SELECT channel_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end
   count(DISTINCT user_name) AS users, max(ts) AS latest_ts
 FROM held GROUP BY channel_id, window_start"""
 
+MEMBER_CATCHUP_SQL = f"""WITH r AS ({TIME_TO_RESPONSE_SQL}),
+{EMOJI_SCORED_CTE},
+imp AS (
+  SELECT e.*, CAST(2 * coalesce(list_sum(list_transform(e.reactions, lambda x: coalesce(x.count, 0))), 0)
+    + abs(e.score) + CASE WHEN r.response_s <= 300 THEN 3 ELSE 0 END AS BIGINT) AS importance
+  FROM emoji_scored e JOIN r USING (channel_id, msg_id)
+),
+people AS (
+  SELECT channel_id, user_id, arg_max(user_name, (ts, msg_id)) AS user_name, max((ts, msg_id)) AS seen, max(ts) AS last_ts
+  FROM imp WHERE user_id <> '' GROUP BY ALL
+),
+missed AS (
+  SELECT p.channel_id, p.user_id, i.msg_id, i.user_name, i.importance,
+    coalesce(contains(i.text, '<@' || p.user_id || '>') OR contains(i.text, '<@' || p.user_id || '|'), false) AS called,
+    row_number() OVER (PARTITION BY p.channel_id, p.user_id ORDER BY i.importance DESC, i.ts, i.msg_id) AS rank
+  FROM people p JOIN imp i ON p.channel_id = i.channel_id AND (i.ts, i.msg_id) > p.seen
+),
+summed AS (
+  SELECT channel_id, user_id, count(*) AS missed, count(*) FILTER (WHERE called) AS mentions,
+    list({{'rank': CAST(rank AS INTEGER), 'msg_id': msg_id, 'user_name': user_name, 'importance': importance}} ORDER BY rank)
+      FILTER (WHERE rank <= 5) AS top_missed
+  FROM missed GROUP BY ALL
+)
+SELECT p.channel_id, p.user_id, p.user_name, p.last_ts, coalesce(missed, 0) AS missed, coalesce(mentions, 0) AS mentions,
+  coalesce(top_missed, []) AS top_missed
+FROM people p LEFT JOIN summed USING (channel_id, user_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "feed_messages": FEED_MESSAGES_SQL,
     "feed_rejects": FEED_REJECTS_SQL,
@@ -924,6 +951,7 @@ REFERENCE_SQL: dict[str, str] = {
     "scored_message_sink": SCORED_MESSAGE_SINK_SQL,
     "response_time_by_user": RESPONSE_TIME_BY_USER_SQL,
     "channel_topics": CHANNEL_TOPICS_SQL,
+    "member_catchup_job": MEMBER_CATCHUP_SQL,
     "user_retention": USER_RETENTION_SQL,
     "channel_activity_stream_job": CHANNEL_WINDOWS_SQL,
     "channel_heatmap": CHANNEL_HEATMAP_SQL,
