@@ -6,9 +6,10 @@ with up to two letters between; each letter skipped halves the weight.  So "idio
 single letters in a row are joined.
 
 Labels belong to whole texts, while an insult is one word.  Training therefore starts with the words
-whose letters hardly occur in clean texts, fits a machine that separates them from words of clean
-texts, adds the clean words that it finds worst, and repeats.  The machine works on a Nystroem map: kernel values against landmark
-words, whitened.  As the kernel is a sum over letter triples, the trained machine folds into one
+whose letters hardly occur in clean texts, fits a machine that separates them, plain and disguised,
+from words of clean texts, and repeats: the clean words that it finds worst are added, and suspects
+go whose like stands in clean texts too.  The machine works on a Nystroem map: kernel values against
+landmark words, whitened.  As the kernel is a sum over letter triples, the trained machine folds into one
 weight per triple, and scoring a text costs the same however many landmarks there are.
 """
 
@@ -49,6 +50,7 @@ _DOUBT = 5  # clean texts with the same beginning that are assumed besides, so t
 _CLEAN_WEIGHT = 5
 _SHORT = 6  # letters, with the leading space
 _MOST_WORDS = 1500  # of each sort that a machine is fitted on
+_ALIKE = 0.7  # kernel value from which two words count as forms of one
 _AT_ONCE = 100  # words whose feature vectors are held at once
 
 
@@ -58,6 +60,12 @@ def _disguise(word: str, rng: np.random.Generator) -> str:
     return word[:at] + "abcdefghijklmnopqrstuvwxyz"[rng.integers(26)] + word[at:]
 
 
+def _disguised(words: list[str], in_texts: Counter, n: int, rng: np.random.Generator) -> list[str]:
+    """`n` disguised words; those of many texts are drawn more often."""
+    share = np.array([in_texts[word] for word in words], float)
+    return [_disguise(words[k], rng) for k in rng.choice(len(words), n, p=share / share.sum())]
+
+
 def _without_copies(texts: pa.Array) -> np.ndarray:
     """Texts that share less than half of their word pairs with earlier ones.
 
@@ -141,6 +149,23 @@ class _Words:
         return best, which
 
 
+def _products(words: list[str], others: list[str]) -> np.ndarray:
+    """Kernel values of `words` (rows) against `others` (columns)."""
+    parts = []
+    for k in range(0, len(others), _AT_ONCE * 5):
+        basis = _Words(pa.array(others[k : k + _AT_ONCE * 5])).vectors().T
+        parts.append(np.concatenate([_Words(pa.array(words[i : i + _AT_ONCE])).vectors() @ basis for i in range(0, len(words), _AT_ONCE)]))
+    return np.concatenate(parts, axis=1)
+
+
+def _telling(suspects: list[str], in_toxic: Counter, clean: list[str], in_clean: Counter) -> list[str]:
+    """Suspects whose like stands in many more toxic texts than clean ones."""
+    toxic = (_products(suspects, suspects) > _ALIKE) @ np.array([in_toxic[word] for word in suspects])
+    if clean:
+        toxic = toxic - _CLEAN_WEIGHT * ((_products(suspects, clean) > _ALIKE) @ np.array([in_clean[word] for word in clean]))
+    return [word for word, more in zip(suspects, toxic.tolist(), strict=True) if more > 0]
+
+
 class ToxicityModel:
     """One weight per letter triple, and the curve from the worst word's margin to a probability."""
 
@@ -157,19 +182,29 @@ class ToxicityModel:
         innocent = ~toxic & (worst >= 0)
         # All words of toxic texts that stand out against the worst words of clean ones.
         usual_worst = np.quantile(best[innocent], 0.98) if innocent.any() else -np.inf
-        guilty = self._some(words, np.flatnonzero(toxic[words.doc] & (scores > usual_worst)), rng)
-        if not guilty:
+        suspects = np.flatnonzero(toxic[words.doc] & (scores > usual_worst))
+        in_texts = Counter(word for _, word in {(words.doc[k], words.text(k)) for k in suspects.tolist()})
+        if not in_texts:
             return
+        guilty = sorted(in_texts, key=lambda word: (-in_texts[word], word))[:_MOST_WORDS]
         others = self._some(words, rng.choice(clean, min(len(clean), _MOST_WORDS), replace=False), rng)
         for _ in range(rounds):
-            hard = self._some(words, worst[innocent], rng)
+            in_clean = Counter(words.text(k) for k in worst[innocent].tolist())
+            hard = [word for word, _ in in_clean.most_common(_MOST_WORDS)]
+            guilty = _telling(guilty, in_texts, hard, in_clean)
+            if not guilty:
+                return
+            disguised = _disguised(guilty, in_texts, _MOST_WORDS, rng)
             others = list(dict.fromkeys(hard + others))
-            chosen = guilty[: landmarks // 2] + others[: landmarks // 2]
-            self.table = self._fit(guilty, others, chosen, rng)
+            chosen = guilty[: landmarks // 4] + disguised[: landmarks // 4] + others[: landmarks // 2]
+            self.table = self._fit(guilty + disguised, others, chosen)
             scores = words.weigh(self.table)
             _, worst = words.worst(scores, len(toxic))
         margin, _ = words.worst(scores, len(toxic))
-        self._calibrate(margin, toxic)
+        # Toxic texts count a second time with their insult disguised anew.
+        again = _disguised(guilty, in_texts, int(toxic.sum()), rng)
+        margin = np.concatenate([margin, _Words(pa.array(again)).weigh(self.table)])
+        self._calibrate(margin, np.append(toxic, np.ones(len(again), bool)))
 
     @staticmethod
     def _some(words: _Words, which: np.ndarray, rng: np.random.Generator) -> list[str]:
@@ -206,12 +241,11 @@ class ToxicityModel:
         return beginning + np.add.reduceat(letters, words.starts) / np.maximum(sizes - 3, _SHORT - 3)
 
     @staticmethod
-    def _fit(guilty: list[str], innocent: list[str], landmarks: list[str], rng: np.random.Generator) -> np.ndarray:
+    def _fit(guilty: list[str], innocent: list[str], landmarks: list[str]) -> np.ndarray:
         basis = _Words(pa.array(sorted(set(landmarks)))).vectors()
         values, axes = np.linalg.eigh(basis @ basis.T)
         kept = values > 1e-4 * values[-1]
         whiten = axes[:, kept] / np.sqrt(values[kept])
-        guilty = guilty + [_disguise(word, rng) for word in guilty]
         samples = guilty + innocent
         against = [
             _Words(pa.array(samples[k : k + _AT_ONCE])).vectors() @ basis.T for k in range(0, len(samples), _AT_ONCE)
@@ -222,12 +256,13 @@ class ToxicityModel:
     def _calibrate(self, margin: np.ndarray, toxic: np.ndarray) -> None:
         """Put one half where the fewest training texts fall on the wrong side.
 
-        Clean texts are many times as frequent as in the sample, so each counts for several.
+        Clean texts are many times as frequent as in the sample, so each counts for several; twice as many,
+        since toxic ones come in two forms.
         """
         order = np.argsort(margin)
         margin, toxic = margin[order], toxic[order]
         # If all up to here count as clean:
-        wrong = np.cumsum(toxic) + _CLEAN_WEIGHT * ((~toxic).sum() - np.cumsum(~toxic))
+        wrong = np.cumsum(toxic) + 2 * _CLEAN_WEIGHT * ((~toxic).sum() - np.cumsum(~toxic))
         best = np.flatnonzero(wrong == wrong.min())
         cut = best[len(best) // 2]
         self.middle = float((margin[cut] + margin[min(cut + 1, len(margin) - 1)]) / 2)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 
@@ -58,3 +61,30 @@ def test_disguised_insults(spark, data_dir):
     assert min(plain, dotted, spaced) > 0.5
     assert extra > 10 * clean
     assert missing == empty < 0.01
+    insults = ["trash", "worthless", "pathetic", "idiot", "disgusting", "loser", "scum", "moron", "clown", "stupid"]
+    found = []
+    for word in insults:
+        forms = [f"what a {word[:at]}{letter}{word[at:]} here" for at in range(1, len(word)) for letter in "xoe"]
+        found.append(np.mean(model.predict(pa.array(forms)) > 0.5))
+    assert sum(share > 0.8 for share in found) >= 9
+
+
+def test_letter_weights_equal_the_kernel():
+    """One weight per letter triple gives the same sum as kernel values against every landmark."""
+
+    def features(word: str) -> Counter:
+        text, found = f" {word}", Counter()
+        for i, j, k in combinations(range(len(text)), 3):
+            if j - i <= 3 and k - j <= 3:
+                found[text[i] + text[j] + text[k]] += 0.5 ** (k - i - 2)
+        return found
+
+    def kernel(a: str, b: str) -> float:
+        x, y = features(a), features(b)
+        size = np.prod([np.sqrt(sum(v * v for v in features(w).values())) for w in (a, b)])
+        return sum(x[t] * y[t] for t in x) / size
+
+    words, landmarks, weights = ["harvest", "hxarvest", "window"], ["harvest", "winter", "garden"], [1.0, -0.5, 0.25]
+    table = toxicity._Words(pa.array(landmarks)).vectors().T @ np.array(weights, np.float32)
+    expected = [sum(w * kernel(a, b) for w, b in zip(weights, landmarks, strict=True)) for a in words]
+    assert np.allclose(toxicity._Words(pa.array(words)).weigh(table), expected, atol=0.01)
