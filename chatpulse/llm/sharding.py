@@ -3,12 +3,15 @@
 Equal texts stay together, so a group of copies can be dropped or re-weighted in one shard.  The
 documents are summed up into a bounded number of units: small groups fall into units by hash, a
 group larger than a unit has units of its own.  Vector bin packing places the units, largest
-first, each in the shard where the dot product of its needs with the free capacity is highest.
+first, each in the shard where the dot product of its needs with the free capacity is highest, among
+those with room for its bytes.
 Only the units' totals reach Spark's driver.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ SHARDS = 40
 UNITS_PER_SHARD = 256
 ROW_BYTES = 16  # what a row takes besides its text
 _KEY = ["large", "unit", "piece"]
-_WHOLE = 0.25  # a group of copies stays in one shard up to this part of a shard
+_PART = 0.25  # of a shard: size of the items that a group larger than a shard is split into
 # Letters of scripts written without spaces: Thai to Burmese, Khmer, kana, Chinese characters.
 _ALONE = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 # Such a letter counts as a token, and so does any other word, or each 20 characters of a longer one.
@@ -27,12 +30,15 @@ TOKEN = rf"[{_ALONE}]|[^\s\p{{Z}}{_ALONE}]{{1,20}}+"
 
 
 def place(needs: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; `needs` has a row per item and a column per resource."""
+    """The shard of each item; `needs` has a row per item and a column per resource, bytes first."""
     share = needs / np.maximum(needs.sum(axis=0), 1) * shards
     free = np.ones((shards, needs.shape[1]))
     chosen = np.zeros(len(needs), np.int64)
     for item in np.argsort(-share.max(axis=1), kind="stable"):
-        chosen[item] = np.argmax(free @ share[item])
+        room = free[:, 0] >= share[item, 0] - 1e-9
+        if not room.any():
+            room = free[:, 0] == free[:, 0].max()
+        chosen[item] = np.argmax(np.where(room, free @ share[item], -np.inf))
         free[chosen[item]] -= share[item]
     return chosen
 
@@ -40,14 +46,17 @@ def place(needs: np.ndarray, shards: int) -> np.ndarray:
 def _items(units: list, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Needs of the items to place, and the item of each unit.
 
-    The pieces of a large group form one item, or several if it outgrows its part of a shard.
+    The pieces of a large group form one item, or several if they do not fit in one shard.
     """
     needs = np.array([[u.bytes, u.tokens, u.rows] for u in units], float).reshape(-1, 3)
-    share = (needs / np.maximum(needs.sum(axis=0), 1) * shards).max(axis=1)
+    share = needs / np.maximum(needs.sum(axis=0), 1) * shards
+    groups = [(unit.large, unit.unit) for unit in units]
+    whole = defaultdict(lambda: np.zeros(3))
+    for group, part in zip(groups, share, strict=True):
+        whole[group] += part
     item, items, filled, before = -1, [], 0.0, None
-    for unit, part in zip(units, share.tolist(), strict=True):
-        group = (unit.large, unit.unit)
-        if group != before or filled + part > _WHOLE:
+    for group, part in zip(groups, share.max(axis=1).tolist(), strict=True):
+        if group != before or (whole[group].max() > 1 and filled + part > _PART):
             item, filled = item + 1, 0.0
         filled, before = filled + part, group
         items.append(item)

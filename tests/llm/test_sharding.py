@@ -37,6 +37,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(len(shards) == 1 for text, shards in homes.items() if text != "a very common text")
 
 
+def test_a_group_that_fits_in_a_shard_stays_whole(spark):
+    """Copies that take most of a shard's rows or bytes stay together, and sizes stay even."""
+    rng = random.Random(3)
+    texts = [f"{i} " + "y" * rng.randrange(200) for i in range(4000)]
+    texts += ["short"] * 900 + ["z" * 340] * 250
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes, homes = defaultdict(int), defaultdict(set)
+    for r in balanced_shards(frame, shards=5).collect():
+        sizes[r.shard] += r.size
+        homes[texts[r.doc_id]].add(r.shard)
+    assert all(len(shards) == 1 for shards in homes.values())
+    assert max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def test_tokens_are_even_in_all_scripts(spark):
     rng = random.Random(6)
     # As many bytes in each text, but one token or hundreds of them.
