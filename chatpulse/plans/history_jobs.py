@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.columns import utc_day
 from chatpulse.functions.joins import broadcast_if_small
-from chatpulse.operators import history
-from chatpulse.plans.inputs import messages, table
+from chatpulse.operators import activity, backfill, cells, history, sentiment
+from chatpulse.plans.inputs import lexicon, messages, table
 from chatpulse.session import run_folder
 from chatpulse.sources.store import (
     detach,
@@ -105,3 +105,23 @@ def history_backfill_job(spark: SparkSession, tables_dir: str, work: str | None
     )
     merge_into_archive(spark, archive_rows, work + "/archive")
     return missing
+
+
+def kpi_backfill_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Correct the stored daily metrics with messages the feed never delivered; return what changed.
+
+    `store` is a folder of metric cells.  An empty one starts as a copy of the scanned metrics table.
+    Corrections are added as newer versions, so no stored cell is rewritten, and running the job again
+    finds nothing to correct.
+    """
+    store = store or run_folder(spark, "kpi_backfill") + "/cells"
+    scanned = cells.cell_scan(table(spark, tables_dir, "kpi_scan")).select(*cells.CELL_COLUMNS)
+    if read_or_empty(spark, store, scanned.schema).isEmpty():
+        scanned.write.mode("append").parquet(store)
+    feed = detach(messages(spark, tables_dir))
+    complete = backfill.complete_messages(feed, history.archive_rows(feed, history_named_messages(spark, tables_dir)))
+    scored = sentiment.score_measures(complete, lexicon(spark, tables_dir), ["ts", "day", "team_id", "user_name"])
+    stored = read_or_empty(spark, store, scanned.schema)
+    changes = detach(backfill.changed_cells(stored, activity.daily_kpis(scored)))
+    backfill.corrections_as_cells(changes).write.mode("append").parquet(store)
+    return changes.select("row_key", "qualifier", "old_value", "new_value")
