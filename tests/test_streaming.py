@@ -7,6 +7,7 @@ import os
 import time
 
 from helpers import T0, epoch, flat, lexicon_lines
+from pyspark.sql import functions as F
 
 from chatpulse.operators import activity, ingest, sentiment
 from chatpulse.sources.tables import FEED_SCHEMA, LANDING_LINES_SCHEMA
@@ -115,6 +116,16 @@ def test_service_with_a_processing_time_trigger(spark, workdir):
     assert sorted(r.score for r in jobs.scored_messages(spark, workdir + "/service").collect()) == [-1, 3]
 
 
+def test_streams_read_a_table_that_is_a_folder_of_files(spark, workdir):
+    _land(spark, workdir + "/feed_records.parquet", [[flat(epoch(1), "a", "x"), flat(epoch(2), "b", "x")], [flat(epoch(3), "a", "x")]])
+    lines = spark.createDataFrame([("2024-01-01/a", n, f"line {n}") for n in range(4)], LANDING_LINES_SCHEMA)
+    lines.repartition(2).write.parquet(workdir + "/landing_lines.parquet")
+    lines.withColumn("line", F.lit("of another table")).write.parquet(workdir + "/old_landing_lines.parquet")
+    assert sorted(r.line for r in jobs.text_batch_sink(spark, workdir).collect()) == [f"line {n}" for n in range(4)]
+    counted = jobs.stream_activity(spark, workdir, "1 hour").collect()
+    assert [(r.messages, r.users) for r in counted] == [(3, 2)]
+
+
 def test_landed_object_without_a_channel_counts_once(spark, workdir, monkeypatch):
     monkeypatch.setattr(jobs, "LANDING_GLOB", "*.parquet")
     line = '{"ts": "1704067200.000100", "user": "a", "text": "hello"}'
