@@ -103,32 +103,34 @@ def message_scores(messages: DataFrame, lexicon: DataFrame, emoji: bool = False)
     return score_measures(messages, lexicon, [], emoji)
 
 
-def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
-    """Messages with a `score` column (see message_scores), in one pass over the messages.
+def _message_parts(messages: DataFrame, lexicon: DataFrame, emoji: bool) -> DataFrame:
+    """What a message's score is summed from: channel_id, msg_id, _message and _score.
 
-    Each message is exploded into its tokens; the message's other columns ride along, with the
-    text kept on the first token row only, so a long text is never copied per token.  The
-    per-message sum is a window over (channel_id, msg_id); messages arrive hash-partitioned on
-    that key from de-duplication, so neither the sum nor the lexicon lookup (a broadcast join)
-    adds a shuffle, and the messages are read once.
+    One row carries the message's other columns as `_message`, with the score of its first token.  Of
+    the other tokens only those with a score have a row, which holds nothing but the key.
     """
-    others = [c for c in messages.columns if c != "text"]
+    keys = ["channel_id", "msg_id"]
+    others = [c for c in messages.columns if c not in keys]
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    rows = _token_scores(messages, lexicon, emoji, messages.columns).select(
-        *others,
-        F.when(first, F.col("text")).alias("text"),
-        "_pos",
-        "_score",
-    )
-    per_message = Window.partitionBy("channel_id", "msg_id")
-    total = F.coalesce(F.sum("_score").over(per_message), F.lit(0)).cast("bigint")
-    return (
-        rows.withColumn("score", total)
-        .where(first)
-        .select(*messages.columns, "score")
+    tokens = _token_scores(messages, lexicon, emoji, messages.columns)
+    return tokens.where(first | F.col("_score").isNotNull()).select(
+        *keys, F.when(first, F.struct(*others)).alias("_message"), "_score"
     )
 
 
+def score_messages(messages: DataFrame, lexicon: DataFrame, emoji: bool = False) -> DataFrame:
+    """Messages with a `score` column (see message_scores), in one pass over the messages.
+
+    The per-message sum is a window over (channel_id, msg_id).  Messages arrive hash-partitioned on
+    that key from de-duplication, so neither the sum nor the lexicon lookup (a broadcast join) adds a
+    shuffle, and the messages are read once.  Each message is sorted once, not once per word.
+    """
+    keys = ["channel_id", "msg_id"]
+    total = F.coalesce(F.sum("_score").over(Window.partitionBy(*keys)), F.lit(0)).cast("bigint")
+    whole = _message_parts(messages, lexicon, emoji).withColumn("score", total).where(F.col("_message").isNotNull())
+    return whole.select(*[c if c in keys else F.col("_message")[c].alias(c) for c in messages.columns], "score")
+
+
 def score_measures(messages: DataFrame, lexicon: DataFrame, columns: list[str], emoji: bool = False) -> DataFrame:
     """channel_id, msg_id, `columns` and the score of each message, for jobs that count messages.
 

@@ -38,6 +38,17 @@ def _scores(df):
     return {r["msg_id"]: r["score"] for r in df.collect()}
 
 
+def test_scoring_sorts_a_message_once_and_not_once_per_word(spark):
+    # A made-up message of 3,000 words, two of them in the lexicon.
+    text = "great " + "word " * 2998 + "slow"
+    messages = ingest.feed_messages(feed(spark, [flat(epoch(1), "ada", text), flat(epoch(2), "bob", None)]))
+    lexicon = sentiment.lexicon_load(lexicon_lines(spark))
+    parts = sentiment._message_parts(messages, lexicon, emoji=False).collect()
+    assert sorted((r._message is not None, r._score or 0) for r in parts) == [(False, -1), (True, 0), (True, 3)]
+    rows = sentiment.score_messages(messages, lexicon).orderBy("msg_id").collect()
+    assert [(r.user_name, r.text, r.score) for r in rows] == [("ada", text, 2), ("bob", None, 0)]
+
+
 def test_phrase_scores(spark, phrase_messages):
     lex = sentiment.lexicon_load(lexicon_lines(spark))
     word = _scores(sentiment.message_scores(phrase_messages, lex))
