@@ -28,13 +28,18 @@ def attention_links(messages: DataFrame, horizon: str = "24 hours") -> DataFrame
     A message links its author to everyone it mentions, and to the author of each message that it
     answers.  Messages of unknown people and links to oneself do not count.
     """
-    mentions = messages.select("team_id", F.col("user_id").alias("source"), F.explode(mentioned(F.col("text"))).alias("target"))
-    answers = time_to_response(messages, horizon, carry=["user_id"], answer=["team_id", "user_id"])
-    answers = answers.where(F.col("response_s").isNotNull()).select(
-        F.col("answer_team_id").alias("team_id"), F.col("answer_user_id").alias("source"), F.col("user_id").alias("target")
-    )
+    asked = messages.withColumn("mentioned", mentioned(F.col("text")))
+    timed = time_to_response(asked, horizon, carry=["team_id", "user_id", "mentioned"], answer=["team_id", "user_id"])
+
+    def link(team: str, source: str, target: Column) -> Column:
+        return F.struct(F.col(team).alias("team_id"), F.col(source).alias("source"), target.alias("target"))
+
+    # Both kinds come from the same rows, so the messages are read once.
+    mentions = F.transform("mentioned", lambda person: link("team_id", "user_id", person))
+    answer = F.when(F.col("response_s").isNotNull(), link("answer_team_id", "answer_user_id", F.col("user_id")))
+    links = timed.select(F.inline(F.array_compact(F.concat(mentions, F.array(answer)))))
     known = (F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))
-    return mentions.unionByName(answers).where(known).groupBy("team_id", "source", "target").agg(F.count(F.lit(1)).alias("links"))
+    return links.where(known).groupBy("team_id", "source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
 def _hand_on(now: DataFrame, shares: DataFrame) -> DataFrame:

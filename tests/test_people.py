@@ -32,6 +32,13 @@ def test_influence_solves_the_equations(spark):
         assert found[key] == pytest.approx(row, abs=1e-9)
 
 
+def test_links_need_the_messages_only_once(spark, workdir):
+    feed(spark, [flat(epoch(0), "ann", "<@Ucy>"), flat(epoch(10), "bob", "yes")]).write.parquet(workdir + "/feed")
+    links = people.attention_links(ingest.feed_messages(spark.read.parquet(workdir + "/feed")))
+    assert links.inputFiles() == []  # all that is left to do starts from stored rows, not from the feed
+    assert sorted((r.source, r.target, r.links) for r in links.collect()) == [("Uann", "Ucy", 1), ("Ubob", "Uann", 1)]
+
+
 def test_nobody_links_to_anybody(spark):
     assert people.user_influence(ingest.feed_messages(feed(spark, [flat(epoch(0), "ann", "hello")]))).count() == 0
 
