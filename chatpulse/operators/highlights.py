@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.columns import utc_day
 from chatpulse.operators.sentiment import score_messages
 from chatpulse.sources.store import detach
+from chatpulse.sources.tables import spread_by
 
 MICROS = 1_000_000
 
@@ -60,6 +61,7 @@ def time_to_response(
     bucket: str = "15 minutes",
     carry: list[str] | None = None,
     answer: list[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Seconds until the next message in the channel from a different user, within a horizon.
 
@@ -75,7 +77,7 @@ def time_to_response(
        user) with one small window per channel: one row per non-empty bucket.
 
     `carry` names message columns to keep in the output, `answer` those of the answering message
-    to add as `answer_<name>`.
+    to add as `answer_<name>`.  `tasks`: over how many tasks to spread many messages.
     """
     answer = answer or []
     carry = [c for c in (carry or []) if c not in ("channel_id", "msg_id")]
@@ -89,6 +91,7 @@ def time_to_response(
         *carry,
         *[F.col(c).alias(f"_own_{c}") for c in answer],
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(b)).cast("bigint"))
+    base = spread_by(base, tasks, "channel_id", "_bucket")
     newest_first = Window.partitionBy("channel_id", "_bucket").orderBy(
         F.desc("_us"), F.desc("msg_id")
     )
@@ -127,7 +130,7 @@ def time_to_response(
         "_bucket",
         F.last("_start", ignorenulls=True).over(after).alias("_after"),
     )
-    joined = local.join(onward, ["channel_id", "_bucket"], "left")
+    joined = spread_by(local, tasks, "channel_id", "_bucket").join(onward, ["channel_id", "_bucket"], "left")
     nxt = F.coalesce(F.col("_local"), F.col("_after"))
     wait_us = nxt["us"] - F.col("_us")
     within = wait_us <= F.lit(h)
@@ -183,7 +186,12 @@ def channel_response_summary(messages: DataFrame, horizon: str = "24 hours", qui
 
 
 def message_importance(
-    messages: DataFrame, lexicon: DataFrame, carry: list[str], quick_s: float = 300.0, horizon: str = "24 hours"
+    messages: DataFrame,
+    lexicon: DataFrame,
+    carry: list[str],
+    quick_s: float = 300.0,
+    horizon: str = "24 hours",
+    tasks: int | None = None,
 ) -> DataFrame:
     """channel_id, msg_id, the columns `carry` and each message's importance.
 
@@ -194,7 +202,7 @@ def message_importance(
     needed = dict.fromkeys([*keys, "ts", "user_name", *carry])
     base = score_messages(messages.select(*needed, "reactions", "text"), lexicon, emoji=True)
     base = base.select(*needed, "score", _reaction_total(F.col("reactions")).alias("_reactions"))
-    timed = time_to_response(base, horizon, carry=[*carry, "score", "_reactions"])
+    timed = time_to_response(base, horizon, carry=[*carry, "score", "_reactions"], tasks=tasks)
     importance = (
         F.lit(2) * F.col("_reactions")
         + F.abs(F.col("score"))
@@ -209,13 +217,14 @@ def important_messages(
     k: int = 5,
     quick_s: float = 300.0,
     horizon: str = "24 hours",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Top k messages per channel and day by importance (see message_importance).
 
     Ties go to the earlier ts, then the smaller msg_id.  Spark applies the rank limit inside each
     partition before the final window, so a busy channel-day never ships more than k rows.
     """
-    rated = message_importance(messages, lexicon, ["day", "ts", "user_name"], quick_s, horizon)
+    rated = message_importance(messages, lexicon, ["day", "ts", "user_name"], quick_s, horizon, tasks)
     w = Window.partitionBy("channel_id", "day").orderBy(
         F.desc("importance"), F.asc("ts"), F.asc("msg_id")
     )
@@ -321,7 +330,7 @@ def artefact_gallery(messages: DataFrame) -> DataFrame:
     )
 
 
-def channel_digest(messages: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
+def channel_digest(messages: DataFrame, lexicon: DataFrame, k: int = 5, tasks: int | None = None) -> DataFrame:
     """One row per channel and day: traffic and mood, the k most important messages, all that was shared.
 
     `channel_name` is that of the day's last message.  Artefacts are listed newest first.  A day on
@@ -336,7 +345,8 @@ def channel_digest(messages: DataFrame, lexicon: DataFrame, k: int = 5) -> DataF
         F.count_distinct("user_name").alias("unique_users"),
         F.sum("score").alias("total_sentiment"),
     )
-    top = important_messages(messages.drop("score"), lexicon, k).join(messages.select(*keys, "text"), keys)
+    top = important_messages(spread_by(messages.drop("score"), tasks, *keys), lexicon, k, tasks=tasks)
+    top = top.join(spread_by(messages.select(*keys, "text"), tasks, *keys), keys)
     entry = F.struct("rank", "msg_id", "user_name", "importance", "text")
     top = top.groupBy(*group).agg(F.sort_array(F.collect_list(entry)).alias("top_messages"))
     place = F.struct((-F.unix_micros("ts")).alias("newest"), "msg_id", "ordinal", "user_name", "kind", "name")

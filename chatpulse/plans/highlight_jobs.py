@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import highlights, sentiment
-from chatpulse.plans.inputs import lexicon, messages
+from chatpulse.plans.inputs import lexicon, message_tasks, messages
 from chatpulse.session import run_folder
 from chatpulse.sources.store import write_day_partitions
 
@@ -15,7 +15,7 @@ def reaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_to_response(spark: SparkSession, tables_dir: str, horizon: str = "24 hours") -> DataFrame:
-    return highlights.time_to_response(messages(spark, tables_dir), horizon)
+    return highlights.time_to_response(messages(spark, tables_dir), horizon, tasks=message_tasks(spark, tables_dir))
 
 
 def response_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def channel_response_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def important_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return highlights.important_messages(messages(spark, tables_dir), lexicon(spark, tables_dir), k)
+    tasks = message_tasks(spark, tables_dir)
+    return highlights.important_messages(messages(spark, tables_dir), lexicon(spark, tables_dir), k, tasks=tasks)
 
 
 def message_timeline(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-31") -> DataFrame:
@@ -55,6 +56,7 @@ def response_time_by_user(spark: SparkSession, tables_dir: str, horizon: str = "
 def channel_digest_job(spark: SparkSession, tables_dir: str, k: int = 5, store: str | None = None) -> DataFrame:
     """Publish the digests as a table by day under `store`; a rerun replaces the days it covers."""
     store = store or run_folder(spark, "channel_digest_job") + "/digests"
-    digests = highlights.channel_digest(messages(spark, tables_dir), lexicon(spark, tables_dir), k)
+    tasks = message_tasks(spark, tables_dir)
+    digests = highlights.channel_digest(messages(spark, tables_dir), lexicon(spark, tables_dir), k, tasks)
     write_day_partitions(digests, store)
     return spark.read.parquet(store).select(digests.columns)

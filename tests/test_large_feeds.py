@@ -6,7 +6,7 @@ import pytest
 from helpers import epoch, feed, flat, lexicon_lines
 from pyspark.sql import functions as F
 
-from chatpulse.operators import ingest, sentiment
+from chatpulse.operators import highlights, ingest, sentiment
 from chatpulse.plans import inputs
 from chatpulse.sources import tables
 
@@ -35,3 +35,8 @@ def test_no_task_scores_more_messages_when_the_feed_grows(spark, workdir, monkey
     shares = inputs.scored(spark, workdir).groupBy(F.spark_partition_id()).count().collect()
     assert sum(share["count"] for share in shares) == 600
     assert max(share["count"] for share in shares) < 60
+
+
+
+def test_digest_over_many_tasks(chat):
+    assert _rows(highlights.channel_digest(*chat, k=2, tasks=9)) == _rows(highlights.channel_digest(*chat, k=2))
