@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.joins import join_keys_null_safe
 from chatpulse.operators.highlights import interval_micros, message_importance, time_to_response
 from chatpulse.sources.store import detach
+from chatpulse.sources.tables import spread_by
 
 # A mention reads <@USER_ID> or <@USER_ID|shown name>.
 MENTION = r"<@([^<>|]+)(?=>|\|[^>]*>)"
@@ -111,19 +112,26 @@ def _best_before(rows: DataFrame, item: Column, newest_first: WindowSpec, k: int
     return rows.withColumn("_best", best).drop("_item", *[f"_best_{place}" for place in range(k)])
 
 
-def member_catchup(messages: DataFrame, lexicon: DataFrame, k: int = 5, bucket: str = "15 minutes") -> DataFrame:
+def member_catchup(
+    messages: DataFrame, lexicon: DataFrame, k: int = 5, bucket: str = "15 minutes", tasks: int | None = None
+) -> DataFrame:
     """What each person missed in a channel since their last message there.
 
     The number of later messages, how many of them mention the person, and the `k` most important
     ones (ties: the earlier first).  A channel is worked on in short time buckets, so a busy one
     spreads over many tasks; later buckets add their number of messages and their own best few.
+    `tasks`: over how many tasks to spread many messages.
     """
     asked = messages.withColumn("mentioned", mentioned(F.col("text"), MENTION_START))
-    rated = message_importance(asked, lexicon, ["ts", "user_id", "user_name", "mentioned"])
+    rated = message_importance(asked, lexicon, ["ts", "user_id", "user_name", "mentioned"], tasks=tasks)
     width = interval_micros(bucket)
     rated = rated.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(width)).cast("bigint"))
+    rated = spread_by(rated, tasks, "channel_id", "_bucket")
+    newest_first = [F.desc("ts"), F.desc("msg_id")]
+    own_last = F.row_number().over(Window.partitionBy("channel_id", "_bucket", "user_id").orderBy(*newest_first)) == 1
+    rated = rated.withColumn("_own_last", own_last)
     item = F.struct((-F.col("importance")).alias("below"), "ts", "msg_id", "user_name")
-    in_bucket = Window.partitionBy("channel_id", "_bucket").orderBy(F.desc("ts"), F.desc("msg_id"))
+    in_bucket = Window.partitionBy("channel_id", "_bucket").orderBy(*newest_first)
     local = _best_before(rated.withColumn("_own", item), F.col("_own"), in_bucket, k)
     local = detach(local.withColumn("_newer", F.row_number().over(in_bucket) - 1))
 
@@ -136,6 +144,7 @@ def member_catchup(messages: DataFrame, lexicon: DataFrame, k: int = 5, bucket:
         F.min_by(first_k(F.concat("_best", F.array("_own"))), oldest).alias("_items"),
     )
     places = buckets.select("channel_id", "_bucket", "_size", F.posexplode("_items").alias("_place", "_own"))
+    places = spread_by(places, tasks, "channel_id")
     in_channel = Window.partitionBy("channel_id").orderBy(F.desc("_bucket"), "_place")
     size = F.when(F.col("_place") == 0, F.col("_size"))
     later = F.coalesce(F.sum(size).over(in_channel.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -143,7 +152,9 @@ def member_catchup(messages: DataFrame, lexicon: DataFrame, k: int = 5, bucket:
     onward = onward.where(F.col("_place") == 0).select("channel_id", "_bucket", "_later", F.col("_best").alias("_later_best"))
 
     last = F.max_by(F.struct("ts", "msg_id", "user_name", "_bucket", "_newer", "_best"), F.struct("ts", "msg_id"))
-    people = local.where(F.col("user_id") != "").groupBy("channel_id", "user_id").agg(last.alias("_last"))
+    # One row per person and bucket, so that someone who writes all the time does not fill a task.
+    posted = spread_by(local.where((F.col("user_id") != "") & F.col("_own_last")), tasks, "channel_id", "user_id")
+    people = posted.groupBy("channel_id", "user_id").agg(last.alias("_last"))
     people = people.select("channel_id", "user_id", "_last.*").withColumnRenamed("ts", "last_ts").withColumnRenamed("msg_id", "last_id")
 
     calls = local.select("channel_id", "ts", "msg_id", F.explode("mentioned").alias("user_id"))
@@ -160,9 +171,10 @@ def member_catchup(messages: DataFrame, lexicon: DataFrame, k: int = 5, bucket:
             (i + 1).cast("int").alias("rank"), m["msg_id"].alias("msg_id"), m["user_name"].alias("user_name"), (-m["below"]).alias("importance")
         ),
     )
+    called = people.join(mentions, ["channel_id", "user_id"], "left")
     return (
-        people.join(onward, ["channel_id", "_bucket"])
-        .join(mentions, ["channel_id", "user_id"], "left")
+        spread_by(called, tasks, "channel_id", "_bucket")
+        .join(onward, ["channel_id", "_bucket"])
         .select(
             "channel_id",
             "user_id",

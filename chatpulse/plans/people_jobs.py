@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import people
-from chatpulse.plans.inputs import lexicon, messages
+from chatpulse.plans.inputs import lexicon, message_tasks, messages
 
 
 def user_influence(spark: SparkSession, tables_dir: str, horizon: str = "24 hours") -> DataFrame:
@@ -13,4 +13,5 @@ def user_influence(spark: SparkSession, tables_dir: str, horizon: str = "24 hour
 
 
 def member_catchup_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return people.member_catchup(messages(spark, tables_dir), lexicon(spark, tables_dir), k)
+    tasks = message_tasks(spark, tables_dir)
+    return people.member_catchup(messages(spark, tables_dir), lexicon(spark, tables_dir), k, tasks=tasks)

@@ -6,7 +6,7 @@ import pytest
 from helpers import epoch, feed, flat, lexicon_lines
 from pyspark.sql import functions as F
 
-from chatpulse.operators import highlights, ingest, sentiment
+from chatpulse.operators import highlights, ingest, people, sentiment
 from chatpulse.plans import inputs
 from chatpulse.sources import tables
 
@@ -37,6 +37,9 @@ def test_no_task_scores_more_messages_when_the_feed_grows(spark, workdir, monkey
     assert max(share["count"] for share in shares) < 60
 
 
+def test_catchup_over_many_tasks(chat):
+    assert _rows(people.member_catchup(*chat, k=2, tasks=9)) == _rows(people.member_catchup(*chat, k=2))
+
 
 def test_digest_over_many_tasks(chat):
     assert _rows(highlights.channel_digest(*chat, k=2, tasks=9)) == _rows(highlights.channel_digest(*chat, k=2))
