@@ -19,6 +19,7 @@ from chatpulse.functions.columns import (
     word_key,
 )
 from chatpulse.functions.joins import broadcast_if_small
+from chatpulse.sources.tables import spread_by
 
 # Default bound for a lexicon to be shipped to every task.
 LEXICON_BROADCAST_ROWS = 2_000_000
@@ -257,12 +258,15 @@ def lexicon_coverage(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def rescore_with_learned(scored: DataFrame, lexicon: DataFrame, learned: DataFrame, min_occurrences: int = 5) -> DataFrame:
+def rescore_with_learned(
+    scored: DataFrame, lexicon: DataFrame, learned: DataFrame, min_occurrences: int = 5, tasks: int | None = None
+) -> DataFrame:
     """`scored` messages with `extended_score`, which adds learned terms, and `touched`.
 
     A learned term with enough occurrences is worth its mean score, each time a message has it.  The
     lexicon takes precedence: a token that the scorer finds there, such as "thanks!", is worth only
-    that.  `touched` tells whether a message has any learned term.
+    that.  `touched` tells whether a message has any learned term.  `tasks`: over how many tasks to
+    spread many messages.
     """
     worth = learned.where(F.col("occurrences") >= min_occurrences).select("term", "mean_score")
     worth = worth.withColumn("_wkey", word_key(F.col("term"))).join(_word_lexicon(lexicon), "_wkey", "left_anti")
@@ -273,7 +277,7 @@ def rescore_with_learned(scored: DataFrame, lexicon: DataFrame, learned: DataFra
         .groupBy("channel_id", "msg_id")
         .agg(F.sum("mean_score").alias("_added"))
     )
-    found = scored.join(added, ["channel_id", "msg_id"], "left")
+    found = spread_by(scored, tasks, "channel_id", "msg_id").join(added, ["channel_id", "msg_id"], "left")
     return found.select(
         *scored.columns,
         (F.col("score") + F.coalesce("_added", F.lit(0.0))).alias("extended_score"),

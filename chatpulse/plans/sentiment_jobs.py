@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import sentiment
-from chatpulse.plans.inputs import lexicon, measures, messages, scored, table
+from chatpulse.plans.inputs import lexicon, measures, message_tasks, messages, scored, table
 from chatpulse.session import run_folder
 from chatpulse.sources.store import detach, load_learned, save_learned, write_day_partitions
 
@@ -76,5 +76,6 @@ def lexicon_rescore_job(spark: SparkSession, tables_dir: str, min_occurrences: i
     learned = sentiment.merge_learned_lexicon(
         table(spark, tables_dir, "learned_state"), sentiment.learn_lexicon(sentiment.unknown_terms(messages_once, terms))
     )
-    write_day_partitions(sentiment.rescore_with_learned(messages_once, terms, learned, min_occurrences).drop("text"), store)
+    rescored = sentiment.rescore_with_learned(messages_once, terms, learned, min_occurrences, message_tasks(spark, tables_dir))
+    write_day_partitions(rescored.drop("text"), store)
     return sentiment.mood_change(spark.read.parquet(store))

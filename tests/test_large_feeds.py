@@ -43,3 +43,12 @@ def test_catchup_over_many_tasks(chat):
 
 def test_digest_over_many_tasks(chat):
     assert _rows(highlights.channel_digest(*chat, k=2, tasks=9)) == _rows(highlights.channel_digest(*chat, k=2))
+
+
+def test_rescoring_over_many_tasks(chat):
+    messages, lexicon = chat
+    scored = sentiment.score_messages(messages, lexicon)
+    learned = sentiment.learn_lexicon(sentiment.unknown_terms(scored, lexicon))
+    spread = sentiment.rescore_with_learned(scored, lexicon, learned, tasks=9)
+    assert spread.where("touched").count() > 0
+    assert _rows(spread) == _rows(sentiment.rescore_with_learned(scored, lexicon, learned))
